@@ -23,18 +23,18 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root``, ascending."""
+def committed_versions(spark: SparkSession, root: str, prefix: str = "v=") -> list[int]:
+    """Committed version numbers (folders ``<prefix><n>``) under ``root``, ascending."""
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
         return []
     versions = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
+        if status.isDirectory() and name.startswith(prefix):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                versions.append(int(name[2:]))
+                versions.append(int(name[len(prefix):]))
     return sorted(versions)
 
 
