@@ -24,25 +24,25 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    root = work_path(spark, job, data_dir)
+def _paths(spark: SparkSession, job: str, data_dir: str, root: str | None = None) -> tuple[str, str]:
+    root = root or work_path(spark, job, data_dir)
     return root, f"{root}/_checkpoint"
 
 
-def stream_window_rollup(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+def stream_window_rollup(spark: SparkSession, data_dir: str, root: str | None = None, trigger: dict | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The 30-second per-device rollup kept current on the event stream."""
-    root, ckpt = _paths(spark, "stream_window_rollup", data_dir)
+    root, ckpt = _paths(spark, "stream_window_rollup", data_dir, root)
     docs = read_table_stream(spark, data_dir, "sensor_docs", max_files_per_trigger=max_files_per_trigger)
     _run(streams.window_rollup(events.sensor_readings(docs), f"{root}/rollup", ckpt, trigger=trigger))
     return spark.read.parquet(f"{root}/rollup")
 
 
-def stream_sensor_anomalies(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF,
+def stream_sensor_anomalies(spark: SparkSession, data_dir: str, root: str | None = None, cutoff: str = DEFAULT_CUTOFF,
                             trigger: dict | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Live readings (storage day >= cutoff) flagged against history (before cutoff)."""
-    root, ckpt = _paths(spark, "stream_sensor_anomalies", data_dir)
+    root, ckpt = _paths(spark, "stream_sensor_anomalies", data_dir, root)
     history = events.sensor_readings(
         read_table(spark, data_dir, "sensor_docs").where(F.col("key") < cutoff))
     stats = detection.series_stats(history)
@@ -53,19 +53,19 @@ def stream_sensor_anomalies(spark: SparkSession, data_dir: str, cutoff: str = DE
     return spark.read.parquet(f"{root}/flagged")
 
 
-def stream_event_counts(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+def stream_event_counts(spark: SparkSession, data_dir: str, root: str | None = None, trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running event counts per device type, kept as streaming state."""
-    root, ckpt = _paths(spark, "stream_event_counts", data_dir)
+    root, ckpt = _paths(spark, "stream_event_counts", data_dir, root)
     docs = read_table_stream(spark, data_dir, "sensor_docs", max_files_per_trigger=max_files_per_trigger)
     _run(streams.running_counts(events.flatten_events(docs), f"{root}/counts", ckpt, trigger=trigger))
     return read_current(spark, f"{root}/counts", "device_type string, n_events bigint")
 
 
-def stream_latest_values(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+def stream_latest_values(spark: SparkSession, data_dir: str, root: str | None = None, trigger: dict | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """A current-value table upserted from the stream of polled updates."""
-    root, ckpt = _paths(spark, "stream_latest_values", data_dir)
+    root, ckpt = _paths(spark, "stream_latest_values", data_dir, root)
     updates = read_table_stream(spark, data_dir, "property_updates",
                                 max_files_per_trigger=max_files_per_trigger)
     _run(streams.upsert_latest_values(updates, f"{root}/values", ckpt, trigger=trigger))
@@ -73,10 +73,10 @@ def stream_latest_values(spark: SparkSession, data_dir: str, trigger: dict | Non
     return read_current(spark, f"{root}/values", schema)
 
 
-def stream_message_ingest(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+def stream_message_ingest(spark: SparkSession, data_dir: str, root: str | None = None, trigger: dict | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Flat events appended from the platform message stream; bad messages quarantined."""
-    root, ckpt = _paths(spark, "stream_message_ingest", data_dir)
+    root, ckpt = _paths(spark, "stream_message_ingest", data_dir, root)
     msgs = read_table_stream(spark, data_dir, "device_messages",
                              max_files_per_trigger=max_files_per_trigger)
     _run(streams.ingest_messages(msgs, f"{root}/events", f"{root}/quarantine", ckpt, trigger=trigger))
@@ -85,11 +85,12 @@ def stream_message_ingest(spark: SparkSession, data_dir: str, trigger: dict | No
     return spark.read.schema(schema).parquet(f"{root}/events").drop("batch")
 
 
-def publish_device_snapshots(spark: SparkSession, data_dir: str, org: str = "q7x2mf",
+def publish_device_snapshots(spark: SparkSession, data_dir: str, root: str | None = None,
+                             org: str = "q7x2mf",
                              trigger: dict | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """The bridge job on a stream: the last published message of every registered device."""
-    root, ckpt = _paths(spark, "publish_device_snapshots", data_dir)
+    root, ckpt = _paths(spark, "publish_device_snapshots", data_dir, root)
     cat = bridge.catalogue(read_table(spark, data_dir, "registered_things"))
     gps = bridge.gps_values(current_entities(read_table(spark, data_dir, "entity_docs")))
     updates = read_table_stream(spark, data_dir, "property_updates",
