@@ -221,9 +221,7 @@ def fault_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of each faulty series, with flags and limits, in chart order."""
     readings = _readings(spark, data_dir)
     stats = _stats(readings)
-    marked = _marked(readings, stats)
-    report = detection.fault_report(marked, stats, stats_materialized=True)
-    return detection.fault_timeline(marked, report)
+    return detection.fault_timeline(_marked(readings, stats), stats, stats_materialized=True)
 
 
 def device_level_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
