@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.operators import detection, events, profiling, quality
+from sitepulse.operators import detection, events, profiling, quality, robust
 from sitepulse.operators.joins import materialize
 from sitepulse.session import work_path
 from sitepulse.sinks.tables import overwrite_partitions, read_back, write_table
@@ -236,3 +236,17 @@ def anomalies_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_noisy_devices(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     flagged = detection.anomalies(_readings(spark, data_dir))
     return detection.top_noisy_devices(flagged, k)
+
+
+def learned_fault_model(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
+    """Flag readings outside quartile fences learned per series from stored history.
+
+    With ``cutoff`` (a storage day), the model is trained on documents stored
+    before it and applied to those stored from it on; without, it is trained
+    on and applied to every reading.
+    """
+    docs = _docs(spark, data_dir)
+    history = docs if cutoff is None else docs.where(F.col("key") < cutoff)
+    target = docs if cutoff is None else docs.where(F.col("key") >= cutoff)
+    model = robust.train_quartile_model(events.sensor_readings(history))
+    return robust.apply_quartile_model(events.sensor_readings(target), model)

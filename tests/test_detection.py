@@ -95,3 +95,16 @@ def test_zscore_laws(spark):
     for r in agg.collect():
         assert abs(r["m"]) < 1e-9 and abs(r["v"] - 1) < 1e-9
         assert r["zmax"] <= math.sqrt(r["n"] - 1) + 1e-9
+
+
+def test_quartile_model_flags_far_outliers(spark):
+    from sitepulse.operators import robust
+    values = [float(v) for v in range(1, 101)] + [1000.0, -500.0]
+    df = readings(spark, {"s": values})
+    model = robust.train_quartile_model(df).first()
+    srt = sorted(values)
+    assert model["q1"] in srt and model["q1"] <= model["median"] <= model["q3"]
+    flagged = robust.apply_quartile_model(df, robust.train_quartile_model(df)).collect()
+    brute = [v for v in values if v > model["upper_fence"] or v < model["lower_fence"]]
+    assert sorted(r["value"] for r in flagged) == sorted(brute) == [-500.0, 1000.0]
+    assert {r["value"]: r["direction"] for r in flagged} == {1000.0: "spike", -500.0: "dip"}
