@@ -18,6 +18,23 @@ def is_json_number(v) -> Column:
     return F.coalesce(F.schema_of_variant(_col(v)).rlike(_NUMBER_TYPE), F.lit(False))
 
 
+def json_string(v) -> Column:
+    """A variant's text when it holds JSON text, else null (numbers are not cast)."""
+    v = _col(v)
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
+def json_number(v) -> Column:
+    """A variant's number as double when it holds a JSON number, else null."""
+    v = _col(v)
+    return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
+
+
+def json_member(v, path: str) -> Column:
+    """The member at a JSON path as a variant, null when absent."""
+    return F.try_variant_get(_col(v), path, "variant")
+
+
 def value_type(v) -> Column:
     """Declared data type of a property value.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sitepulse.functions.json_values import is_json_number
 from sitepulse.functions.messages import message_key, message_key_parts, payload_json, topic_event
 from sitepulse.functions.times import utc_text
-from sitepulse.operators.entities import _coordinates
+from sitepulse.operators.entities import coordinates
 
 DEFAULT_TOPIC = "iot-2/evt/sensorData/fmt/json"
 DEFAULT_DEVICE_TYPE = "device"
@@ -57,7 +57,7 @@ def latest_values(updates: DataFrame) -> DataFrame:
 
 def gps_values(entities: DataFrame) -> DataFrame:
     """Static longitude and latitude values of entities with a location point."""
-    lon, lat = _coordinates(F.col("doc_map"))
+    lon, lat = coordinates(F.col("doc_map"))
     coords = F.try_variant_get(F.col("doc_map")["location"], "$.value.coordinates", "variant")
     pairs = F.array(*[F.struct(F.lit(pid).alias("pid"),
                                F.to_json(F.try_variant_get(coords, f"$[{i}]", "variant")).alias("v"))

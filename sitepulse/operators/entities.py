@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.functions.json_values import attribute_time, is_json_number, value_type
+from sitepulse.functions.json_values import (attribute_time, json_member, json_number, json_string,
+                                             value_type)
 
 RESERVED_KEYS = ("id", "type", "createdAt")
 HREF = "/objects/{oid}/properties/{pid}"
@@ -29,19 +30,6 @@ GPS_DESCRIPTORS = (
 )
 
 
-def _text(v: Column) -> Column:
-    """A variant's text when it holds JSON text, else null."""
-    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
-
-
-def _number(v: Column) -> Column:
-    return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
-
-
-def _member(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "variant")
-
-
 def parse_entity_lines(lines: DataFrame) -> DataFrame:
     """Parse export lines into ``doc_map``; ``oid`` is null for an invalid line.
 
@@ -49,7 +37,7 @@ def parse_entity_lines(lines: DataFrame) -> DataFrame:
     """
     doc_map = F.from_json(F.col("doc"), "map<string,variant>")
     return (lines.withColumn("doc_map", doc_map)
-            .withColumn("oid", _text(F.col("doc_map")["id"])))
+            .withColumn("oid", json_string(F.col("doc_map")["id"])))
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -61,22 +49,26 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
     return parse_entity_lines(lines).where(F.col("oid").isNull()).select("doc", "fetched_at")
 
 
+def entity_type(doc_map: Column) -> Column:
+    return json_string(doc_map["type"])
+
+
 def entity_name(doc_map: Column) -> Column:
     name = doc_map["name"]
-    return F.coalesce(_text(name), _text(_member(name, "$.value")))
+    return F.coalesce(json_string(name), json_string(json_member(name, "$.value")))
 
 
 def entity_columns(parsed: DataFrame) -> DataFrame:
     """Fixed entity columns of parsed lines."""
     m = F.col("doc_map")
-    coords = _member(m["location"], "$.value.coordinates")
+    coords = json_member(m["location"], "$.value.coordinates")
     return parsed.select(
         "oid",
-        _text(m["type"]).alias("entity_type"),
+        json_string(m["type"]).alias("entity_type"),
         entity_name(m).alias("name"),
-        _text(_member(m["containedIn"], "$.object")).alias("contained_in"),
-        _number(_member(coords, "$[0]")).alias("longitude"),
-        _number(_member(coords, "$[1]")).alias("latitude"),
+        json_string(json_member(m["containedIn"], "$.object")).alias("contained_in"),
+        json_number(json_member(coords, "$[0]")).alias("longitude"),
+        json_number(json_member(coords, "$[1]")).alias("latitude"),
         F.size(m).alias("n_keys"),
         "fetched_at",
     )
@@ -101,10 +93,10 @@ def entity_attributes(entities: DataFrame) -> DataFrame:
     """
     exploded = entities.select("oid", F.posexplode("doc_map").alias("pos", "key", "attr"))
     attr = F.col("attr")
-    value = _member(attr, "$.value")
+    value = json_member(attr, "$.value")
     return (exploded.where(~F.col("key").isin(*RESERVED_KEYS))
             .select("oid", F.col("pos").cast("int").alias("pos"), "key", "attr",
-                    _text(_member(attr, "$.type")).alias("kind"),
+                    json_string(json_member(attr, "$.type")).alias("kind"),
                     value.alias("value"),
                     F.to_json(value).alias("value_json"),
                     F.try_variant_get(attr, "$.observedAt", "string").alias("observed_at"),
@@ -129,14 +121,14 @@ def attribute_descriptors(attributes: DataFrame) -> DataFrame:
                     value_type("value").alias("value_type")))
 
 
-def _coordinates(doc_map: Column) -> tuple[Column, Column]:
-    coords = _member(doc_map["location"], "$.value.coordinates")
-    return _number(_member(coords, "$[0]")), _number(_member(coords, "$[1]"))
+def coordinates(doc_map: Column) -> tuple[Column, Column]:
+    coords = json_member(doc_map["location"], "$.value.coordinates")
+    return json_number(json_member(coords, "$[0]")), json_number(json_member(coords, "$[1]"))
 
 
 def gps_descriptors(entities: DataFrame) -> DataFrame:
     """Longitude then latitude descriptors of entities with a two-number location."""
-    lon, lat = _coordinates(F.col("doc_map"))
+    lon, lat = coordinates(F.col("doc_map"))
     rows = F.array(*[F.struct(F.lit(p).alias("pid"), F.lit(m).alias("monitors"),
                               F.lit(f).alias("field_name"), c.alias("static_value"))
                      for (p, m, f), c in zip(GPS_DESCRIPTORS, (lon, lat))])
@@ -147,7 +139,7 @@ def gps_descriptors(entities: DataFrame) -> DataFrame:
 
 def located_in(doc_map: Column, site=DEFAULT_SITE) -> Column:
     """The three location levels: building space (from containedIn), city, country."""
-    building = _text(_member(doc_map["containedIn"], "$.object"))
+    building = json_string(json_member(doc_map["containedIn"], "$.object"))
     levels = []
     for i, (ltype, label, lid) in enumerate(site):
         location_id = building if i == 0 else F.lit(lid).cast("string")
@@ -174,10 +166,10 @@ def thing_descriptions(entities: DataFrame, site=DEFAULT_SITE) -> DataFrame:
     """
     m = F.col("doc_map")
     attrs = F.filter(F.map_entries(m), lambda e: (~e["key"].isin(*RESERVED_KEYS))
-                     & F.coalesce(_text(_member(e["value"], "$.type")) == "Property", F.lit(False)))
+                     & F.coalesce(json_string(json_member(e["value"], "$.type")) == "Property", F.lit(False)))
     attr_desc = F.transform(attrs, lambda e: _descriptor(
-        e["key"], e["key"], value_type(_member(e["value"], "$.value")), F.lit(None)))
-    lon, lat = _coordinates(m)
+        e["key"], e["key"], value_type(json_member(e["value"], "$.value")), F.lit(None)))
+    lon, lat = coordinates(m)
     gps = F.when(lon.isNotNull() & lat.isNotNull(), F.array(*[
         _descriptor(F.lit(p), F.lit(mon), F.lit("double"), c)
         for (p, mon, _), c in zip(GPS_DESCRIPTORS, (lon, lat))])).otherwise(F.array().cast(

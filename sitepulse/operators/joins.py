@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sitepulse.session import scratch_path
@@ -26,10 +26,19 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a small result to the shared work folder and read it back."""
+    return materialize_counted(df, name)[0]
+
+
+def materialize_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Write a small result to the shared work folder; return it read back and its row count.
+
+    The count is observed while writing, so it costs no extra pass.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    seen = Observation(f"rows-{name}")
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), int(seen.get["n"])
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -45,9 +54,11 @@ def join_small(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     broadcast only when its row count is within ``row_limit``; otherwise
     Spark shuffles both sides on the keys.
     """
-    if not materialized:
-        small = materialize(small, name)
-    if small.count() <= row_limit:
+    if materialized:
+        rows = small.count()
+    else:
+        small, rows = materialize_counted(small, name)
+    if rows <= row_limit:
         small = F.broadcast(small)
     renamed = small.select(*[F.col(k).alias(f"__k_{k}") for k in keys],
                            *[c for c in small.columns if c not in keys])

@@ -111,7 +111,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_entities_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     found = lookups.lookup_entities(current(spark, data_dir), _requests(spark, data_dir))
-    return found.select("oid", ent._text(F.col("doc_map")["type"]).alias("entity_type"),
+    return found.select("oid", ent.entity_type(F.col("doc_map")).alias("entity_type"),
                         ent.entity_name(F.col("doc_map")).alias("name"), "fetched_at")
 
 

@@ -76,7 +76,7 @@ def merge_latest(spark: SparkSession, root: str, rows: DataFrame, keys: Sequence
 
 def upsert_entities(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Merge entity export lines into the current-state entity table."""
-    from sitepulse.operators.entities import _text, valid_lines
+    from sitepulse.operators.entities import entity_type, valid_lines
     rows = valid_lines(lines).select(
-        "oid", _text(F.col("doc_map")["type"]).alias("entity_type"), "fetched_at", "doc")
+        "oid", entity_type(F.col("doc_map")).alias("entity_type"), "fetched_at", "doc")
     return merge_latest(spark, target, rows, ["oid"], ["fetched_at"])
