@@ -130,3 +130,33 @@ def approx_quantiles(readings: DataFrame, by: Sequence[str] = ("device_type", "s
     out = readings.groupBy(*by).agg(F.count("*").alias("n"), q.alias("q"))
     names = [f"p{int(round(x * 100)):02d}" for x in quantiles]
     return out.select(*by, "n", *[F.col("q")[i].alias(name) for i, name in enumerate(names)])
+
+
+def silence_report(events: DataFrame, width_seconds: int = 3600) -> DataFrame:
+    """Devices that went silent: hours without any event between their first and last event.
+
+    Events are first reduced to (device, hour) counts, a partial aggregate, so
+    a device that sends a third of all events still costs one row per active
+    hour.  The ordered scan for the longest gap then runs over those hour rows
+    per device, whose number is bounded by the time span, not by the events.
+    Only events with a parsed time count.  Columns: device_id, first_seen,
+    last_seen, active_hours, silent_hours, longest_gap_hours.
+    """
+    from pyspark.sql import Window
+
+    width = width_seconds * 1_000_000
+    hours = (events.where(F.col("ts").isNotNull())
+             .groupBy("device_id", window_start("ts", width_seconds).alias("hour"))
+             .agg(F.count("*").alias("n")))
+    by_device = Window.partitionBy("device_id").orderBy("hour")
+    gaps = hours.withColumn(
+        "gap", (F.unix_micros("hour") - F.unix_micros(F.lag("hour").over(by_device))) / width - 1)
+    per_device = gaps.groupBy("device_id").agg(
+        F.min("hour").alias("first_seen"), F.max("hour").alias("last_seen"),
+        F.count("*").alias("active_hours"),
+        F.coalesce(F.max("gap"), F.lit(0.0)).cast("bigint").alias("longest_gap_hours"))
+    span = (F.unix_micros("last_seen") - F.unix_micros("first_seen")) / width + 1
+    return (per_device.withColumn("silent_hours", (span - F.col("active_hours")).cast("bigint"))
+            .where(F.col("silent_hours") > 0)
+            .select("device_id", "first_seen", "last_seen", "active_hours", "silent_hours",
+                    "longest_gap_hours"))

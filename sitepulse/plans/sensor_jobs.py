@@ -141,6 +141,11 @@ def duplicate_sensor_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duplicate_docs(_docs(spark, data_dir))
 
 
+def device_silence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices with hours of silence between their first and last event."""
+    return profiling.silence_report(events.flatten_events(_docs(spark, data_dir)))
+
+
 def approx_distinct_devices_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_distinct_devices(events.flatten_events(_docs(spark, data_dir)))
 

@@ -200,3 +200,23 @@ good AS (
 SELECT event_id, key AS day, device_id, device_type, event_type, "timestamp", ts,
        "temp", hum, lum, nrj, co2, fw
 FROM good QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY key DESC) = 1"""
+
+SILENCE_REPORT_SQL = "WITH " + FLAT_EVENTS_CTE + """,
+hours AS (
+  SELECT DISTINCT device_id, time_bucket(INTERVAL 1 HOUR, ts, TIMESTAMP '1970-01-01') AS hour
+  FROM flat WHERE ts IS NOT NULL
+),
+gaps AS (
+  SELECT device_id, hour,
+         date_diff('hour', lag(hour) OVER (PARTITION BY device_id ORDER BY hour), hour) - 1 AS gap
+  FROM hours
+),
+per_device AS (
+  SELECT device_id, min(hour) AS first_seen, max(hour) AS last_seen, count(*) AS active_hours,
+         CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap_hours
+  FROM gaps GROUP BY device_id
+)
+SELECT device_id, first_seen, last_seen, active_hours,
+       CAST(date_diff('hour', first_seen, last_seen) + 1 - active_hours AS BIGINT) AS silent_hours,
+       longest_gap_hours
+FROM per_device WHERE date_diff('hour', first_seen, last_seen) + 1 - active_hours > 0"""

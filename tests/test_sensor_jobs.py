@@ -38,6 +38,7 @@ CASES = [
     ("device_level_anomalies", J.device_level_anomalies, S.DEVICE_LEVEL_ANOMALIES_SQL),
     ("anomalies_per_device", J.anomalies_per_device, S.ANOMALIES_PER_DEVICE_SQL),
     ("top_noisy_devices", J.top_noisy_devices, S.TOP_NOISY_DEVICES_SQL),
+    ("device_silence_report", J.device_silence_report, S.SILENCE_REPORT_SQL),
 ]
 ORDERED = {"fault_timeline", "first_events_preview", "top_noisy_devices"}
 
