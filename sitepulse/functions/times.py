@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # The one accepted event-time form: padded fields, a dot, 1 to 6 fraction
 # digits and a literal Z.
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z$"
-# Parser pattern; X reads the Z as UTC, so the session zone plays no part.
-EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -22,11 +20,13 @@ def parse_event_time(text) -> Column:
     """Strict ISO event time to a UTC timestamp, null for any other text.
 
     Impossible dates (2026-02-30), unpadded fields, offsets, missing or
-    overlong fractions, empty text and null all give null.
+    overlong fractions, empty text and null all give null.  Text that passes
+    the pattern is converted by Spark's ISO timestamp cast, which reads the
+    trailing Z as UTC (the session zone plays no part) and is much cheaper
+    than a pattern-based parser; an impossible date makes the cast null.
     """
     text = _col(text)
-    return F.when(text.rlike(EVENT_TIME_PATTERN),
-                  F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)))
+    return F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp"))
 
 
 def utc_date(ts) -> Column:
