@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Variant type names that hold a JSON number.
-_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# Variant type names that hold a JSON number (decimals also carry precision and scale).
+_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def _col(c) -> Column:
@@ -15,7 +15,8 @@ def _col(c) -> Column:
 
 def is_json_number(v) -> Column:
     """True when a variant holds a JSON number (not a boolean or numeric text)."""
-    return F.coalesce(F.schema_of_variant(_col(v)).rlike(_NUMBER_TYPE), F.lit(False))
+    kind = F.schema_of_variant(_col(v))
+    return F.coalesce(kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL"), F.lit(False))
 
 
 def json_string(v) -> Column:

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sitepulse.functions.json_values import is_json_number
 from sitepulse.functions.messages import message_key, message_key_parts, payload_json, topic_event
@@ -108,22 +109,43 @@ def payload_messages(payloads: DataFrame, org: str, device_type: str = DEFAULT_D
 
 # ---------------------------------------------------------------- published messages
 
-def message_reason(messages: DataFrame):
-    """First reason a published message cannot be read, null when it can."""
-    value = F.try_parse_json(F.col("value"))
-    data_type = F.schema_of_variant(F.try_variant_get(value, "$.data", "variant"))
+ENTRY_TYPE = "array<struct<value:variant,property:string>>"
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Messages with the payload parsed once (``__v``) and its data list (``__data``).
+
+    The list is cast straight to typed entries (value kept as a variant), so
+    later steps read ``property`` and ``value`` without re-parsing.
+    """
+    v = messages.withColumn("__v", F.try_parse_json(F.col("value")))
+    return v.withColumn("__data", F.try_variant_get(F.col("__v"), "$.data", ENTRY_TYPE))
+
+
+def _reason(parsed: DataFrame):
     parts = message_key_parts(F.col("key"))
     good_key = ((F.size(parts) == 4) & (F.get(parts, 0) == "d") & (F.length(F.get(parts, 1)) > 0)
                 & (F.length(F.get(parts, 2)) > 0) & (F.length(F.get(parts, 3)) > 0))
     return (F.when(F.col("value").isNull() | F.col("value").rlike(r"^\s*$"), F.lit("empty"))
-            .when(value.isNull(), F.lit("malformed"))
-            .when(~F.coalesce(data_type.startswith("ARRAY"), F.lit(False)), F.lit("no_data"))
+            .when(F.col("__v").isNull(), F.lit("malformed"))
+            .when(F.col("__data").isNull(), F.lit("no_data"))
             .when(~F.coalesce(good_key, F.lit(False)), F.lit("bad_key")))
 
 
+def with_message_reason(messages: DataFrame) -> DataFrame:
+    """Messages with ``reason``: the first check a message fails, null when it can be read.
+
+    Checked in order: ``empty`` (empty or blank text), ``malformed`` (not
+    JSON), ``no_data`` (not an object whose ``data`` member is a list) and
+    ``bad_key`` (the key does not split into 'd', org, type and device id).
+    """
+    parsed = _parsed(messages)
+    return parsed.withColumn("reason", _reason(parsed))
+
+
 def invalid_messages(messages: DataFrame) -> DataFrame:
-    return (messages.withColumn("reason", message_reason(messages))
-            .where(F.col("reason").isNotNull()).select("key", "topic", "ts", "reason"))
+    return (with_message_reason(messages).where(F.col("reason").isNotNull())
+            .select("key", "topic", "ts", "reason"))
 
 
 def message_events(messages: DataFrame, measure_map: Mapping[str, str] = MEASURE_MAP) -> DataFrame:
@@ -132,16 +154,26 @@ def message_events(messages: DataFrame, measure_map: Mapping[str, str] = MEASURE
     Device type and id come from the key, the event type from the topic;
     each measure is the first payload entry with the mapped property name,
     when its value is a JSON number.  ``event_id`` is a digest of key and ts.
+
+    Each payload is parsed once.  Valid messages are emitted by ``inline`` of
+    a zero-or-one element array rather than by a filter, because Spark would
+    push a filter on the validity check below the projection and parse every
+    payload again to evaluate it.
     """
-    valid = messages.withColumn("reason", message_reason(messages)).where(F.col("reason").isNull())
+    parsed = with_message_reason(messages)
+
+    def first_value(prop):
+        return F.get(F.filter("__data", lambda e: e["property"] == prop), 0)["value"]
+
+    # pick each measure's entry once, then type-check it in the next projection
+    hits = parsed.select("key", "topic", "ts", "reason",
+                         *[first_value(p).alias(f"__{c}") for p, c in measure_map.items()])
     parts = message_key_parts(F.col("key"))
-    data = F.try_variant_get(F.try_parse_json(F.col("value")), "$.data", "array<variant>")
-    measures = []
-    for prop, column in measure_map.items():
-        hit = F.get(F.filter(data, lambda e: F.try_variant_get(e, "$.property", "string") == prop), 0)
-        v = F.try_variant_get(hit, "$.value", "variant")
-        measures.append(F.when(is_json_number(v), F.try_variant_get(v, "$", "double")).alias(column))
+    measures = [F.when(is_json_number(f"__{c}"), F.try_variant_get(f"__{c}", "$", "double")).alias(c)
+                for c in measure_map.values()]
     event_id = F.sha2(F.concat(F.col("key"), F.lit("|"), F.unix_micros("ts").cast("string")), 256)
-    return valid.select(event_id.alias("event_id"), F.get(parts, 3).alias("device_id"),
-                        F.get(parts, 2).alias("device_type"), topic_event("topic").alias("event_type"),
-                        utc_text("ts").alias("timestamp"), "ts", *measures)
+    event = F.struct(event_id.alias("event_id"), F.get(parts, 3).alias("device_id"),
+                     F.get(parts, 2).alias("device_type"), topic_event("topic").alias("event_type"),
+                     utc_text("ts").alias("timestamp"), F.col("ts"), *measures)
+    none = F.array().cast(ArrayType(hits.select(event).schema[0].dataType))
+    return hits.select(F.inline(F.when(F.col("reason").isNull(), F.array(event)).otherwise(none)))
