@@ -78,11 +78,12 @@ def current_entities(lines: DataFrame) -> DataFrame:
     """One parsed line per entity id: the latest export (ties: any one).
 
     ``max_by`` is a partial aggregate, so older copies are dropped on the map
-    side before the shuffle on ``oid``.
+    side before the shuffle on ``oid``; only the parsed document travels, not
+    the raw text as well.  Columns: oid, fetched_at, doc_map.
     """
     latest = (valid_lines(lines).groupBy("oid")
-              .agg(F.max_by(F.struct("doc", "fetched_at", "doc_map"), F.col("fetched_at")).alias("e")))
-    return latest.select("oid", "e.doc", "e.fetched_at", "e.doc_map")
+              .agg(F.max_by(F.struct("fetched_at", "doc_map"), F.col("fetched_at")).alias("e")))
+    return latest.select("oid", "e.fetched_at", "e.doc_map")
 
 
 def entity_attributes(entities: DataFrame) -> DataFrame:

@@ -30,14 +30,15 @@ def resolve(attributes: DataFrame, requests: DataFrame) -> DataFrame:
 
     Columns: oid, pid, matched_key, value_json, timestamp.
     """
-    keys = attributes.select("oid", "pos", "key", "attr", "value_json",
+    keys = attributes.select("oid", "pos", "key", "value_json",
+                             attribute_time("attr").alias("timestamp"),
                              normalize_key(F.col("key")).alias("normalized"))
     pairs = distinct_requests(requests)
     cand = (pairs.join(keys, "oid")
             .where((F.col("key") == F.col("pid")) | (F.col("normalized") == F.lower(F.col("pid")))))
     rank = F.struct((F.col("key") != F.col("pid")).alias("loose"), F.col("pos"))
     best = cand.groupBy("oid", "pid").agg(
-        F.min_by(F.struct("key", "value_json", attribute_time("attr").alias("timestamp")), rank)
+        F.min_by(F.struct("key", "value_json", "timestamp"), rank)
         .alias("m"))
     return best.select("oid", "pid", F.col("m.key").alias("matched_key"), "m.value_json", "m.timestamp")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.operators import bridge, detection, events
 from sitepulse.operators.entities import current_entities
+from sitepulse.operators.joins import materialize
 from sitepulse.session import work_path
 from sitepulse.sinks.snapshots import committed_versions, read_current
 from sitepulse.sources.tables import read_table, read_table_stream
@@ -91,8 +92,10 @@ def publish_device_snapshots(spark: SparkSession, data_dir: str, root: str | Non
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """The bridge job on a stream: the last published message of every registered device."""
     root, ckpt = _paths(spark, "publish_device_snapshots", data_dir, root)
-    cat = bridge.catalogue(read_table(spark, data_dir, "registered_things"))
-    gps = bridge.gps_values(current_entities(read_table(spark, data_dir, "entity_docs")))
+    # the catalogue and GPS values are static: write them once, not once per tick
+    cat = materialize(bridge.catalogue(read_table(spark, data_dir, "registered_things")), "catalogue")
+    gps = materialize(bridge.gps_values(current_entities(read_table(spark, data_dir, "entity_docs"))),
+                      "gps-values")
     updates = read_table_stream(spark, data_dir, "property_updates",
                                 max_files_per_trigger=max_files_per_trigger)
     _run(streams.publish_snapshots(updates, cat, gps, f"{root}/messages", ckpt, org, trigger=trigger))
