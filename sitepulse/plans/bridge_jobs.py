@@ -18,7 +18,8 @@ def _things(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "registered_things")
 
 
-def _polled(spark: SparkSession, data_dir: str) -> DataFrame:
+def polled_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One polling round over the registry: current value of every catalogued property."""
     cat = bridge.catalogue(_things(spark, data_dir))
     latest = bridge.latest_values(read_table(spark, data_dir, "property_updates"))
     gps = bridge.gps_values(current_entities(read_table(spark, data_dir, "entity_docs")))
@@ -38,11 +39,11 @@ def latest_property_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_catalogue_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _polled(spark, data_dir).select("oid", "pos", "pid", "value_json")
+    return polled_values(spark, data_dir).select("oid", "pos", "pid", "value_json")
 
 
 def device_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bridge.device_payloads(_polled(spark, data_dir)).select("oid", "data")
+    return bridge.device_payloads(polled_values(spark, data_dir)).select("oid", "data")
 
 
 def device_message_keys(spark: SparkSession, data_dir: str, org: str = DEFAULT_ORG,
@@ -52,7 +53,7 @@ def device_message_keys(spark: SparkSession, data_dir: str, org: str = DEFAULT_O
 
 def payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
     from sitepulse.functions.messages import payload_json as to_json
-    payloads = bridge.device_payloads(_polled(spark, data_dir))
+    payloads = bridge.device_payloads(polled_values(spark, data_dir))
     return payloads.select("oid", to_json("data").alias("value"))
 
 
