@@ -187,3 +187,20 @@ def test_adapter_documents_round_trip(spark, scratch):
         assert sorted(oids) == sorted(r["oid"] for r in things.collect())
         assert all(d["adapter-id"] == "SmartBuilding-adapter" for d in docs)
     assert counts.count() <= 8
+
+
+def test_export_files_lines_and_array(spark, scratch):
+    from sitepulse.sources.entities import read_entity_export
+    docs = [json.dumps(DOC_A), json.dumps(DOC_B, ensure_ascii=False)]
+    with open(f"{scratch}/export.jsonl", "w", encoding="utf-8") as f:
+        f.write("\n".join(docs) + "\n")
+    import os
+    os.makedirs(f"{scratch}/dump")
+    with open(f"{scratch}/dump/export.json", "w", encoding="utf-8") as f:
+        f.write("[\n" + ",\n".join(docs) + "\n]")
+    for lines in (read_entity_export(spark, f"{scratch}/export.jsonl"),
+                  read_entity_export(spark, f"{scratch}/dump", layout="array")):
+        things = {r["oid"]: r for r in ent.thing_descriptions(ent.current_entities(lines)).collect()}
+        assert set(things) == {"urn:a", "urn:b"}
+        assert [p["pid"] for p in things["urn:a"]["properties"]][:2] == ["name", "temperature_2"]
+        assert lines.where(F.col("fetched_at").isNull()).count() == 0
