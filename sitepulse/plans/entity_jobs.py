@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.operators import entities as ent
 from sitepulse.operators import lookups, registry
-from sitepulse.session import work_path
+from sitepulse.session import state_path, work_path
 from sitepulse.sinks.adapter import write_adapter_documents as _write_docs
 from sitepulse.sinks.tables import read_back, write_table
 from sitepulse.sources.tables import read_table
@@ -44,7 +44,7 @@ def load_entities(spark: SparkSession, data_dir: str, quarantine: str | None = N
 def entity_snapshot_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the exports into a persistent current-state table and return it."""
     from sitepulse.sinks.snapshots import upsert_entities
-    target = target or work_path(spark, "entity_snapshot", data_dir)
+    target = target or state_path(spark, "entity_snapshot", data_dir)
     return upsert_entities(spark, _lines(spark, data_dir), target)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sitepulse.operators import bridge, detection, events
 from sitepulse.operators.entities import current_entities
 from sitepulse.operators.joins import materialize
-from sitepulse.session import work_path
+from sitepulse.session import state_path
 from sitepulse.sinks.snapshots import committed_versions, read_current
 from sitepulse.sources.tables import read_table, read_table_stream
 from sitepulse.streaming import operators as streams
@@ -26,7 +26,7 @@ def _run(query) -> None:
 
 
 def _paths(spark: SparkSession, job: str, data_dir: str, root: str | None = None) -> tuple[str, str]:
-    root = root or work_path(spark, job, data_dir)
+    root = root or state_path(spark, job, data_dir)
     return root, f"{root}/_checkpoint"
 
 
