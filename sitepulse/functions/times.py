@@ -67,3 +67,18 @@ def is_finite(value) -> Column:
     """True for a non-null number that is neither NaN nor infinite."""
     value = _col(value)
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+
+
+# Seconds per unit of a duration text such as '30 seconds' or '1 hour'.
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def duration_seconds(width) -> int:
+    """Seconds of a window width given as an int or as text like '5 minutes'."""
+    if isinstance(width, int):
+        return width
+    count, unit = str(width).strip().split()
+    unit = unit.lower().rstrip("s")
+    if unit not in _UNIT_SECONDS:
+        raise ValueError(f"unsupported width {width!r}")
+    return int(count) * _UNIT_SECONDS[unit]

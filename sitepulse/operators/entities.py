@@ -53,6 +53,11 @@ def entity_type(doc_map: Column) -> Column:
     return json_string(doc_map["type"])
 
 
+def entity_ids(lines: DataFrame) -> DataFrame:
+    """The registry of known entity ids: distinct ids of valid export lines."""
+    return valid_lines(lines).select("oid").distinct()
+
+
 def entity_name(doc_map: Column) -> Column:
     name = doc_map["name"]
     return F.coalesce(json_string(name), json_string(json_member(name, "$.value")))

@@ -93,3 +93,14 @@ def type_series(readings: DataFrame, device_types: Iterable[str | None],
         cond = cond | F.col("device_type").isNull()
     out = readings.where(cond)
     return out.where(F.col("sensor").isin(list(sensors))) if sensors else out
+
+
+def device_view(events: DataFrame, name: str = "deviceData", cache: bool = False) -> DataFrame:
+    """Register flat events as a temporary view for SQL, optionally cached.
+
+    Later queries bind their parameters as values, for example
+    ``spark.sql("SELECT * FROM deviceData WHERE device_id = :id", args={"id": d})``.
+    """
+    view = events.cache() if cache else events
+    view.createOrReplaceTempView(name)
+    return view

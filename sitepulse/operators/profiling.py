@@ -9,10 +9,10 @@ from math import gcd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.functions.times import parse_event_time, utc_date, window_start
+from sitepulse.functions.times import duration_seconds, parse_event_time, utc_date, window_start
 
 # Rollup widths the analysis offers, as (text, seconds).
-ROLLUP_WIDTHS = (("30 seconds", 30), ("1 minute", 60), ("5 minutes", 300), ("1 hour", 3600))
+ROLLUP_WIDTHS = ("30 seconds", "1 minute", "5 minutes", "1 hour")
 
 
 def count_by_type(events: DataFrame) -> DataFrame:
@@ -35,19 +35,19 @@ def series_coverage(readings: DataFrame, by: str = "device_type") -> DataFrame:
     return readings.groupBy(by, "sensor").agg(F.count("*").alias("n"))
 
 
-def window_rollup(readings: DataFrame, width_seconds: int = 30) -> DataFrame:
+def window_rollup(readings: DataFrame, width="30 seconds") -> DataFrame:
     """Max, min and mean per device, measure and tumbling window (``ts`` = window start).
 
-    Readings without a time join no window.
+    ``width`` is seconds or text such as '1 minute'.  Readings without a time
+    join no window.
     """
     return (readings.where(F.col("ts").isNotNull())
-            .groupBy("device_id", "sensor", window_start("ts", width_seconds).alias("ts"))
+            .groupBy("device_id", "sensor", window_start("ts", duration_seconds(width)).alias("ts"))
             .agg(F.max("value").alias("max_value"), F.min("value").alias("min_value"),
                  F.avg("value").alias("avg_value")))
 
 
-def multi_width_rollups(readings: DataFrame,
-                        widths: Sequence[tuple[str, int]] = ROLLUP_WIDTHS) -> DataFrame:
+def multi_width_rollups(readings: DataFrame, widths: Sequence[str] = ROLLUP_WIDTHS) -> DataFrame:
     """The window rollup at several widths in two aggregation passes.
 
     Readings are first reduced to partial aggregates (max, min, sum, count)
@@ -55,13 +55,14 @@ def multi_width_rollups(readings: DataFrame,
     up from those partials, so the readings are shuffled once, not once per
     width.
     """
-    base = reduce(gcd, [s for _, s in widths])
+    pairs = [(text, duration_seconds(text)) for text in widths]
+    base = reduce(gcd, [sec for _, sec in pairs])
     partial = (readings.where(F.col("ts").isNotNull())
                .groupBy("device_id", "sensor", window_start("ts", base).alias("start"))
                .agg(F.max("value").alias("mx"), F.min("value").alias("mn"),
                     F.sum("value").alias("total"), F.count("value").alias("cnt")))
     grid = F.array(*[F.struct(F.lit(text).alias("width"), F.lit(sec).alias("seconds"))
-                     for text, sec in widths])
+                     for text, sec in pairs])
     exploded = partial.select("*", F.explode(grid).alias("w"))
     return (exploded.groupBy(F.col("w.width").alias("width"), "device_id", "sensor",
                              window_start("start", F.col("w.seconds")).alias("ts"))

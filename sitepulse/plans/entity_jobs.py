@@ -50,7 +50,7 @@ def entity_snapshot_upsert(spark: SparkSession, data_dir: str, target: str | Non
 
 def entity_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ids of valid entity lines, as the adapter registers them at start."""
-    return ent.valid_lines(_lines(spark, data_dir)).select("oid").distinct()
+    return ent.entity_ids(_lines(spark, data_dir))
 
 
 def entity_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +99,9 @@ def write_adapter_documents(spark: SparkSession, data_dir: str, buckets: int = 8
                             adapter_id: str = DEFAULT_ADAPTER_ID) -> DataFrame:
     """Write the thing descriptions as one adapter document per bucket; count per bucket."""
     output = output or work_path(spark, "adapter_documents", data_dir, f"b{buckets}")
-    things = ent.thing_descriptions(current(spark, data_dir))
-    return _write_docs(things, output, adapter_id=adapter_id, buckets=buckets)
+    lines = _lines(spark, data_dir)
+    things = ent.thing_descriptions(ent.current_entities(lines))
+    return _write_docs(things, output, adapter_id=adapter_id, buckets=buckets, size_bound=lines.count())
 
 
 # ---------------------------------------------------------------- lookups

@@ -92,10 +92,7 @@ def device_type_readings(spark: SparkSession, data_dir: str,
 
 def device_data_view(spark: SparkSession, data_dir: str, cache: bool = False) -> DataFrame:
     """Register the flat event table as ``deviceData`` for SQL and return ``SELECT *`` of it."""
-    flat = events.flatten_events(_docs(spark, data_dir))
-    if cache:
-        flat = flat.cache()
-    flat.createOrReplaceTempView(VIEW_NAME)
+    events.device_view(events.flatten_events(_docs(spark, data_dir)), VIEW_NAME, cache)
     return spark.sql("SELECT * FROM IDENTIFIER(:view)", args={"view": VIEW_NAME})
 
 
@@ -117,8 +114,8 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.series_coverage(_readings(spark, data_dir))
 
 
-def window_rollup(spark: SparkSession, data_dir: str, width_seconds: int = 30) -> DataFrame:
-    return profiling.window_rollup(_readings(spark, data_dir), width_seconds)
+def window_rollup(spark: SparkSession, data_dir: str, width="30 seconds") -> DataFrame:
+    return profiling.window_rollup(_readings(spark, data_dir), width)
 
 
 def multi_width_rollups(spark: SparkSession, data_dir: str) -> DataFrame:

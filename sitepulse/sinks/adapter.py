@@ -5,7 +5,8 @@ every thing in the same bucket, and each bucket becomes one document.  A
 document is built by one task, so the number of buckets must grow with the
 fleet; with ``buckets=None`` it is chosen from the number of things so that
 no document holds more than ``max_things`` of them (one bucket, one document,
-for fleets within that bound).
+for fleets within that bound), and an explicit bucket count that would
+exceed the bound is refused rather than written.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-MAX_THINGS_PER_DOCUMENT = 100_000
+MAX_THINGS_PER_DOCUMENT = 20_000
 
 
 def bucket_of(oid, buckets: int):
@@ -35,6 +36,12 @@ def write_adapter_documents(things: DataFrame, path: str, adapter_id: str,
     if buckets is None:
         bound = size_bound if size_bound is not None else things.count()
         buckets = max(1, math.ceil(bound / max_things))
+    elif size_bound is None or size_bound > buckets * max_things:
+        # a bucket is one task's document: refuse a split that could exceed the bound
+        n = things.count()
+        if n > buckets * max_things:
+            raise ValueError(f"{n} things do not fit {buckets} documents of at most {max_things}; "
+                             f"use at least {math.ceil(n / max_things)} buckets")
     tagged = things.withColumn("bucket", bucket_of(F.col("oid"), buckets))
     docs = tagged.groupBy("bucket").agg(
         F.count("*").alias("n_things"),

@@ -204,3 +204,10 @@ def test_export_files_lines_and_array(spark, scratch):
         assert set(things) == {"urn:a", "urn:b"}
         assert [p["pid"] for p in things["urn:a"]["properties"]][:2] == ["name", "temperature_2"]
         assert lines.where(F.col("fetched_at").isNull()).count() == 0
+
+
+def test_adapter_documents_refuse_oversized_buckets(spark, scratch):
+    from sitepulse.sinks.adapter import write_adapter_documents
+    things = entity_jobs.thing_descriptions(spark, sf_dir("sf0.001"))
+    with pytest.raises(ValueError):
+        write_adapter_documents(things, f"{scratch}/x", "SmartBuilding-adapter", buckets=1, max_things=2)

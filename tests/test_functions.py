@@ -85,3 +85,10 @@ def test_window_start_half_open(spark):
     df = spark.createDataFrame([("2024-01-01T00:00:29.999Z",), ("2024-01-01T00:00:30.0Z",)], "x string")
     got = [r[0] for r in df.select(window_start(parse_event_time("x"), 30)).collect()]
     assert got == [dt.datetime(2024, 1, 1, 0, 0, 0), dt.datetime(2024, 1, 1, 0, 0, 30)]
+
+
+@pytest.mark.parametrize("text,seconds", [("30 seconds", 30), ("1 minute", 60), ("5 minutes", 300),
+                                          ("1 hour", 3600), (45, 45)])
+def test_duration_seconds(text, seconds):
+    from sitepulse.functions.times import duration_seconds
+    assert duration_seconds(text) == seconds
