@@ -107,3 +107,41 @@ def test_window_rollup_late_data(spark, scratch):
     got = {r["ts"]: r["avg_value"] for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {base: 4.0, base + dt.timedelta(seconds=30): 5.0,
                    base + dt.timedelta(minutes=5): 1.5}
+
+
+def run_until_first_batch(job, spark, data_dir, root):
+    """Start a stream job, stop it once its first micro-batch has finished."""
+    original = stream_jobs._run
+
+    def stop_after_first(query):
+        while query.isActive and query.lastProgress is None:
+            query.awaitTermination(0.2)
+        query.stop()
+
+    stream_jobs._run = stop_after_first
+    try:
+        job(spark, data_dir, root=root, trigger={"processingTime": "0 seconds"}, max_files_per_trigger=1)
+    finally:
+        stream_jobs._run = original
+
+
+def test_counts_resume_after_stop(spark, split_dir, scratch):
+    """One micro-batch, a stop, then the rest: the result equals one uninterrupted run."""
+    run_until_first_batch(stream_jobs.stream_event_counts, spark, split_dir, scratch)
+    got = stream_jobs.stream_event_counts(spark, split_dir, root=scratch, max_files_per_trigger=1)
+    want = sensor_jobs.events_per_device_type(spark, sf_dir("odd"))
+    assert rows(got, ["device_type", "n_events"]) == rows(want, ["device_type", "n_events"])
+
+
+def test_ingest_resume_after_stop(spark, split_dir, scratch):
+    run_until_first_batch(stream_jobs.stream_message_ingest, spark, split_dir, scratch)
+    got = stream_jobs.stream_message_ingest(spark, split_dir, root=scratch, max_files_per_trigger=1)
+    want = bridge_jobs.payloads_to_events(spark, sf_dir("odd"))
+    assert rows(got, got.columns) == rows(want, want.columns)
+
+
+def test_latest_values_resume_after_stop(spark, split_dir, scratch):
+    run_until_first_batch(stream_jobs.stream_latest_values, spark, split_dir, scratch)
+    got = stream_jobs.stream_latest_values(spark, split_dir, root=scratch, max_files_per_trigger=1)
+    want = bridge_jobs.latest_property_values(spark, sf_dir("odd"))
+    assert rows(got, want.columns) == rows(want, want.columns)
