@@ -30,3 +30,54 @@ SELECT key, topic, ts::TIMESTAMP AS ts, reason FROM (
               WHEN NOT regexp_matches(key, '^d:[^:]+:[^:]+:.+$') THEN 'bad_key' END AS reason
   FROM device_messages
 ) WHERE reason IS NOT NULL"""
+
+# Flat events from valid platform messages; the measure is the first entry with the mapped
+# property name when its value is a JSON number.
+MESSAGE_EVENTS_CTE = r"""
+parsable AS (
+  SELECT key, topic, value, ts FROM device_messages
+  WHERE value IS NOT NULL AND NOT regexp_matches(value, '^\s*$') AND json_valid(value)
+),
+valid AS (
+  SELECT key, topic, ts, json_extract(value, '$.data[*]') AS entries FROM parsable
+  WHERE json_type(value, '$.data') = 'ARRAY' AND regexp_matches(key, '^d:[^:]+:[^:]+:.+$')
+),
+picked AS (
+  SELECT key, topic, ts,
+         list_filter(entries, lambda e: json_extract_string(e, '$.property') = 'temperature_2')[1] AS t,
+         list_filter(entries, lambda e: json_extract_string(e, '$.property') = 'relativeHumidity')[1] AS h,
+         list_filter(entries, lambda e: json_extract_string(e, '$.property') = 'illuminance')[1] AS l,
+         list_filter(entries, lambda e: json_extract_string(e, '$.property') = 'energyConsumed')[1] AS n
+  FROM valid
+),
+msg_events AS (
+  SELECT sha256(key || '|' || CAST(epoch_us(ts) AS VARCHAR)) AS event_id,
+         regexp_extract(key, '^d:[^:]+:[^:]+:(.+)$', 1) AS device_id,
+         regexp_extract(key, '^d:[^:]+:([^:]+):', 1) AS device_type,
+         split_part(topic, '/', 3) AS event_type,
+         strftime(ts::TIMESTAMP, '%Y-%m-%dT%H:%M:%S.%gZ') AS "timestamp", ts::TIMESTAMP AS ts,
+         CASE WHEN json_type(t, '$.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(t, '$.value') AS DOUBLE) END AS "temp",
+         CASE WHEN json_type(h, '$.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(h, '$.value') AS DOUBLE) END AS hum,
+         CASE WHEN json_type(l, '$.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(l, '$.value') AS DOUBLE) END AS lum,
+         CASE WHEN json_type(n, '$.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(n, '$.value') AS DOUBLE) END AS nrj
+  FROM picked
+)"""
+
+MESSAGE_EVENTS_SQL = "WITH " + MESSAGE_EVENTS_CTE + """
+SELECT * FROM msg_events"""
+
+PUBLISHED_FAULTS_SQL = "WITH " + MESSAGE_EVENTS_CTE + r""",
+readings AS (
+  SELECT event_id, device_id, device_type, ts, 'temp' AS sensor, "temp" AS value FROM msg_events WHERE isfinite("temp")
+  UNION ALL SELECT event_id, device_id, device_type, ts, 'hum', hum FROM msg_events WHERE isfinite(hum)
+  UNION ALL SELECT event_id, device_id, device_type, ts, 'lum', lum FROM msg_events WHERE isfinite(lum)
+  UNION ALL SELECT event_id, device_id, device_type, ts, 'nrj', nrj FROM msg_events WHERE isfinite(nrj)
+),
+stats AS (SELECT device_type, sensor, avg(value) AS mean, stddev_pop(value) AS sd FROM readings GROUP BY ALL),
+scored AS (
+  SELECT r.*, CASE WHEN s.sd > 0 THEN (r.value - s.mean) / s.sd END AS zscore
+  FROM readings r JOIN stats s ON r.device_type IS NOT DISTINCT FROM s.device_type AND r.sensor = s.sensor
+)
+SELECT event_id, device_id, device_type, ts, sensor, value, zscore,
+       CASE WHEN zscore >= 2 THEN 'spike' ELSE 'dip' END AS direction
+FROM scored WHERE zscore >= 2 OR zscore <= -2"""
