@@ -25,6 +25,18 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+def _batches_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Every committed ``batch=<id>`` folder under ``root``, or an empty table before the first."""
+    if not committed_versions(spark, root, prefix="batch="):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema + ", batch int").parquet(root).drop("batch")
+
+
+def _current_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    current = read_current(spark, root, schema)
+    return current if current is not None else spark.createDataFrame([], schema)
+
+
 def _paths(spark: SparkSession, job: str, data_dir: str, root: str | None = None) -> tuple[str, str]:
     root = root or state_path(spark, job, data_dir)
     return root, f"{root}/_checkpoint"
@@ -60,7 +72,7 @@ def stream_event_counts(spark: SparkSession, data_dir: str, root: str | None = N
     root, ckpt = _paths(spark, "stream_event_counts", data_dir, root)
     docs = read_table_stream(spark, data_dir, "sensor_docs", max_files_per_trigger=max_files_per_trigger)
     _run(streams.running_counts(events.flatten_events(docs), f"{root}/counts", ckpt, trigger=trigger))
-    return read_current(spark, f"{root}/counts", "device_type string, n_events bigint")
+    return _current_or_empty(spark, f"{root}/counts", "device_type string, n_events bigint")
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str, root: str | None = None, trigger: dict | None = None,
@@ -71,7 +83,7 @@ def stream_latest_values(spark: SparkSession, data_dir: str, root: str | None =
                                 max_files_per_trigger=max_files_per_trigger)
     _run(streams.upsert_latest_values(updates, f"{root}/values", ckpt, trigger=trigger))
     schema = "oid string, pid string, ts timestamp, seq bigint, value_json string, timestamp string"
-    return read_current(spark, f"{root}/values", schema)
+    return _current_or_empty(spark, f"{root}/values", schema)
 
 
 def stream_message_ingest(spark: SparkSession, data_dir: str, root: str | None = None, trigger: dict | None = None,
@@ -82,8 +94,8 @@ def stream_message_ingest(spark: SparkSession, data_dir: str, root: str | None =
                              max_files_per_trigger=max_files_per_trigger)
     _run(streams.ingest_messages(msgs, f"{root}/events", f"{root}/quarantine", ckpt, trigger=trigger))
     schema = ("event_id string, device_id string, device_type string, event_type string, "
-              "timestamp string, ts timestamp, temp double, hum double, lum double, nrj double, batch int")
-    return spark.read.schema(schema).parquet(f"{root}/events").drop("batch")
+              "timestamp string, ts timestamp, temp double, hum double, lum double, nrj double")
+    return _batches_or_empty(spark, f"{root}/events", schema)
 
 
 def publish_device_snapshots(spark: SparkSession, data_dir: str, root: str | None = None,

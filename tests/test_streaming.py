@@ -145,3 +145,12 @@ def test_latest_values_resume_after_stop(spark, split_dir, scratch):
     got = stream_jobs.stream_latest_values(spark, split_dir, root=scratch, max_files_per_trigger=1)
     want = bridge_jobs.latest_property_values(spark, sf_dir("odd"))
     assert rows(got, want.columns) == rows(want, want.columns)
+
+
+def test_streams_over_empty_input(spark, tmp_path_factory, scratch):
+    src = str(tmp_path_factory.mktemp("empty"))
+    for name in ("sensor_docs", "property_updates", "device_messages"):
+        os.makedirs(os.path.join(src, f"{name}.parquet"))
+    assert stream_jobs.stream_event_counts(spark, src, root=f"{scratch}/a").count() == 0
+    assert stream_jobs.stream_latest_values(spark, src, root=f"{scratch}/b").count() == 0
+    assert stream_jobs.stream_message_ingest(spark, src, root=f"{scratch}/c").count() == 0
