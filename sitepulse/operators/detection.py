@@ -163,3 +163,44 @@ def top_noisy_devices(flagged: DataFrame, k: int = 10) -> DataFrame:
            .orderBy(*order).limit(k))
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("rank", "device_id", "n_anomalies")
+
+
+def weekly_drift(readings: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
+    """Per series and UTC week (Monday start): count, mean, deviation and the shift
+    of the mean against the previous week, in units of that week's deviation.
+
+    Weekly statistics are partial aggregates; the comparison with the previous
+    week is a window over at most one row per week of each series, so its size
+    is bounded by the time span, not by the readings.
+    """
+    from sitepulse.functions.times import utc_date
+
+    day = utc_date("ts")
+    week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    weekly = (readings.where(F.col("ts").isNotNull())
+              .groupBy(*by, week.alias("week"))
+              .agg(F.count("*").alias("n"), F.avg("value").alias("mean"),
+                   F.stddev_pop("value").alias("stddev")))
+    prev = Window.partitionBy(*by).orderBy("week")
+    return (weekly.withColumn("prev_mean", F.lag("mean").over(prev))
+            .withColumn("prev_stddev", F.lag("stddev").over(prev))
+            .withColumn("mean_shift", F.when(F.col("prev_stddev") > 0,
+                                             (F.col("mean") - F.col("prev_mean")) / F.col("prev_stddev")))
+            .select(*by, "week", "n", "mean", "stddev", "prev_mean", "mean_shift"))
+
+
+def anomalies_per_space(flagged: DataFrame, locations: DataFrame,
+                        entity_prefix: str = "urn:ngsi-ld:Device:") -> DataFrame:
+    """Flagged readings per building space and measure, via each device's entity.
+
+    ``locations`` holds (oid, contained_in) of current entities; a device's
+    entity id is ``entity_prefix`` + device id.  Devices without an entity or
+    without a space count under a null space.
+    """
+    spaces = locations.select(F.col("oid").alias("entity_id"), "contained_in")
+    keyed = flagged.withColumn("entity_id", F.concat(F.lit(entity_prefix), F.col("device_id")))
+    joined = join_small(keyed, spaces, ["entity_id"], how="left", name="device-spaces")
+    return joined.groupBy("contained_in", "sensor").agg(
+        F.countDistinct("device_id").alias("n_devices"),
+        F.count_if(F.col("direction") == "spike").alias("n_spikes"),
+        F.count_if(F.col("direction") == "dip").alias("n_dips"))

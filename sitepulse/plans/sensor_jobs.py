@@ -252,3 +252,16 @@ def learned_fault_model(spark: SparkSession, data_dir: str, cutoff: str | None =
     target = docs if cutoff is None else docs.where(F.col("key") >= cutoff)
     model = robust.train_quartile_model(events.sensor_readings(history))
     return robust.apply_quartile_model(events.sensor_readings(target), model)
+
+
+def series_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-on-week movement of each series' mean, to see when a sensor's normal range shifts."""
+    return detection.weekly_drift(_readings(spark, data_dir))
+
+
+def anomalies_per_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged readings per building space (from the device's current entity) and measure."""
+    from sitepulse.operators import entities as ent
+    flagged = detection.anomalies(_readings(spark, data_dir))
+    locations = ent.entity_columns(ent.current_entities(read_table(spark, data_dir, "entity_docs")))
+    return detection.anomalies_per_space(flagged, locations.select("oid", "contained_in"))

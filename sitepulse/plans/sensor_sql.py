@@ -220,3 +220,36 @@ SELECT device_id, first_seen, last_seen, active_hours,
        CAST(date_diff('hour', first_seen, last_seen) + 1 - active_hours AS BIGINT) AS silent_hours,
        longest_gap_hours
 FROM per_device WHERE date_diff('hour', first_seen, last_seen) + 1 - active_hours > 0"""
+
+SERIES_DRIFT_SQL = "WITH " + READINGS_CTE + """,
+weekly AS (
+  SELECT device_type, sensor, date_trunc('week', ts)::DATE AS week, count(*) AS n, avg(value) AS mean,
+         stddev_pop(value) AS stddev
+  FROM readings WHERE ts IS NOT NULL GROUP BY ALL
+),
+lagged AS (
+  SELECT *, lag(mean) OVER w AS prev_mean, lag(stddev) OVER w AS prev_stddev
+  FROM weekly WINDOW w AS (PARTITION BY device_type, sensor ORDER BY week)
+)
+SELECT device_type, sensor, week, n, mean, stddev, prev_mean,
+       CASE WHEN prev_stddev > 0 THEN (mean - prev_mean) / prev_stddev END AS mean_shift
+FROM lagged"""
+
+ANOMALIES_PER_SPACE_SQL = "WITH " + STATS_CTE + r""",
+parsable AS (SELECT doc, fetched_at FROM entity_docs WHERE json_valid(doc)),
+lines AS (
+  SELECT json_extract_string(doc, '$.id') AS oid, doc, fetched_at FROM parsable
+  WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.id') = 'VARCHAR'
+),
+cur AS (SELECT oid, arg_max(doc, fetched_at) AS doc FROM lines GROUP BY oid),
+spaces AS (
+  SELECT oid, CASE WHEN json_type(doc, '$.containedIn.object') = 'VARCHAR'
+                   THEN json_extract_string(doc, '$.containedIn.object') END AS contained_in
+  FROM cur
+)
+SELECT s.contained_in, m.sensor, count(DISTINCT m.device_id) AS n_devices,
+       count(*) FILTER (WHERE m.direction = 'spike') AS n_spikes,
+       count(*) FILTER (WHERE m.direction = 'dip') AS n_dips
+FROM marked m LEFT JOIN spaces s ON s.oid = 'urn:ngsi-ld:Device:' || m.device_id
+WHERE m.is_anomaly
+GROUP BY s.contained_in, m.sensor"""

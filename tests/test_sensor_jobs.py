@@ -39,6 +39,8 @@ CASES = [
     ("anomalies_per_device", J.anomalies_per_device, S.ANOMALIES_PER_DEVICE_SQL),
     ("top_noisy_devices", J.top_noisy_devices, S.TOP_NOISY_DEVICES_SQL),
     ("device_silence_report", J.device_silence_report, S.SILENCE_REPORT_SQL),
+    ("series_drift", J.series_drift, S.SERIES_DRIFT_SQL),
+    ("anomalies_per_space", J.anomalies_per_space, S.ANOMALIES_PER_SPACE_SQL),
 ]
 ORDERED = {"fault_timeline", "first_events_preview", "top_noisy_devices"}
 
