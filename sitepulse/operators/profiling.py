@@ -161,3 +161,20 @@ def silence_report(events: DataFrame, width_seconds: int = 3600) -> DataFrame:
             .where(F.col("silent_hours") > 0)
             .select("device_id", "first_seen", "last_seen", "active_hours", "silent_hours",
                     "longest_gap_hours"))
+
+
+def firmware_inventory(events: DataFrame) -> DataFrame:
+    """Per device reporting firmware: the latest version (by event time), its time,
+    how many distinct versions it reported and how many reports it sent.
+
+    Only events with a parsed time and a firmware value count.  ``max_by`` is a
+    partial aggregate, so a device that reports constantly stays one row per
+    task before the shuffle.
+    """
+    fw = events.where(F.col("fw").isNotNull() & F.col("ts").isNotNull())
+    return fw.groupBy("device_id").agg(
+        F.max_by(F.struct("ts", "fw"), F.struct("ts", "fw")).alias("last"),
+        F.countDistinct("fw").alias("n_versions"),
+        F.count("*").alias("n_reports"),
+    ).select("device_id", F.col("last.fw").alias("firmware"), F.col("last.ts").alias("reported_at"),
+             "n_versions", "n_reports")

@@ -143,6 +143,11 @@ def device_silence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.silence_report(events.flatten_events(_docs(spark, data_dir)))
 
 
+def gateway_firmware(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firmware each reporting device (gateways) runs now, and how often it changed."""
+    return profiling.firmware_inventory(events.flatten_events(_docs(spark, data_dir)))
+
+
 def approx_distinct_devices_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_distinct_devices(events.flatten_events(_docs(spark, data_dir)))
 

@@ -253,3 +253,9 @@ SELECT s.contained_in, m.sensor, count(DISTINCT m.device_id) AS n_devices,
 FROM marked m LEFT JOIN spaces s ON s.oid = 'urn:ngsi-ld:Device:' || m.device_id
 WHERE m.is_anomaly
 GROUP BY s.contained_in, m.sensor"""
+
+FIRMWARE_INVENTORY_SQL = "WITH " + FLAT_EVENTS_CTE + """,
+fw AS (SELECT device_id, ts, fw FROM flat WHERE fw IS NOT NULL AND ts IS NOT NULL)
+SELECT device_id, arg_max(fw, (ts, fw)) AS firmware, max(ts) AS reported_at,
+       count(DISTINCT fw) AS n_versions, count(*) AS n_reports
+FROM fw GROUP BY device_id"""

@@ -41,6 +41,7 @@ CASES = [
     ("device_silence_report", J.device_silence_report, S.SILENCE_REPORT_SQL),
     ("series_drift", J.series_drift, S.SERIES_DRIFT_SQL),
     ("anomalies_per_space", J.anomalies_per_space, S.ANOMALIES_PER_SPACE_SQL),
+    ("gateway_firmware", J.gateway_firmware, S.FIRMWARE_INVENTORY_SQL),
 ]
 ORDERED = {"fault_timeline", "first_events_preview", "top_noisy_devices"}
 
