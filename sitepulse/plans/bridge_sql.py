@@ -81,3 +81,6 @@ scored AS (
 SELECT event_id, device_id, device_type, ts, sensor, value, zscore,
        CASE WHEN zscore >= 2 THEN 'spike' ELSE 'dip' END AS direction
 FROM scored WHERE zscore >= 2 OR zscore <= -2"""
+
+DELIVERED_MESSAGES_SQL = """
+SELECT key, topic, value, ts::TIMESTAMP AS ts FROM device_messages"""

@@ -129,3 +129,6 @@ SELECT coalesce(r.oid, c.oid) AS oid,
        CASE WHEN r.oid IS NOT NULL AND c.oid IS NOT NULL THEN coalesce(u.n, 0) END AS n_unknown_pids
 FROM registered_things r FULL OUTER JOIN cur c ON r.oid = c.oid
 LEFT JOIN unknown u ON u.oid = coalesce(r.oid, c.oid)"""
+
+ENTITY_SNAPSHOT_SQL = "WITH " + ENTITY_CTE + f"""
+SELECT oid, {TYPE_EXPR} AS entity_type, fetched_at, doc FROM cur"""

@@ -259,3 +259,35 @@ fw AS (SELECT device_id, ts, fw FROM flat WHERE fw IS NOT NULL AND ts IS NOT NUL
 SELECT device_id, arg_max(fw, (ts, fw)) AS firmware, max(ts) AS reported_at,
        count(DISTINCT fw) AS n_versions, count(*) AS n_reports
 FROM fw GROUP BY device_id"""
+
+BUSIEST_DEVICE_READINGS_SQL = "WITH " + READINGS_CTE + """,
+busiest AS (
+  SELECT value.deviceId AS device_id FROM sensor_docs WHERE value.deviceId IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, device_id LIMIT 2
+)
+SELECT event_id, device_id, device_type, ts, sensor, value FROM readings
+WHERE device_id IN (SELECT device_id FROM busiest)"""
+
+# Readings that keep the storage day, for history/live splits.
+KEYED_READINGS_CTE = FLAT_EVENTS_CTE + r""",
+readings AS (
+  SELECT event_id, device_id, device_type, ts, key, 'temp' AS sensor, "temp" AS value FROM flat WHERE isfinite("temp")
+  UNION ALL SELECT event_id, device_id, device_type, ts, key, 'hum', hum FROM flat WHERE isfinite(hum)
+  UNION ALL SELECT event_id, device_id, device_type, ts, key, 'lum', lum FROM flat WHERE isfinite(lum)
+  UNION ALL SELECT event_id, device_id, device_type, ts, key, 'nrj', nrj FROM flat WHERE isfinite(nrj)
+)"""
+
+HISTORY_SCORED_STREAM_SQL = "WITH " + KEYED_READINGS_CTE + """,
+history AS (
+  SELECT device_type, sensor, avg(value) AS mean, stddev_pop(value) AS stddev
+  FROM readings WHERE key < '2026-03-16' GROUP BY device_type, sensor
+),
+live AS (
+  SELECT r.*, CASE WHEN h.stddev > 0 THEN (r.value - h.mean) / h.stddev END AS zscore
+  FROM readings r LEFT JOIN history h
+    ON r.device_type IS NOT DISTINCT FROM h.device_type AND r.sensor = h.sensor
+  WHERE r.key >= '2026-03-16'
+)
+SELECT event_id, device_id, device_type, ts, sensor, value, zscore,
+       CASE WHEN zscore >= 2 THEN 'spike' ELSE 'dip' END AS direction
+FROM live WHERE zscore >= 2 OR zscore <= -2"""

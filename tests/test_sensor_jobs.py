@@ -42,6 +42,7 @@ CASES = [
     ("series_drift", J.series_drift, S.SERIES_DRIFT_SQL),
     ("anomalies_per_space", J.anomalies_per_space, S.ANOMALIES_PER_SPACE_SQL),
     ("gateway_firmware", J.gateway_firmware, S.FIRMWARE_INVENTORY_SQL),
+    ("device_readings", J.device_readings, S.BUSIEST_DEVICE_READINGS_SQL),
 ]
 ORDERED = {"fault_timeline", "first_events_preview", "top_noisy_devices"}
 

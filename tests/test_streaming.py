@@ -70,6 +70,9 @@ def test_stream_anomalies_flag_live_rows(spark, split_dir, scratch):
     assert got.count() > 0
     assert got.join(live_ids, "event_id", "left_anti").count() == 0
     assert got.where((F.abs("zscore") < 2)).count() == 0
+    from sitepulse.plans.sensor_sql import HISTORY_SCORED_STREAM_SQL
+    from tests.helpers import assert_same, duck
+    assert_same(got.toPandas(), duck(sf_dir("odd")).execute(HISTORY_SCORED_STREAM_SQL).fetchdf())
 
 
 def test_publish_snapshots_equal_batch_payloads(spark, split_dir, scratch):
