@@ -96,3 +96,54 @@ def test_write_messages_replaces_batch(spark, scratch):
     cols = ["key", "topic", "value", "ts"]
     assert again.count() == src.count()
     assert again.select(cols).exceptAll(src.select(cols)).count() == 0
+
+
+def _python_payloads(things, updates, docs):
+    """Plain-Python statement of one polling round and the payload per device."""
+    latest = {}
+    for seq, oid, pid, ts, value in updates:
+        key = (oid, pid)
+        if key not in latest or (ts, seq) > latest[key][0]:
+            latest[key] = ((ts, seq), value)
+    entities = {}
+    for doc, fetched in docs:
+        try:
+            obj = json.loads(doc)
+        except ValueError:
+            continue
+        if isinstance(obj, dict) and isinstance(obj.get("id"), str):
+            if obj["id"] not in entities or fetched > entities[obj["id"]][1]:
+                entities[obj["id"]] = (obj, fetched)
+    gps = {}
+    for oid, (obj, _) in entities.items():
+        loc = obj.get("location")
+        coords = loc.get("value", {}).get("coordinates") if isinstance(loc, dict) and isinstance(
+            loc.get("value"), dict) else None
+        if isinstance(coords, list) and len(coords) >= 2 and all(
+                isinstance(c, (int, float)) and not isinstance(c, bool) for c in coords[:2]):
+            gps[(oid, "longitude")], gps[(oid, "latitude")] = coords[0], coords[1]
+    out = {}
+    for oid, props in things:
+        entries = []
+        for p in props or []:
+            pid = p["pid"]
+            if (oid, pid) in latest:
+                value = json.loads(latest[(oid, pid)][1])
+            else:
+                value = gps.get((oid, pid))
+            entries.append((pid, value))
+        out[oid] = entries
+    return out
+
+
+def test_payloads_match_python(spark):
+    data = sf_dir("odd")
+    things = [(r["oid"], r["properties"]) for r in
+              spark.read.parquet(f"{data}/registered_things.parquet").collect()]
+    updates = [tuple(r) for r in spark.read.parquet(f"{data}/property_updates.parquet")
+               .select("seq", "oid", "pid", "ts", "value_json").collect()]
+    docs = [(r["doc"], r["fetched_at"]) for r in spark.read.parquet(f"{data}/entity_docs.parquet").collect()]
+    want = _python_payloads(things, updates, docs)
+    got = {r["oid"]: [(e["property"], json.loads(e["value_json"])) for e in r["data"]]
+           for r in bridge_jobs.device_payloads(spark, data).collect()}
+    assert got == want

@@ -211,3 +211,50 @@ def test_adapter_documents_refuse_oversized_buckets(spark, scratch):
     things = entity_jobs.thing_descriptions(spark, sf_dir("sf0.001"))
     with pytest.raises(ValueError):
         write_adapter_documents(things, f"{scratch}/x", "SmartBuilding-adapter", buckets=1, max_things=2)
+
+
+def _python_attributes(docs):
+    """Plain-Python statement of the attribute explode over the latest valid line per id."""
+    latest = {}
+    for doc, fetched in docs:
+        try:
+            keys = json.loads(doc, object_pairs_hook=lambda pairs: [k for k, _ in pairs])
+            obj = json.loads(doc)
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        ident = obj.get("id")
+        if isinstance(ident, str) and (ident not in latest or fetched > latest[ident][2]):
+            latest[ident] = (keys, obj, fetched)
+    out = {}
+    for oid, (keys, obj, _) in latest.items():
+        for pos, key in enumerate(keys):
+            if key in ("id", "type", "createdAt"):
+                continue
+            attr = obj[key]
+            members = attr if isinstance(attr, dict) else None
+            kind = members.get("type") if members and isinstance(members.get("type"), str) else None
+            value = json.dumps(members["value"]) if members and "value" in members else None
+            times = [members.get(k) if members else None for k in ("observedAt", "modifiedAt", "createdAt")]
+            out[(oid, pos)] = (key, kind, value, *times)
+    return out
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_attributes_match_python(spark, sample):
+    data = sf_dir(sample)
+    docs = [(r["doc"], r["fetched_at"]) for r in spark.read.parquet(f"{data}/entity_docs.parquet").collect()]
+    want = _python_attributes(docs)
+    got = {(r["oid"], r["pos"]): (r["key"], r["kind"], r["value_json"], r["observed_at"],
+                                  r["modified_at"], r["created_at"])
+           for r in entity_jobs.entity_attributes(spark, data).collect()}
+    assert got.keys() == want.keys()
+
+    def norm(v):
+        return None if v is None else json.loads(v, object_pairs_hook=dict)
+
+    for k, w in want.items():
+        g = got[k]
+        assert g[:2] == w[:2] and g[3:] == w[3:], (k, g, w)
+        assert norm(g[2]) == norm(w[2]), (k, g[2], w[2])
