@@ -145,10 +145,16 @@ def _brute_force_resolve(docs, requests):
     for oid, pid in requests:
         if oid not in latest:
             continue
-        keys = [k for k in latest[oid][0] if k not in ("id", "type", "createdAt")]
+        obj = latest[oid][0]
+        keys = [k for k in obj if k not in ("id", "type", "createdAt")]
         hit = pid if pid in keys else next((k for k in keys if norm(k) == pid.lower()), None)
         if hit is not None:
-            out[(oid, pid)] = hit
+            attr = obj[hit]
+            members = attr if isinstance(attr, dict) else {}
+            value = json.dumps(members["value"]) if "value" in members else None
+            stamp = next((members[t] for t in ("observedAt", "modifiedAt", "createdAt")
+                          if members.get(t) is not None), "")
+            out[(oid, pid)] = (hit, value, stamp)
     return out
 
 
@@ -157,9 +163,13 @@ def test_resolve_matches_brute_force(spark):
     docs = [(r["doc"], r["fetched_at"]) for r in spark.read.parquet(f"{data}/entity_docs.parquet").collect()]
     reqs = {(r["oid"], r["pid"]) for r in spark.read.parquet(f"{data}/lookup_requests.parquet").collect()}
     want = _brute_force_resolve(docs, reqs)
-    got = {(r["oid"], r["pid"]): r["matched_key"]
+    got = {(r["oid"], r["pid"]): (r["matched_key"], r["value_json"], r["timestamp"])
            for r in entity_jobs.resolve_property_lookups(spark, data).collect()}
-    assert got == want
+    assert got.keys() == want.keys()
+    for k, (key, value, stamp) in want.items():
+        assert got[k][0] == key and got[k][2] == stamp
+        assert (None if got[k][1] is None else json.loads(got[k][1])) == \
+            (None if value is None else json.loads(value))
 
 
 def test_snapshot_upsert_order_free(spark, scratch):
@@ -258,3 +268,58 @@ def test_attributes_match_python(spark, sample):
         g = got[k]
         assert g[:2] == w[:2] and g[3:] == w[3:], (k, g, w)
         assert norm(g[2]) == norm(w[2]), (k, g[2], w[2])
+
+
+
+def _python_things(docs):
+    """Plain-Python statement of a thing description per current entity."""
+    latest = {}
+    for doc, fetched in docs:
+        try:
+            keys = json.loads(doc, object_pairs_hook=lambda pairs: [k for k, _ in pairs])
+            obj = json.loads(doc)
+        except ValueError:
+            continue
+        if isinstance(obj, dict) and isinstance(obj.get("id"), str):
+            if obj["id"] not in latest or fetched > latest[obj["id"]][2]:
+                latest[obj["id"]] = (keys, obj, fetched)
+
+    def number(x):
+        return isinstance(x, (int, float)) and not isinstance(x, bool)
+
+    def vtype(v):
+        if number(v):
+            return "integer" if float(v) == int(v) else "double"
+        return "boolean" if isinstance(v, bool) else "string"
+
+    out = {}
+    for oid, (keys, obj, _) in latest.items():
+        props = []
+        for k in keys:
+            a = obj[k]
+            if k not in ("id", "type", "createdAt") and isinstance(a, dict) and a.get("type") == "Property":
+                props.append((k, k, vtype(a.get("value")), None))
+        loc = obj.get("location")
+        val = loc.get("value") if isinstance(loc, dict) else None
+        coords = val.get("coordinates") if isinstance(val, dict) else None
+        if isinstance(coords, list) and len(coords) >= 2 and number(coords[0]) and number(coords[1]):
+            props += [("longitude", "adapters:GPSLongitude", "double", float(coords[0])),
+                      ("latitude", "adapters:GPSLatitude", "double", float(coords[1]))]
+        name = obj.get("name")
+        if not isinstance(name, str):
+            name = name.get("value") if isinstance(name, dict) and isinstance(name.get("value"), str) else None
+        space = obj.get("containedIn")
+        space = space.get("object") if isinstance(space, dict) and isinstance(space.get("object"), str) else None
+        out[oid] = (name, space, props)
+    return out
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_thing_descriptions_match_python(spark, sample):
+    data = sf_dir(sample)
+    docs = [(r["doc"], r["fetched_at"]) for r in spark.read.parquet(f"{data}/entity_docs.parquet").collect()]
+    want = _python_things(docs)
+    got = {r["oid"]: (r["name"], r["located_in"][0]["location_id"],
+                      [(p["pid"], p["monitors"], p["value_type"], p["static_value"]) for p in r["properties"]])
+           for r in entity_jobs.thing_descriptions(spark, data).collect()}
+    assert got == want
