@@ -185,3 +185,37 @@ def thing_descriptions(entities: DataFrame, site=DEFAULT_SITE) -> DataFrame:
         F.lit("0.1").alias("version"), located_in(m, site).alias("located_in"),
         F.array().cast("array<string>").alias("actions"), F.array().cast("array<string>").alias("events"),
         F.concat(attr_desc, gps).alias("properties"))
+
+
+def _field(name, predicate, schema_type) -> Column:
+    return F.struct(F.lit(name).alias("name"), F.lit(predicate).cast("string").alias("predicate"),
+                    F.struct(schema_type.alias("type")).alias("schema"))
+
+
+def document_things(things: DataFrame) -> DataFrame:
+    """Thing descriptions in the nested shape the adapter publishes, one row per thing.
+
+    Each property gets a ``read_link`` with its ``href``, an ``output`` of type
+    ``object`` with its fields, and for GPS descriptors a ``static-value``
+    holding the coordinate; null members are left out when written as JSON.
+    """
+    def prop(p):
+        gps = p["static_value"].isNotNull()
+        attr_fields = F.array(_field("property", None, F.lit("string")),
+                              _field("timestamp", "core:timestamp", F.lit("long")),
+                              _field("value", "core:value", p["value_type"]))
+        gps_fields = F.array(F.struct(F.concat(p["pid"], F.lit("_value")).alias("name"),
+                                      F.lit("core:value").alias("predicate"),
+                                      F.struct(F.lit("double").alias("type")).alias("schema")))
+        static = F.when(gps, F.struct(
+            F.when(p["pid"] == "longitude", p["static_value"]).alias("longitude_value"),
+            F.when(p["pid"] == "latitude", p["static_value"]).alias("latitude_value")))
+        return F.struct(p["pid"].alias("pid"), p["monitors"].alias("monitors"), F.struct(
+            p["href"].alias("href"), static.alias("static-value"),
+            F.struct(F.lit("object").alias("type"),
+                     F.when(gps, gps_fields).otherwise(attr_fields).alias("field")).alias("output"),
+        ).alias("read_link"))
+
+    return things.select(
+        "name", "oid", "type", "version", F.col("located_in").alias("located-in"), "actions", "events",
+        F.transform("properties", prop).alias("properties"))

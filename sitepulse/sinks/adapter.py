@@ -42,10 +42,12 @@ def write_adapter_documents(things: DataFrame, path: str, adapter_id: str,
         if n > buckets * max_things:
             raise ValueError(f"{n} things do not fit {buckets} documents of at most {max_things}; "
                              f"use at least {math.ceil(n / max_things)} buckets")
-    tagged = things.withColumn("bucket", bucket_of(F.col("oid"), buckets))
+    from sitepulse.operators.entities import document_things
+    shaped = document_things(things)
+    tagged = shaped.withColumn("bucket", bucket_of(F.col("oid"), buckets))
     docs = tagged.groupBy("bucket").agg(
         F.count("*").alias("n_things"),
-        F.collect_list(F.struct(*things.columns)).alias("things"))
+        F.collect_list(F.struct(*shaped.columns)).alias("things"))
     body = F.to_json(F.struct(F.lit(adapter_id).alias("adapter-id"),
                               F.col("things").alias("thing-descriptions")))
     docs.select("bucket", body.alias("value")).write.mode("overwrite").partitionBy("bucket") \

@@ -323,3 +323,23 @@ def test_thing_descriptions_match_python(spark, sample):
                       [(p["pid"], p["monitors"], p["value_type"], p["static_value"]) for p in r["properties"]])
            for r in entity_jobs.thing_descriptions(spark, data).collect()}
     assert got == want
+
+
+def test_adapter_document_shape(spark, scratch):
+    from sitepulse.sinks.adapter import read_documents, write_adapter_documents
+    cur = ent.current_entities(lines(spark))
+    write_adapter_documents(ent.thing_descriptions(cur), scratch, "SmartBuilding-adapter", 1)
+    doc = json.loads(read_documents(spark, scratch).first()["value"])
+    things = {t["oid"]: t for t in doc["thing-descriptions"]}
+    a = things["urn:a"]
+    assert a["located-in"][1] == {"location_type": "s4city:City", "label": "Toulouse"}
+    first = a["properties"][0]
+    assert first["read_link"]["href"] == "/objects/{oid}/properties/{pid}"
+    assert "static-value" not in first["read_link"]
+    assert first["read_link"]["output"]["field"][0] == {"name": "property", "schema": {"type": "string"}}
+    assert first["read_link"]["output"]["field"][2]["schema"]["type"] == "string"
+    lon, lat = a["properties"][-2:]
+    assert lon["read_link"]["static-value"] == {"longitude_value": 1.25}
+    assert lat["read_link"]["output"]["field"] == [
+        {"name": "latitude_value", "predicate": "core:value", "schema": {"type": "double"}}]
+    assert lat["monitors"] == "adapters:GPSLatitude"
