@@ -108,3 +108,28 @@ def test_quartile_model_flags_far_outliers(spark):
     brute = [v for v in values if v > model["upper_fence"] or v < model["lower_fence"]]
     assert sorted(r["value"] for r in flagged) == sorted(brute) == [-500.0, 1000.0]
     assert {r["value"]: r["direction"] for r in flagged} == {1000.0: "spike", -500.0: "dip"}
+
+
+def test_quartile_model_held_out_accuracy(spark):
+    """Train on clean history, score held-out readings with injected faults (synthetic data)."""
+    import random
+
+    from sitepulse.operators import robust
+    rng = random.Random(7)
+    history, held_out, injected = [], [], set()
+    for series, (mu, sigma) in {"temp": (21.0, 0.8), "hum": (45.0, 6.0), "lum": (300.0, 40.0)}.items():
+        for i in range(3000):
+            history.append((f"h-{series}-{i}", "d", "sensor", None, series, rng.gauss(mu, sigma)))
+        for i in range(2000):
+            v = rng.gauss(mu, sigma)
+            if i % 50 == 0:
+                v = mu + rng.choice((-1, 1)) * sigma * rng.uniform(8, 15)
+                injected.add(f"t-{series}-{i}")
+            held_out.append((f"t-{series}-{i}", "d", "sensor", None, series, v))
+    model = robust.train_quartile_model(spark.createDataFrame(history, SCHEMA))
+    flagged = {r["event_id"] for r in
+               robust.apply_quartile_model(spark.createDataFrame(held_out, SCHEMA), model).collect()}
+    recall = len(flagged & injected) / len(injected)
+    false_alarm = len(flagged - injected) / (len(held_out) - len(injected))
+    assert recall == 1.0
+    assert false_alarm < 0.001
