@@ -7,13 +7,13 @@ UNION ALL
 SELECT oid, NULL, NULL FROM registered_things WHERE properties IS NULL OR len(properties) = 0"""
 
 PROPERTY_REPLIES_SQL = """
-SELECT oid, pid, received_at::TIMESTAMP AS received_at, message[1]."timestamp" AS "timestamp",
+SELECT oid, pid, timezone('UTC', received_at) AS received_at, message[1]."timestamp" AS "timestamp",
        message[1].value_json AS value_json
 FROM property_replies"""
 
 LATEST_VALUES_SQL = """
-SELECT oid, pid, ts::TIMESTAMP AS ts, seq, value_json,
-       strftime(ts::TIMESTAMP, '%Y-%m-%dT%H:%M:%S.%gZ') AS "timestamp"
+SELECT oid, pid, timezone('UTC', ts) AS ts, seq, value_json,
+       strftime(timezone('UTC', ts), '%Y-%m-%dT%H:%M:%S.%gZ') AS "timestamp"
 FROM property_updates
 QUALIFY row_number() OVER (PARTITION BY oid, pid ORDER BY ts DESC, seq DESC) = 1"""
 
@@ -21,7 +21,7 @@ MESSAGE_KEYS_SQL = """
 SELECT oid, 'd:q7x2mf:device:' || oid AS key FROM registered_things"""
 
 MESSAGE_VALIDATION_SQL = r"""
-SELECT key, topic, ts::TIMESTAMP AS ts, reason FROM (
+SELECT key, topic, timezone('UTC', ts) AS ts, reason FROM (
   SELECT key, topic, ts,
          CASE WHEN value IS NULL OR regexp_matches(value, '^\s*$') THEN 'empty'
               WHEN NOT json_valid(value) THEN 'malformed'
@@ -55,7 +55,7 @@ msg_events AS (
          regexp_extract(key, '^d:[^:]+:[^:]+:(.+)$', 1) AS device_id,
          regexp_extract(key, '^d:[^:]+:([^:]+):', 1) AS device_type,
          split_part(topic, '/', 3) AS event_type,
-         strftime(ts::TIMESTAMP, '%Y-%m-%dT%H:%M:%S.%gZ') AS "timestamp", ts::TIMESTAMP AS ts,
+         strftime(timezone('UTC', ts), '%Y-%m-%dT%H:%M:%S.%gZ') AS "timestamp", timezone('UTC', ts) AS ts,
          CASE WHEN json_type(t, '$.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(t, '$.value') AS DOUBLE) END AS "temp",
          CASE WHEN json_type(h, '$.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(h, '$.value') AS DOUBLE) END AS hum,
          CASE WHEN json_type(l, '$.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(l, '$.value') AS DOUBLE) END AS lum,
@@ -83,4 +83,4 @@ SELECT event_id, device_id, device_type, ts, sensor, value, zscore,
 FROM scored WHERE zscore >= 2 OR zscore <= -2"""
 
 DELIVERED_MESSAGES_SQL = """
-SELECT key, topic, value, ts::TIMESTAMP AS ts FROM device_messages"""
+SELECT key, topic, value, timezone('UTC', ts) AS ts FROM device_messages"""

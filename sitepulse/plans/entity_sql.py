@@ -9,7 +9,7 @@ elsewhere).
 ENTITY_CTE = r"""
 parsable AS (SELECT doc, fetched_at FROM entity_docs WHERE json_valid(doc)),
 lines AS (
-  SELECT json_extract_string(doc, '$.id') AS oid, doc, fetched_at::TIMESTAMP AS fetched_at
+  SELECT json_extract_string(doc, '$.id') AS oid, doc, timezone('UTC', fetched_at) AS fetched_at
   FROM parsable WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.id') = 'VARCHAR'
 ),
 cur AS (SELECT oid, arg_max(doc, fetched_at) AS doc, max(fetched_at) AS fetched_at FROM lines GROUP BY oid),
