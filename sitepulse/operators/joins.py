@@ -46,7 +46,7 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def join_small(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-               name: str = "dimension", row_limit: int = BROADCAST_ROW_LIMIT,
+               name: str = "dimension", row_limit: int | None = None,
                materialized: bool = False) -> DataFrame:
     """Join ``large`` to a small aggregate on ``keys``, null keys matching null keys.
 
@@ -54,6 +54,7 @@ def join_small(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     broadcast only when its row count is within ``row_limit``; otherwise
     Spark shuffles both sides on the keys.
     """
+    row_limit = BROADCAST_ROW_LIMIT if row_limit is None else row_limit
     if materialized:
         rows = small.count()
     else:

@@ -133,3 +133,36 @@ def test_quartile_model_held_out_accuracy(spark):
     false_alarm = len(flagged - injected) / (len(held_out) - len(injected))
     assert recall == 1.0
     assert false_alarm < 0.001
+
+
+def test_shuffle_join_fallback_matches_broadcast(spark, monkeypatch):
+    """Above the broadcast bound the scores come from a shuffle join; results must not change.
+
+    One device type holds a third of the readings, as a hot key would.
+    """
+    from sitepulse.operators import joins
+    rows = []
+    for i in range(3000):
+        kind = "hot" if i % 3 == 0 else f"type{i % 40}"
+        rows.append((f"e{i}", f"d{i % 17}", kind, None, "temp", float((i * 37) % 101)))
+    df = spark.createDataFrame(rows, SCHEMA)
+    broadcast = {r["event_id"]: r["zscore"] for r in detection.zscores(df).collect()}
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for k in saved:
+            spark.conf.set(k, "-1")
+        shuffled_df = detection.zscores(df)
+        plan = shuffled_df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+        shuffled = {r["event_id"]: r["zscore"] for r in shuffled_df.collect()}
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert shuffled.keys() == broadcast.keys()
+    for k, z in broadcast.items():
+        assert (z is None and shuffled[k] is None) or abs(z - shuffled[k]) < 1e-12
