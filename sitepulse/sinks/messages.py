@@ -16,10 +16,21 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
-def write_messages(messages: DataFrame, root: str, batch_id: int, format: str = "parquet") -> DataFrame:
-    """Write one batch of messages; return every message in the sink, read back."""
+def write_messages(messages: DataFrame, root: str, batch_id: int, format: str = "parquet",
+                   **options) -> DataFrame | None:
+    """Write one batch of messages; return every message in the sink, read back.
+
+    File formats (parquet, json, ...) write under ``root/batch=<id>``.  With
+    ``format="kafka"`` the ``key``, ``topic`` and ``value`` columns go to
+    Spark's Kafka sink (``options`` carry ``kafka.bootstrap.servers`` and the
+    like; ``root`` and ``batch_id`` are unused, delivery is at least once) and
+    nothing is returned.
+    """
+    if format == "kafka":
+        messages.select(*MESSAGE_COLUMNS[:3]).write.format("kafka").options(**options).save()
+        return None
     out = messages.select(*[F.col(c).cast("timestamp" if c == "ts" else "string") for c in MESSAGE_COLUMNS])
-    out.write.mode("overwrite").format(format).save(batch_path(root, batch_id))
+    out.write.mode("overwrite").format(format).options(**options).save(batch_path(root, batch_id))
     return read_messages(messages.sparkSession, root, format)
 
 

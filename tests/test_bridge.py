@@ -147,3 +147,13 @@ def test_payloads_match_python(spark):
     got = {r["oid"]: [(e["property"], json.loads(e["value_json"])) for e in r["data"]]
            for r in bridge_jobs.device_payloads(spark, data).collect()}
     assert got == want
+
+
+def test_json_message_sink_keeps_text(spark, scratch):
+    from sitepulse.sinks.messages import write_messages
+    src = spark.read.parquet(f"{sf_dir('odd')}/device_messages.parquet")
+    back = write_messages(src, scratch, 0, format="json")
+    write_messages(src, scratch, 0, format="json")
+    cols = ["key", "topic", "value", "ts"]
+    assert back.count() == src.count()
+    assert back.select(cols).exceptAll(src.select(cols)).count() == 0
