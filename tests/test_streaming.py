@@ -157,3 +157,28 @@ def test_streams_over_empty_input(spark, tmp_path_factory, scratch):
     assert stream_jobs.stream_event_counts(spark, src, root=f"{scratch}/a").count() == 0
     assert stream_jobs.stream_latest_values(spark, src, root=f"{scratch}/b").count() == 0
     assert stream_jobs.stream_message_ingest(spark, src, root=f"{scratch}/c").count() == 0
+
+
+def test_window_rollup_stream_equals_batch_when_in_order(spark, scratch):
+    """In-order readings: every window the watermark has closed equals the batch rollup."""
+    import datetime as dt
+    from sitepulse.operators.profiling import window_rollup as batch_rollup
+    from sitepulse.streaming.operators import window_rollup
+    schema = "event_id string, device_id string, device_type string, ts timestamp, sensor string, value double"
+    base = dt.datetime(2026, 3, 2)
+    rows = [(f"e{i}", f"d{i % 3}", "t", base + dt.timedelta(seconds=4 * i + (i % 7) * 0.25), "temp",
+             float((i * 13) % 29)) for i in range(600)]
+    src = os.path.join(scratch, "in")
+    for part in range(6):
+        spark.createDataFrame(rows[part * 100:(part + 1) * 100], schema).coalesce(1) \
+            .write.parquet(os.path.join(src, f"p{part}"))
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(src))
+    window_rollup(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    got = {(r["device_id"], r["ts"]): (r["max_value"], r["min_value"], round(r["avg_value"], 9))
+           for r in spark.read.parquet(f"{scratch}/out").collect()}
+    want = {(r["device_id"], r["ts"]): (r["max_value"], r["min_value"], round(r["avg_value"], 9))
+            for r in batch_rollup(spark.createDataFrame(rows, schema)).collect()}
+    watermark = max(r[3] for r in rows) - dt.timedelta(minutes=1)
+    closed = {k: v for k, v in want.items() if k[1] + dt.timedelta(seconds=30) <= watermark}
+    assert got == closed
