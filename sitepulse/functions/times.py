@@ -59,7 +59,8 @@ def window_start(ts, width_seconds) -> Column:
     an integer column; the arithmetic is exact integer arithmetic on microseconds.
     """
     micros = F.unix_micros(_col(ts))
-    width = (F.lit(width_seconds) if isinstance(width_seconds, int) else width_seconds).cast("long") * 1_000_000
+    seconds = F.lit(width_seconds) if isinstance(width_seconds, int) else width_seconds
+    width = seconds.cast("long") * 1_000_000
     return F.timestamp_micros(micros - F.pmod(micros, width))
 
 

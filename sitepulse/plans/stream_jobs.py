@@ -42,7 +42,8 @@ def _paths(spark: SparkSession, job: str, data_dir: str, root: str | None = None
     return root, f"{root}/_checkpoint"
 
 
-def stream_window_rollup(spark: SparkSession, data_dir: str, root: str | None = None, trigger: dict | None = None,
+def stream_window_rollup(spark: SparkSession, data_dir: str, root: str | None = None,
+                         trigger: dict | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The 30-second per-device rollup kept current on the event stream."""
     root, ckpt = _paths(spark, "stream_window_rollup", data_dir, root)
@@ -51,7 +52,8 @@ def stream_window_rollup(spark: SparkSession, data_dir: str, root: str | None =
     return spark.read.parquet(f"{root}/rollup")
 
 
-def stream_sensor_anomalies(spark: SparkSession, data_dir: str, root: str | None = None, cutoff: str = DEFAULT_CUTOFF,
+def stream_sensor_anomalies(spark: SparkSession, data_dir: str, root: str | None = None,
+                            cutoff: str = DEFAULT_CUTOFF,
                             trigger: dict | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Live readings (storage day >= cutoff) flagged against history (before cutoff)."""
@@ -66,7 +68,8 @@ def stream_sensor_anomalies(spark: SparkSession, data_dir: str, root: str | None
     return spark.read.parquet(f"{root}/flagged")
 
 
-def stream_event_counts(spark: SparkSession, data_dir: str, root: str | None = None, trigger: dict | None = None,
+def stream_event_counts(spark: SparkSession, data_dir: str, root: str | None = None,
+                        trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running event counts per device type, kept as streaming state."""
     root, ckpt = _paths(spark, "stream_event_counts", data_dir, root)
@@ -75,7 +78,8 @@ def stream_event_counts(spark: SparkSession, data_dir: str, root: str | None = N
     return _current_or_empty(spark, f"{root}/counts", "device_type string, n_events bigint")
 
 
-def stream_latest_values(spark: SparkSession, data_dir: str, root: str | None = None, trigger: dict | None = None,
+def stream_latest_values(spark: SparkSession, data_dir: str, root: str | None = None,
+                         trigger: dict | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """A current-value table upserted from the stream of polled updates."""
     root, ckpt = _paths(spark, "stream_latest_values", data_dir, root)
@@ -86,7 +90,8 @@ def stream_latest_values(spark: SparkSession, data_dir: str, root: str | None =
     return _current_or_empty(spark, f"{root}/values", schema)
 
 
-def stream_message_ingest(spark: SparkSession, data_dir: str, root: str | None = None, trigger: dict | None = None,
+def stream_message_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
+                          trigger: dict | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Flat events appended from the platform message stream; bad messages quarantined."""
     root, ckpt = _paths(spark, "stream_message_ingest", data_dir, root)
