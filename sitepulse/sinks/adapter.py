@@ -45,9 +45,11 @@ def write_adapter_documents(things: DataFrame, path: str, adapter_id: str,
     from sitepulse.operators.entities import document_things
     shaped = document_things(things)
     tagged = shaped.withColumn("bucket", bucket_of(F.col("oid"), buckets))
+    # things are ordered by id inside a document, so a rerun writes identical documents
+    keyed = F.struct(F.col("oid").alias("k"), F.struct(*shaped.columns).alias("t"))
     docs = tagged.groupBy("bucket").agg(
         F.count("*").alias("n_things"),
-        F.collect_list(F.struct(*shaped.columns)).alias("things"))
+        F.transform(F.sort_array(F.collect_list(keyed)), lambda e: e["t"]).alias("things"))
     body = F.to_json(F.struct(F.lit(adapter_id).alias("adapter-id"),
                               F.col("things").alias("thing-descriptions")))
     docs.select("bucket", body.alias("value")).write.mode("overwrite").partitionBy("bucket") \
