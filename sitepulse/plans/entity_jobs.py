@@ -48,6 +48,11 @@ def entity_snapshot_upsert(spark: SparkSession, data_dir: str, target: str | Non
     return upsert_entities(spark, _lines(spark, data_dir), target)
 
 
+def entity_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attribute change between consecutive exports of each entity."""
+    return ent.attribute_history(_lines(spark, data_dir))
+
+
 def entity_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ids of valid entity lines, as the adapter registers them at start."""
     return ent.entity_ids(_lines(spark, data_dir))

@@ -343,3 +343,56 @@ def test_adapter_document_shape(spark, scratch):
     assert lat["read_link"]["output"]["field"] == [
         {"name": "latitude_value", "predicate": "core:value", "schema": {"type": "double"}}]
     assert lat["monitors"] == "adapters:GPSLatitude"
+
+
+def _python_history(docs):
+    """Plain-Python statement of attribute changes between consecutive exports."""
+    versions = {}
+    for doc, fetched in docs:
+        try:
+            obj = json.loads(doc)
+        except ValueError:
+            continue
+        if isinstance(obj, dict) and isinstance(obj.get("id"), str):
+            versions.setdefault(obj["id"], {})[fetched] = obj
+
+    def held(a):
+        if isinstance(a, dict):
+            return a["value"] if "value" in a else a.get("object", ("absent",))
+        return a
+
+    out = set()
+    for oid, by_time in versions.items():
+        times = sorted(by_time)
+        for prev_t, t in zip(times, times[1:]):
+            old = {k: v for k, v in by_time[prev_t].items() if k not in ("id", "type", "createdAt")}
+            new = {k: v for k, v in by_time[t].items() if k not in ("id", "type", "createdAt")}
+            for k in new.keys() - old.keys():
+                out.add((oid, k, t, "added"))
+            for k in old.keys() - new.keys():
+                out.add((oid, k, t, "removed"))
+            for k in new.keys() & old.keys():
+                if held(new[k]) != held(old[k]):
+                    out.add((oid, k, t, "changed"))
+    return out
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_attribute_history_matches_python(spark, sample):
+    data = sf_dir(sample)
+    raw = spark.read.parquet(f"{data}/entity_docs.parquet")
+    docs = [(r["doc"], r["fetched_at"]) for r in raw.collect()]
+    # the rule is stated per export; lines repeated within one export must be identical copies
+    per_export = {}
+    for doc, t in docs:
+        try:
+            obj = json.loads(doc)
+        except ValueError:
+            continue
+        if isinstance(obj, dict) and isinstance(obj.get("id"), str):
+            per_export.setdefault((obj["id"], t), set()).add(json.dumps(obj, sort_keys=True))
+    assert all(len(v) == 1 for v in per_export.values())
+    want = _python_history(docs)
+    got = {(r["oid"], r["key"], r["fetched_at"], r["change"])
+           for r in entity_jobs.entity_attribute_history(spark, data).collect()}
+    assert got == want
