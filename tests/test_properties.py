@@ -27,12 +27,12 @@ def frame(spark, vals, scale=1.0, shift=0.0):
 
 @slow
 @given(vals=values, scale=st.floats(min_value=0.01, max_value=100), shift=st.floats(-1e3, 1e3))
-def test_flags_survive_rescaling(spark, vals, scale, shift):
+def test_flags_survive_rescaling_and_repartitioning(spark, vals, scale, shift):
     def flags(df):
         z = {r["event_id"]: r["zscore"] for r in detection.zscores(df).collect()}
         return {k: (v is not None and abs(abs(v) - 2) > 1e-6, v is not None and abs(v) >= 2)
                 for k, v in z.items()}
-    a, b = flags(frame(spark, vals)), flags(frame(spark, vals, scale, shift))
+    a, b = flags(frame(spark, vals)), flags(frame(spark, vals, scale, shift).repartition(5))
     for k in a:
         if a[k][0] and b[k][0]:
             assert a[k][1] == b[k][1]
