@@ -157,3 +157,16 @@ def test_json_message_sink_keeps_text(spark, scratch):
     cols = ["key", "topic", "value", "ts"]
     assert back.count() == src.count()
     assert back.select(cols).exceptAll(src.select(cols)).count() == 0
+
+
+def test_odd_entries_do_not_invalidate_a_message(spark):
+    # made-up payloads whose entries have non-text properties or non-object shapes
+    t = dt.datetime(2026, 3, 2)
+    msgs = spark.createDataFrame([("d:o:t:x", "iot-2/evt/sensorData/fmt/json", v, t) for v in [
+        '{"data":[{"property":{"a":1},"value":1},{"property":"temperature_2","value":21}]}',
+        '{"data":[7,{"property":["x"],"value":1},{"property":"relativeHumidity","value":40}]}',
+        '{"data":[{"property":"temperature_2","value":{"deep":[1,2]}}]}',
+    ]], "key string, topic string, value string, ts timestamp")
+    assert bridge.invalid_messages(msgs).count() == 0
+    got = [(r["temp"], r["hum"]) for r in bridge.message_events(msgs).collect()]
+    assert sorted(got, key=str) == sorted([(21.0, None), (None, 40.0), (None, None)], key=str)
