@@ -67,6 +67,17 @@ def to_readings(events: DataFrame, measures: Sequence[str] = MEASURES) -> DataFr
     return long.where(is_finite("value")).select(*READING_COLUMNS)
 
 
+def all_numeric_readings(docs: DataFrame) -> DataFrame:
+    """Readings over every numeric field of the payload, found from the schema.
+
+    For payloads whose measures are not known in advance: integer and
+    decimal fields (such as ``co2``) are read as doubles, text fields are left
+    out.
+    """
+    payload = docs.schema["value"].dataType["data"].dataType["d"].dataType
+    return to_readings(flatten_events(docs), [name for name, _ in numeric_measures(payload)])
+
+
 def sensor_readings(docs: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Readings straight from stored documents (flatten, then unpivot)."""
     return to_readings(flatten_events(docs), measures)

@@ -127,3 +127,22 @@ def test_approx_jobs_within_bounds(spark):
         for q, v in ((0.01, r["p01"]), (0.5, r["p50"]), (0.99, r["p99"])):
             positions = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(p - q * len(vals)) <= 0.01 * len(vals) + 1 for p in positions)
+
+
+def test_all_numeric_readings_include_co2(spark):
+    from sitepulse.operators.events import all_numeric_readings
+    docs = J.load_sensor_docs(spark, sf_dir("odd"))
+    sensors = {r["sensor"] for r in all_numeric_readings(docs).select("sensor").distinct().collect()}
+    assert sensors == {"temp", "hum", "lum", "nrj", "co2"}
+    co2 = all_numeric_readings(docs).where(F.col("sensor") == "co2").count()
+    raw = docs.where(F.col("value.data.d.co2").isNotNull()).count()
+    assert co2 == raw
+
+
+def test_type_readings_null_only_when_listed(spark):
+    data = sf_dir("odd")
+    without = J.device_type_readings(spark, data, ["counter"])
+    with_null = J.device_type_readings(spark, data, ["counter", None])
+    assert without.where(F.col("device_type").isNull()).count() == 0
+    assert with_null.where(F.col("device_type").isNull()).count() > 0
+    assert with_null.where(F.col("device_type") == "counter").count() == without.count()
