@@ -90,6 +90,29 @@ def state_path(spark: SparkSession, job: str, source: str) -> str:
     return work_path(spark, job, f"{source}|{code_fingerprint()}")
 
 
+_SCRATCH: list[str] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder for intermediate tables of one run."""
-    return f"{checkpoint_root(spark)}/{WORK_SUBDIR}/scratch/{name}-{uuid.uuid4().hex}"
+    """A fresh folder for intermediate tables of one run (remembered for release)."""
+    path = f"{checkpoint_root(spark)}/{WORK_SUBDIR}/scratch/{name}-{uuid.uuid4().hex}"
+    _SCRATCH.append(path)
+    return path
+
+
+def release_scratch(spark: SparkSession) -> int:
+    """Delete the scratch folders this process created; return how many were removed.
+
+    Results that still read a scratch table (for example a lazy DataFrame
+    built on a written statistics table) must be computed before this runs.
+    Only folders made by :func:`scratch_path` in this process are touched.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _SCRATCH:
+        path = jvm.org.apache.hadoop.fs.Path(_SCRATCH.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path) and fs.delete(path, True):
+            removed += 1
+    return removed

@@ -55,3 +55,19 @@ def test_rollups_shuffle_readings_once(spark):
     text = plan(sensor_jobs.multi_width_rollups(spark, sf_dir("sf0.001")))
     assert text.count("Exchange hashpartitioning") == 2
     assert text.count("Scan parquet") == 1
+
+
+def test_release_scratch_removes_only_own_folders(spark, scratch):
+    import os
+
+    from sitepulse import session
+    from sitepulse.operators.joins import materialize
+    keep = scratch
+    session.release_scratch(spark)
+    before = list(session._SCRATCH)
+    small = materialize(spark.range(5), "probe")
+    assert small.count() == 5
+    made = [p for p in session._SCRATCH if p not in before]
+    assert len(made) == 1 and os.path.isdir(made[0].replace("file:", ""))
+    assert session.release_scratch(spark) == 1
+    assert not os.path.exists(made[0].replace("file:", "")) and os.path.isdir(keep)
