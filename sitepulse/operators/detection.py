@@ -54,19 +54,21 @@ def zscore(value, mean, stddev):
 
 
 def zscores(readings: DataFrame, by: Sequence[str] = SERIES, stats: DataFrame | None = None,
-            keep_stats: bool = False, stats_materialized: bool = False) -> DataFrame:
+            keep_stats: bool = False, stats_materialized: bool = False,
+            stats_rows: int | None = None) -> DataFrame:
     """Every reading with its z-score against its own series.
 
     ``stats`` may come from other data (for example history scored against
     live readings); by default it is computed from ``readings``.  A reading
     whose series has no statistics gets a null z-score.  Pass
     ``stats_materialized=True`` when ``stats`` was already written with
-    :func:`sitepulse.operators.joins.materialize`.
+    :func:`sitepulse.operators.joins.materialize`, with its row count as
+    ``stats_rows`` when known.
     """
     if stats is None:
         stats, stats_materialized = series_stats(readings, by), False
     joined = join_small(readings, stats.select(*by, "mean", "stddev"), list(by), how="left",
-                        name="series-stats", materialized=stats_materialized)
+                        name="series-stats", materialized=stats_materialized, rows=stats_rows)
     scored = joined.withColumn("zscore", zscore(F.col("value"), F.col("mean"), F.col("stddev")))
     return scored if keep_stats else scored.drop("mean", "stddev")
 
@@ -95,7 +97,8 @@ def anomalies(readings: DataFrame, upper: float = UPPER, lower: float = LOWER,
 
 
 def fault_report(marked: DataFrame, stats: DataFrame, upper: float = UPPER, lower: float = LOWER,
-                 by: Sequence[str] = SERIES, stats_materialized: bool = False) -> DataFrame:
+                 by: Sequence[str] = SERIES, stats_materialized: bool = False,
+                 stats_rows: int | None = None) -> DataFrame:
     """Series holding at least one anomaly, with limits and spike and dip counts."""
     counts = marked.groupBy(*by).agg(
         F.count_if(F.col("direction") == "spike").alias("n_spikes"),
@@ -105,7 +108,7 @@ def fault_report(marked: DataFrame, stats: DataFrame, upper: float = UPPER, lowe
     ).where((F.col("n_spikes") + F.col("n_dips")) > 0)
     limits = control_limits(stats, upper, lower, by)
     report = join_small(counts, limits, list(by), how="inner", name="series-limits",
-                        materialized=stats_materialized)
+                        materialized=stats_materialized, rows=stats_rows)
     return report.select(*by, "upper_limit", "lower_limit", "n_spikes", "n_dips",
                          "has_nonzero_spike")
 

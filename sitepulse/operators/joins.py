@@ -47,16 +47,17 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 def join_small(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
                name: str = "dimension", row_limit: int | None = None,
-               materialized: bool = False) -> DataFrame:
+               materialized: bool = False, rows: int | None = None) -> DataFrame:
     """Join ``large`` to a small aggregate on ``keys``, null keys matching null keys.
 
     The small side is materialised (unless the caller already did) and
     broadcast only when its row count is within ``row_limit``; otherwise
-    Spark shuffles both sides on the keys.
+    Spark shuffles both sides on the keys.  A caller that materialised the
+    small side may pass its known row count as ``rows``.
     """
     row_limit = BROADCAST_ROW_LIMIT if row_limit is None else row_limit
     if materialized:
-        rows = small.count()
+        rows = small.count() if rows is None else rows
     else:
         small, rows = materialize_counted(small, name)
     if rows <= row_limit:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.operators import detection, events, profiling, quality, robust
-from sitepulse.operators.joins import materialize
+from sitepulse.operators.joins import materialize_counted
 from sitepulse.session import work_path
 from sitepulse.sinks.tables import overwrite_partitions, read_back, write_table
 from sitepulse.sources.tables import load_sensor_docs as _load, read_table, table_path
@@ -31,13 +31,14 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.sensor_readings(_docs(spark, data_dir))
 
 
-def _stats(readings: DataFrame, by=detection.SERIES) -> DataFrame:
-    """Series statistics, written once so every later use reads the small table."""
-    return materialize(detection.series_stats(readings, by), "series-stats")
+def _stats(readings: DataFrame, by=detection.SERIES) -> tuple[DataFrame, int]:
+    """Series statistics written once, so every later use reads the small table; and its rows."""
+    return materialize_counted(detection.series_stats(readings, by), "series-stats")
 
 
-def _marked(readings: DataFrame, stats: DataFrame) -> DataFrame:
-    return detection.mark_spikes(detection.zscores(readings, stats=stats, stats_materialized=True))
+def _marked(readings: DataFrame, stats: DataFrame, rows: int) -> DataFrame:
+    return detection.mark_spikes(detection.zscores(readings, stats=stats, stats_materialized=True,
+                                                   stats_rows=rows))
 
 
 # ---------------------------------------------------------------- sources and shapes
@@ -218,8 +219,9 @@ def sensor_fault_report(spark: SparkSession, data_dir: str, output: str | None =
     """Faulty series with limits and spike and dip counts, written as a table."""
     output = output or work_path(spark, "sensor_fault_report", data_dir)
     readings = _readings(spark, data_dir)
-    stats = _stats(readings)
-    report = detection.fault_report(_marked(readings, stats), stats, stats_materialized=True)
+    stats, rows = _stats(readings)
+    report = detection.fault_report(_marked(readings, stats, rows), stats, stats_materialized=True,
+                                    stats_rows=rows)
     write_table(report, output)
     return read_back(spark, output, report.schema)
 
@@ -227,8 +229,8 @@ def sensor_fault_report(spark: SparkSession, data_dir: str, output: str | None =
 def fault_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of each faulty series, with flags and limits, in chart order."""
     readings = _readings(spark, data_dir)
-    stats = _stats(readings)
-    return detection.fault_timeline(_marked(readings, stats), stats, stats_materialized=True)
+    stats, rows = _stats(readings)
+    return detection.fault_timeline(_marked(readings, stats, rows), stats, stats_materialized=True)
 
 
 def device_level_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
