@@ -235,8 +235,9 @@ def attribute_history(lines: DataFrame) -> DataFrame:
     previous_fetched_at, change ('added', 'removed' or 'changed'),
     old_value_json, new_value_json.  The compared value is what the attribute
     holds (see :func:`held_value`), as parsed JSON (variants), so ``4512.0``
-    and ``4512`` are the same value and a new ``observedAt`` alone is no change.  The first
-    export of an entity has nothing to compare with and reports nothing.
+    and ``4512`` are the same value and a new ``observedAt`` alone is no
+    change.  The first export of an entity has nothing to compare with and
+    reports nothing.
 
     The previous export is found by a window over one entity's distinct
     export times, whose size is the number of exports (bounded by time, not
@@ -247,22 +248,22 @@ def attribute_history(lines: DataFrame) -> DataFrame:
 
     versions = (valid_lines(lines).groupBy("oid", "fetched_at")
                 .agg(F.any_value("doc_map").alias("doc_map")))
-    exports = versions.select("oid", "fetched_at").withColumn(
-        "previous_fetched_at", F.lag("fetched_at").over(Window.partitionBy("oid").orderBy("fetched_at")))
+    by_entity = Window.partitionBy("oid").orderBy("fetched_at")
+    pairs = (versions.select("oid", "fetched_at")
+             .withColumn("previous_fetched_at", F.lag("fetched_at").over(by_entity))
+             .where(F.col("previous_fetched_at").isNotNull()))
     exploded = (versions.select("oid", "fetched_at", F.posexplode("doc_map").alias("pos", "key", "attr"))
                 .where(~F.col("key").isin(*RESERVED_KEYS))
-                .select("oid", "fetched_at", "key", F.to_json(held_value(F.col("attr")))
-                        .alias("value_json"), F.to_json("attr").alias("attr_json")))
-    cur = exploded.join(exports.where(F.col("previous_fetched_at").isNotNull()), ["oid", "fetched_at"])
+                .select("oid", "fetched_at", "key", F.to_json(held_value(F.col("attr"))).alias("value_json")))
+    cur = exploded.join(pairs, ["oid", "fetched_at"])
     prev = exploded.select("oid", "key", F.col("fetched_at").alias("previous_fetched_at"),
-                           F.col("value_json").alias("old_value_json"), F.col("attr_json").alias("old_attr"))
-    pairs = exports.where(F.col("previous_fetched_at").isNotNull())
+                           F.col("value_json").alias("old_value_json"), F.lit(True).alias("had_key"))
     removed = (prev.join(pairs, ["oid", "previous_fetched_at"])
                .join(cur.select("oid", "fetched_at", "key"), ["oid", "fetched_at", "key"], "left_anti")
                .select("oid", "key", "fetched_at", "previous_fetched_at", F.lit("removed").alias("change"),
                        "old_value_json", F.lit(None).cast("string").alias("new_value_json")))
     joined = cur.join(prev, ["oid", "key", "previous_fetched_at"], "left")
-    change = (F.when(F.col("old_attr").isNull(), F.lit("added"))
+    change = (F.when(F.col("had_key").isNull(), F.lit("added"))
               .when(~F.col("old_value_json").eqNullSafe(F.col("value_json")), F.lit("changed")))
     kept = (joined.select("oid", "key", "fetched_at", "previous_fetched_at", change.alias("change"),
                           "old_value_json", F.col("value_json").alias("new_value_json"))
