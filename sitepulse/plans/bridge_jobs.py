@@ -27,31 +27,38 @@ def polled_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_thing_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered thing's readable properties in list order (empty things kept)."""
     return bridge.catalogue(_things(spark, data_dir))
 
 
 def load_property_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One value per logged property reply: the first element of its message."""
     return bridge.first_reply_values(read_table(spark, data_dir, "property_replies"))
 
 
 def latest_property_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current value of every (entity, property): greatest ts, then seq."""
     return bridge.latest_values(read_table(spark, data_dir, "property_updates"))
 
 
 def poll_catalogue_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One polling round: the current value of every catalogued property."""
     return polled_values(spark, data_dir).select("oid", "pos", "pid", "value_json")
 
 
 def device_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One payload per registered device: its values in catalogue order."""
     return bridge.device_payloads(polled_values(spark, data_dir)).select("oid", "data")
 
 
 def device_message_keys(spark: SparkSession, data_dir: str, org: str = DEFAULT_ORG,
                         device_type: str = bridge.DEFAULT_DEVICE_TYPE) -> DataFrame:
+    """The platform client id ``d:<org>:<type>:<oid>`` of each registered device."""
     return bridge.device_message_keys(_things(spark, data_dir), org, device_type)
 
 
 def payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device payload as the JSON text the platform receives, nulls kept."""
     from sitepulse.functions.messages import payload_json as to_json
     payloads = bridge.device_payloads(polled_values(spark, data_dir))
     return payloads.select("oid", to_json("data").alias("value"))
@@ -78,6 +85,7 @@ def message_payload_validation(spark: SparkSession, data_dir: str,
 
 
 def payloads_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat device events rebuilt from valid platform messages."""
     return bridge.message_events(_messages(spark, data_dir))
 
 

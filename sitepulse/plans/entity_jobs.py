@@ -59,31 +59,38 @@ def entity_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current entity's attributes in document order, with kind, value JSON and times."""
     return _attributes(spark, data_dir).select(
         "oid", "pos", "key", "kind", "value_json", "observed_at", "modified_at", "created_at")
 
 
 def attribute_value_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared data type (integer, double, boolean, string) of each Property value."""
     return ent.attribute_value_types(_attributes(spark, data_dir))
 
 
 def attribute_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One property descriptor per Property attribute, as a thing description lists it."""
     return ent.attribute_descriptors(_attributes(spark, data_dir))
 
 
 def attribute_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time reported for each attribute: observed, else modified, else created, else ''."""
     return ent.attribute_times(_attributes(spark, data_dir))
 
 
 def gps_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longitude and latitude descriptors of current entities with a location point."""
     return ent.gps_descriptors(current(spark, data_dir))
 
 
 def entity_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building space, city and country of each current entity."""
     return ent.entity_locations(current(spark, data_dir))
 
 
 def thing_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One thing description per current entity: identity, locations and descriptors."""
     return ent.thing_descriptions(current(spark, data_dir))
 
 
@@ -116,16 +123,19 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_entities_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current entities asked for by a batch of requests, by exact id, each once."""
     found = lookups.lookup_entities(current(spark, data_dir), _requests(spark, data_dir))
     return found.select("oid", ent.entity_type(F.col("doc_map")).alias("entity_type"),
                         ent.entity_name(F.col("doc_map")).alias("name"), "fetched_at")
 
 
 def resolve_property_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attribute answering each distinct requested (entity, property name)."""
     return lookups.resolve(_attributes(spark, data_dir), _requests(spark, data_dir))
 
 
 def unresolved_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct requests without an answer: unknown entity or unknown property."""
     entities = current(spark, data_dir)
     requests = _requests(spark, data_dir)
     resolved = lookups.resolve(ent.entity_attributes(entities), requests)
@@ -143,6 +153,7 @@ def answer_property_lookups(spark: SparkSession, data_dir: str, output: str | No
 
 
 def lookup_hit_rate_by_property(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested property name: requests answered and not found, by reason."""
     entities = current(spark, data_dir)
     answers = lookups.answer_requests(entities, ent.entity_attributes(entities),
                                       _requests(spark, data_dir))
@@ -155,6 +166,7 @@ def normalize_attribute_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered things against current entities: both, unregistered or orphan, and unknown pids."""
     entities = current(spark, data_dir)
     things = read_table(spark, data_dir, "registered_things")
     return registry.registry_drift(things, entities, ent.entity_attributes(entities))

@@ -100,42 +100,52 @@ def device_data_view(spark: SparkSession, data_dir: str, cache: bool = False) ->
 # ---------------------------------------------------------------- profiles
 
 def events_per_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events per device type (as stored; a null type or deleted document is one group)."""
     return profiling.count_by_type(events.flatten_events(_docs(spark, data_dir)))
 
 
 def events_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events per device id (as stored; case and spaces matter, null is one group)."""
     return profiling.count_by_device(events.flatten_events(_docs(spark, data_dir)))
 
 
 def distinct_device_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device types present in the store; they drive per-type detection."""
     return profiling.device_types(events.flatten_events(_docs(spark, data_dir)))
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable readings per device type and measure: which series hold data."""
     return profiling.series_coverage(_readings(spark, data_dir))
 
 
 def window_rollup(spark: SparkSession, data_dir: str, width="30 seconds") -> DataFrame:
+    """Max, min and mean per device and measure in tumbling windows (default 30 seconds)."""
     return profiling.window_rollup(_readings(spark, data_dir), width)
 
 
 def multi_width_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-device rollup at 30 seconds, 1 minute, 5 minutes and 1 hour in one pass."""
     return profiling.multi_width_rollups(_readings(spark, data_dir))
 
 
 def first_events_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` flat events by event time (nulls last), then id: a quick look."""
     return profiling.preview(events.flatten_events(_docs(spark, data_dir)), n)
 
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per storage day: stored rows, distinct documents and rows stored after their event day."""
     return profiling.daily_event_counts(_docs(spark, data_dir))
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices whose events reach the store on a later day, with how many and the worst delay."""
     return profiling.late_event_report(_docs(spark, data_dir))
 
 
 def duplicate_sensor_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events held by more than one stored row, split into repeats and retransmissions."""
     return profiling.duplicate_docs(_docs(spark, data_dir))
 
 
@@ -150,10 +160,12 @@ def gateway_firmware(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_devices_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct devices per device type (HyperLogLog++, about 1% error)."""
     return profiling.approx_distinct_devices(events.flatten_events(_docs(spark, data_dir)))
 
 
 def approx_series_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact count and approximate 1st, 50th and 99th percentiles of every series."""
     return profiling.approx_quantiles(_readings(spark, data_dir))
 
 
@@ -183,22 +195,27 @@ def ingest_sensor_docs(spark: SparkSession, data_dir: str, output: str | None =
 # ---------------------------------------------------------------- detection
 
 def series_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, population deviation, min and max of each (device type, measure) series."""
     return detection.series_stats(_readings(spark, data_dir))
 
 
 def control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor-unit values where a reading's z-score reaches +2 and -2, per series."""
     return detection.control_limits(detection.series_stats(_readings(spark, data_dir)))
 
 
 def value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display range of each series: its extremes widened by a tenth of the spread."""
     return detection.value_range(detection.series_stats(_readings(spark, data_dir)))
 
 
 def reading_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its z-score against its device type and measure."""
     return detection.zscores(_readings(spark, data_dir))
 
 
 def marked_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored reading marked spike, dip or normal, with the spike value column."""
     return detection.mark_spikes(detection.zscores(_readings(spark, data_dir)))
 
 
@@ -239,10 +256,12 @@ def device_level_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalies_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings sent and spikes and dips flagged, per device, type and measure."""
     return detection.anomalies_per_device(marked_readings(spark, data_dir))
 
 
 def top_noisy_devices(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` devices with the most flagged readings, ranked, for maintenance."""
     flagged = detection.anomalies(_readings(spark, data_dir))
     return detection.top_noisy_devices(flagged, k)
 
