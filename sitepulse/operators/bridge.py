@@ -97,6 +97,7 @@ def device_payloads(polled: DataFrame) -> DataFrame:
 
 
 def device_message_keys(things: DataFrame, org: str, device_type: str = DEFAULT_DEVICE_TYPE) -> DataFrame:
+    """Each registered thing's platform client id."""
     return things.select("oid", message_key(F.lit(org), F.lit(device_type), F.col("oid")).alias("key"))
 
 
@@ -144,6 +145,7 @@ def with_message_reason(messages: DataFrame) -> DataFrame:
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
+    """Messages that cannot be read, with the first failed check, for quarantine."""
     return (with_message_reason(messages).where(F.col("reason").isNotNull())
             .select("key", "topic", "ts", "reason"))
 

@@ -41,6 +41,7 @@ def parse_entity_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
+    """Export lines that parse as a JSON object with a text id."""
     return parse_entity_lines(lines).where(F.col("oid").isNotNull())
 
 
@@ -50,6 +51,7 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
 
 
 def entity_type(doc_map: Column) -> Column:
+    """The entity's ``type`` when it is text."""
     return json_string(doc_map["type"])
 
 
@@ -59,6 +61,7 @@ def entity_ids(lines: DataFrame) -> DataFrame:
 
 
 def entity_name(doc_map: Column) -> Column:
+    """The name as text, or ``name.value`` when name is a property object."""
     name = doc_map["name"]
     return F.coalesce(json_string(name), json_string(json_member(name, "$.value")))
 
@@ -111,10 +114,12 @@ def entity_attributes(entities: DataFrame) -> DataFrame:
 
 
 def attribute_times(attributes: DataFrame) -> DataFrame:
+    """The reported time of each attribute (observed, modified, created, else '')."""
     return attributes.select("oid", "pos", "key", attribute_time("attr").alias("timestamp"))
 
 
 def attribute_value_types(attributes: DataFrame) -> DataFrame:
+    """The declared data type of each ``Property`` attribute's value."""
     return (attributes.where(F.col("kind") == "Property")
             .select("oid", "pos", "key", value_type("value").alias("value_type")))
 
@@ -128,6 +133,7 @@ def attribute_descriptors(attributes: DataFrame) -> DataFrame:
 
 
 def coordinates(doc_map: Column) -> tuple[Column, Column]:
+    """Longitude and latitude of ``location.value.coordinates`` when both are numbers."""
     coords = json_member(doc_map["location"], "$.value.coordinates")
     return json_number(json_member(coords, "$[0]")), json_number(json_member(coords, "$[1]"))
 
@@ -155,6 +161,7 @@ def located_in(doc_map: Column, site=DEFAULT_SITE) -> Column:
 
 
 def entity_locations(entities: DataFrame, site=DEFAULT_SITE) -> DataFrame:
+    """Three location rows per entity: building space, city, country."""
     return (entities.select("oid", F.posexplode(located_in(F.col("doc_map"), site)).alias("pos", "l"))
             .select("oid", F.col("pos").cast("int").alias("pos"), "l.*"))
 

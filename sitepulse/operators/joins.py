@@ -41,10 +41,6 @@ def materialize_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
     return spark.read.parquet(path), int(seen.get["n"])
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def join_small(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
                name: str = "dimension", row_limit: int | None = None,
                materialized: bool = False, rows: int | None = None) -> DataFrame:

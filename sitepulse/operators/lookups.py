@@ -22,6 +22,7 @@ PROPERTY_NOT_FOUND = "property_not_found"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
+    """Requests reduced to distinct (oid, pid) pairs."""
     return requests.select("oid", "pid").distinct()
 
 
@@ -77,6 +78,7 @@ def answer_requests(entities: DataFrame, attributes: DataFrame, requests: DataFr
 
 
 def hit_rate_by_property(answers: DataFrame) -> DataFrame:
+    """Per requested name: requests, answered and not found by reason."""
     return answers.groupBy("pid").agg(
         F.count("*").alias("n_requests"),
         F.count_if(F.col("status") == OK).alias("n_ok"),
@@ -91,5 +93,6 @@ def lookup_entities(entities: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def normalized_keys(attributes: DataFrame) -> DataFrame:
+    """Each distinct attribute key with its normalised form."""
     keys = attributes.select("key").distinct()
     return keys.select("key", normalize_key(F.col("key")).alias("normalized"))

@@ -21,6 +21,7 @@ MAX_THINGS_PER_DOCUMENT = 20_000
 
 
 def bucket_of(oid, buckets: int):
+    """The document bucket of an id: a hash of the id alone, so reruns agree."""
     return F.pmod(F.xxhash64(oid), F.lit(buckets)).cast("int")
 
 

@@ -13,6 +13,7 @@ MESSAGE_COLUMNS = ("key", "topic", "value", "ts")
 
 
 def batch_path(root: str, batch_id: int) -> str:
+    """Folder of one message batch."""
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
@@ -35,5 +36,6 @@ def write_messages(messages: DataFrame, root: str, batch_id: int, format: str =
 
 
 def read_messages(spark, root: str, format: str = "parquet") -> DataFrame:
+    """Every message in a file sink, all batches."""
     schema = "key string, topic string, value string, ts timestamp, batch int"
     return spark.read.format(format).schema(schema).load(root).select(*MESSAGE_COLUMNS)

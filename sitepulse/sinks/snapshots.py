@@ -39,6 +39,7 @@ def committed_versions(spark: SparkSession, root: str, prefix: str = "v=") -> li
 
 
 def version_path(root: str, version: int) -> str:
+    """Folder of one table version."""
     return f"{root.rstrip('/')}/v={version}"
 
 

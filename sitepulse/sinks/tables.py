@@ -32,6 +32,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
 
 def read_back(spark: SparkSession, path: str, schema: StructType | None = None,
               format: str = "parquet") -> DataFrame:
+    """Read a written table, under its schema when given."""
     reader = spark.read.format(format)
     if schema is not None:
         reader = reader.schema(schema)

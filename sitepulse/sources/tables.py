@@ -17,6 +17,7 @@ from sitepulse.schemas import SENSOR_DOCS, TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of the table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
