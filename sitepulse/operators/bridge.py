@@ -145,9 +145,15 @@ def with_message_reason(messages: DataFrame) -> DataFrame:
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
-    """Messages that cannot be read, with the first failed check, for quarantine."""
-    return (with_message_reason(messages).where(F.col("reason").isNotNull())
-            .select("key", "topic", "ts", "reason"))
+    """Messages that cannot be read, with the first failed check, for quarantine.
+
+    Like :func:`message_events`, rows are emitted through ``inline`` so each
+    payload is parsed once rather than again by a pushed-down filter.
+    """
+    checked = with_message_reason(messages).select("key", "topic", "ts", "reason")
+    row = F.struct("key", "topic", "ts", "reason")
+    none = F.array().cast(ArrayType(checked.select(row).schema[0].dataType))
+    return checked.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(row)).otherwise(none)))
 
 
 def message_events(messages: DataFrame, measure_map: Mapping[str, str] = MEASURE_MAP) -> DataFrame:
