@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm import bpe, language, licenses, lines, packing, quality, toxicity
+from sitepulse.llm import bpe, language, licenses, lines, neardup, neighbours, packing, quality, substrings, toxicity
 from sitepulse.llm.corpus import read_corpus
 
 
@@ -65,3 +65,20 @@ def scan_corpus_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(firsts).alias("first_word"),
         F.array_max(firsts).alias("last_word"), joined(base).alias("base_labels"), joined(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max(F.transform("matches", lambda m: m["score"])), F.lit(0.0)).alias("score"))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    rows = read_corpus(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where("vec_id % 50 = 0"))
+
+
+def drop_corpus_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without passages of 50 words that an earlier document has."""
+    kept = substrings.drop_repeated_passages(read_corpus(spark, data_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of all documents."""
+    return neardup.near_duplicates(read_corpus(spark, data_dir))
