@@ -17,6 +17,16 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def by_merge(small: DataFrame) -> DataFrame:
+    """Have the other side of a join meet this one in a shuffle, whatever their sizes.
+
+    What is known about documents grows with the corpus, so it can't be sent to
+    every task; a join that starts as a broadcast would change its nature, and
+    its need of disk, as the corpus grows.
+    """
+    return small.hint("merge")
+
+
 def row_blocks(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[list[list]]:
     """The columns of Arrow batches as Python lists, a few rows at a time.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from sitepulse.llm.corpus import ASCII_SPACE, code_points, row_blocks
+from sitepulse.llm.corpus import ASCII_SPACE, by_merge, code_points, row_blocks
 from sitepulse.operators.joins import join_small, materialize, materialize_counted
 
 LEAST_CHARS = 40
@@ -223,7 +223,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None, id_col:
     held = join_small(_possible(index), index.counts.select("key", "keeper"), ["key"], materialized=True, rows=index.n_repeated)
     drops = (held.where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).where("keeper is not null")
              .groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set("key").alias("__keys")))
-    joined = docs.join(materialize(drops, "line-drops"), F.col(id_col).eqNullSafe(F.col("__id")), "left")
+    joined = docs.join(by_merge(materialize(drops, "line-drops")), F.col(id_col).eqNullSafe(F.col("__id")), "left")
     result = F.pandas_udf(_without, "text string, n_dropped long")(F.when(F.col("__keys").isNotNull(), F.col(text_col)), F.col("__keys"))
     return (joined.withColumn("__result", result)
             .withColumn(text_col, F.coalesce("__result.text", text_col))

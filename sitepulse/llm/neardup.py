@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitepulse.llm.corpus import row_blocks
+from sitepulse.llm.corpus import by_merge, row_blocks
 from sitepulse.llm.substrings import run_digests, word_digests
 from sitepulse.operators.joins import materialize, materialize_counted
 
@@ -139,8 +139,8 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"doc": docs, "leader": leaders, "same": [similar(a, b) for a, b in zip(one, two)]},
                                              schema=pa.schema([("doc", pa.int64()), ("leader", pa.int64()), ("same", pa.bool_())]))
 
-    both = (pairs.join(texts.select("doc", F.col("text").alias("one")), "doc")
-            .join(texts.select(F.col("doc").alias("leader"), F.col("text").alias("two")), "leader"))
+    both = (pairs.join(by_merge(texts.select("doc", F.col("text").alias("one"))), "doc")
+            .join(by_merge(texts.select(F.col("doc").alias("leader"), F.col("text").alias("two"))), "leader"))
     return both.select("doc", "leader", "one", "two").mapInArrow(compare, "doc long, leader long, same boolean")
 
 
@@ -152,7 +152,7 @@ def find_links(texts: DataFrame, sketched: DataFrame) -> DataFrame:
     members = materialize(members.join(sizes, "bucket"), "sketch-buckets")
     weight = members.groupBy("doc").agg(F.sum("size").alias("weight"))
     members = materialize(members.join(weight, "doc").select("doc", "number", "bucket", "sketches", "weight"), "sketch-members")
-    texts = materialize(texts.join(weight.select("doc"), "doc", "left_semi"), "sketch-texts")
+    texts = materialize(texts.join(by_merge(weight.select("doc")), "doc", "left_semi"), "sketch-texts")
     for turn in range(1, SKETCHES + 1):
         order = Window.partitionBy("bucket").orderBy(F.col("weight").desc(), "doc")
         leaders = (members.select("bucket", "weight", "doc").withColumn("place", F.row_number().over(order))

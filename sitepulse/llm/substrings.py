@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.corpus import row_blocks
+from sitepulse.llm.corpus import by_merge, row_blocks
 from sitepulse.operators.joins import materialize
 
 PASSAGE = 50
@@ -187,13 +187,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
         yield from _pack(around(), shards, np.uint64)
 
-    copies = _in_shards(texts.join(hits, "doc").mapInArrow(passages, packed), np.uint64, np.uint32, _later_copies)
+    copies = _in_shards(texts.join(by_merge(hits), "doc").mapInArrow(passages, packed), np.uint64, np.uint32, _later_copies)
     copies = materialize(copies.groupBy(F.col("doc").alias("__doc")).agg(F.collect_list("found").alias("__found")), "later-copies")
 
     def clean(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_without(t, f) for t, f in zip(texts, found)], columns=["text", "n", "removed"])
 
-    joined = docs.join(copies, F.col(id_col).cast("long") == F.col("__doc"), "left")
+    joined = docs.join(by_merge(copies), F.col(id_col).cast("long") == F.col("__doc"), "left")
     cleaned = F.pandas_udf(clean, "text string, n long, removed long")(F.col(text_col), F.col("__found"))
     return (joined.withColumn("__result", cleaned).withColumn(text_col, F.col("__result.text"))
             .withColumn(words_col, F.col("__result.n")).withColumn(removed_col, F.col("__result.removed"))
