@@ -200,12 +200,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     been merged before, and each is grouped by its own text.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    worded = texts.where(F.col("text").rlike(r"[^ \t\n\r\x0B\f]"))
+    has_word = F.col("text").rlike(r"[^ \t\n\r\x0B\f]")
+    worded = texts.where(has_word)
     sketched = materialize(sketch_texts(worded), "sketches")
     copies = sketched.groupBy("digest").agg(F.min("doc").alias("first"))
-    firsts = materialize(sketched.join(copies, "digest").where("doc = first").dropDuplicates(["doc"]), "first-copies")
+    # joined by id as well, so that the copies of one text are spread over the tasks
+    firsts = materialize(sketched.join(copies.withColumnRenamed("first", "doc"), ["digest", "doc"]).dropDuplicates(["doc"]), "first-copies")
     groups = connect(find_links(worded.dropDuplicates(["doc"]), firsts.where("size(sketches) > 0").select("doc", "sketches")))
     of_text = copies.join(groups, copies["first"] == groups["doc"], "left").select("digest", F.coalesce("group", "first").alias("group"))
-    grouped = sketched.select("doc", "digest").join(of_text, "digest").groupBy("doc").agg(F.min("group").alias("group"))
-    return (texts.select("doc").join(grouped, "doc", "left")
-            .select(F.col("doc").alias("doc_id"), F.coalesce("group", "doc").alias("group_id")))
+    grouped = sketched.select("doc", "digest").join(of_text, "digest").select("doc", "group")
+    alone = texts.where(~F.coalesce(has_word, F.lit(False))).select("doc", F.col("doc").alias("group"))
+    return grouped.union(alone).toDF("doc_id", "group_id")
