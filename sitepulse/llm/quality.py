@@ -24,6 +24,7 @@ from sitepulse.llm.corpus import ASCII_SPACE, row_blocks
 BUCKETS = 1 << 15
 #: Share of trusted texts that the threshold keeps.
 TRUSTED_KEPT = 0.995
+FOLDS = 5
 #: Scores are counted in steps of this size when the threshold is set.
 SCORE_STEP = 0.01
 SYMBOLS = b"#*$%&|<>"
@@ -98,8 +99,13 @@ class ImportanceModel:
 
 
 def fit_importance(texts: DataFrame, trusted: DataFrame, text_col: str = "text") -> tuple[ImportanceModel, float]:
-    """Model and threshold from the whole corpus and from its trusted texts."""
-    model = ImportanceModel(bucket_counts(trusted, text_col), bucket_counts(texts, text_col))
+    """Model and threshold from the whole corpus and from its trusted texts.
+
+    One trusted text in ``FOLDS`` sets the threshold and is not counted, since
+    counted texts score higher than others of their kind.
+    """
+    fold = F.pmod(F.xxhash64(text_col), F.lit(FOLDS))
+    model = ImportanceModel(bucket_counts(trusted.where(fold != 0), text_col), bucket_counts(texts, text_col))
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +114,7 @@ def fit_importance(texts: DataFrame, trusted: DataFrame, text_col: str = "text")
             seen.update(int(shared.value.score((t or b"").split()) // SCORE_STEP) for t in block)
         yield pa.RecordBatch.from_pydict({"step": pa.array(seen.keys(), pa.int64()), "n": pa.array(seen.values(), pa.int64())})
 
-    table = (trusted.select(text_col).mapInArrow(steps, "step long, n long").groupBy("step").agg(F.sum("n").alias("n"))
+    table = (trusted.where(fold == 0).select(text_col).mapInArrow(steps, "step long, n long").groupBy("step").agg(F.sum("n").alias("n"))
              .toPandas().sort_values("step"))  # one row for each step of the score
     if table.empty:
         return model, float("-inf")
