@@ -13,6 +13,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_json(text) -> Column:
+    """True when a text is exactly one JSON value, with nothing but white space around it.
+
+    The parser stops at the end of the first value, so the text is parsed
+    inside an array and inside an object: whatever follows the value breaks at
+    least one of them.
+    """
+    text = _col(text)
+    return (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+            & F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull())
+
+
 def is_json_number(v) -> Column:
     """True when a variant holds a JSON number (not a boolean or numeric text)."""
     kind = F.schema_of_variant(_col(v))
@@ -44,9 +56,10 @@ def value_type(v) -> Column:
     else ``string``: text, JSON null, a missing value, lists and objects.
     """
     v = _col(v)
-    number = F.try_variant_get(v, "$", "double")
-    return (F.when(is_json_number(v),
-                   F.when(F.floor(number) == number, F.lit("integer")).otherwise(F.lit("double")))
+    # a decimal is judged by its digits: as a double it could round to a whole number
+    whole = (F.when(F.schema_of_variant(v).startswith("DECIMAL"), F.to_json(v).rlike(r"^-?\d+(\.0+)?\z"))
+             .otherwise(F.try_variant_get(v, "$", "double") % 1 == 0))
+    return (F.when(is_json_number(v), F.when(whole, F.lit("integer")).otherwise(F.lit("double")))
             .when(F.schema_of_variant(v) == "BOOLEAN", F.lit("boolean"))
             .otherwise(F.lit("string")))
 

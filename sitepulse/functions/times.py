@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The one accepted event-time form: padded fields, a dot, 1 to 6 fraction
 # digits and a literal Z.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.functions.json_values import (attribute_time, json_member, json_number, json_string,
+from sitepulse.functions.json_values import (attribute_time, is_json, json_member, json_number, json_string,
                                              value_type)
 
 RESERVED_KEYS = ("id", "type", "createdAt")
@@ -33,9 +33,9 @@ GPS_DESCRIPTORS = (
 def parse_entity_lines(lines: DataFrame) -> DataFrame:
     """Parse export lines into ``doc_map``; ``oid`` is null for an invalid line.
 
-    A line is valid when it parses as a JSON object with a text ``id``.
+    A line is valid when it is one JSON object with a text ``id`` and nothing after it.
     """
-    doc_map = F.from_json(F.col("doc"), "map<string,variant>")
+    doc_map = F.from_json(F.when(is_json("doc"), F.col("doc")), "map<string,variant>")
     return (lines.withColumn("doc_map", doc_map)
             .withColumn("oid", json_string(F.col("doc_map")["id"])))
 

@@ -41,8 +41,9 @@ def apply_quartile_model(readings: DataFrame, model: DataFrame, by: Sequence[str
     scored = join_small(readings, model.select(*by, "median", "q1", "q3", "lower_fence", "upper_fence"),
                         list(by), how="left", name="quartile-model")
     spread = (F.col("q3") - F.col("q1")) / NORMAL_IQR
-    direction = (F.when(F.col("value") > F.col("upper_fence"), F.lit("spike"))
-                 .when(F.col("value") < F.col("lower_fence"), F.lit("dip")))
+    # a series whose middle half is one value has no scale to judge others by
+    direction = (F.when((spread > 0) & (F.col("value") > F.col("upper_fence")), F.lit("spike"))
+                 .when((spread > 0) & (F.col("value") < F.col("lower_fence")), F.lit("dip")))
     out = scored.select(*readings.columns,
                         F.when(spread > 0, (F.col("value") - F.col("median")) / spread).alias("robust_score"),
                         direction.alias("direction"), "lower_fence", "upper_fence")

@@ -101,8 +101,7 @@ def publish_thing_descriptions(spark: SparkSession, data_dir: str, output: str |
     lines = _lines(spark, data_dir)
     write_table(ent.invalid_lines(lines), f"{output}/quarantine")
     things = ent.thing_descriptions(ent.current_entities(lines))
-    _write_docs(things, f"{output}/documents", adapter_id=adapter_id, buckets=None,
-                size_bound=lines.count())
+    _write_docs(things, f"{output}/documents", adapter_id=adapter_id)
     return things.select(F.lit(adapter_id).alias("adapter_id"), *things.columns)
 
 
@@ -113,7 +112,7 @@ def write_adapter_documents(spark: SparkSession, data_dir: str, buckets: int = 8
     output = output or work_path(spark, "adapter_documents", data_dir, f"b{buckets}")
     lines = _lines(spark, data_dir)
     things = ent.thing_descriptions(ent.current_entities(lines))
-    return _write_docs(things, output, adapter_id=adapter_id, buckets=buckets, size_bound=lines.count())
+    return _write_docs(things, output, adapter_id=adapter_id, buckets=buckets)
 
 
 # ---------------------------------------------------------------- lookups

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sitepulse.operators import bridge, detection, events
 from sitepulse.operators.entities import current_entities
@@ -49,7 +50,9 @@ def stream_window_rollup(spark: SparkSession, data_dir: str, root: str | None =
     root, ckpt = _paths(spark, "stream_window_rollup", data_dir, root)
     docs = read_table_stream(spark, data_dir, "sensor_docs", max_files_per_trigger=max_files_per_trigger)
     _run(streams.window_rollup(events.sensor_readings(docs), f"{root}/rollup", ckpt, trigger=trigger))
-    return spark.read.parquet(f"{root}/rollup")
+    schema = ("device_id string, sensor string, ts timestamp, max_value double, min_value double, "
+              "avg_value double")
+    return spark.read.schema(schema).parquet(f"{root}/rollup")
 
 
 def stream_sensor_anomalies(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -65,7 +68,8 @@ def stream_sensor_anomalies(spark: SparkSession, data_dir: str, root: str | None
                                   max_files_per_trigger=max_files_per_trigger)
     live = events.sensor_readings(live_docs.where(F.col("key") >= cutoff))
     _run(streams.score_against_history(live, stats, f"{root}/flagged", ckpt, trigger=trigger))
-    return spark.read.parquet(f"{root}/flagged")
+    schema = StructType(live.schema.fields).add("zscore", "double").add("direction", "string")
+    return spark.read.schema(schema).parquet(f"{root}/flagged")
 
 
 def stream_event_counts(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -119,5 +123,9 @@ def publish_device_snapshots(spark: SparkSession, data_dir: str, root: str | Non
     batches = committed_versions(spark, f"{root}/messages", prefix="batch=")
     schema = "key string, topic string, value string, ts timestamp"
     if not batches:
-        return spark.createDataFrame([], schema)
+        # nothing has arrived yet: the first snapshot has every device, without values; batch 0 will replace it
+        none = read_table(spark, data_dir, "property_updates").limit(0)
+        snapshot = bridge.payload_messages(bridge.device_payloads(bridge.poll(cat, none, gps)), org)
+        snapshot.write.mode("overwrite").parquet(f"{root}/messages/batch=0")
+        batches = [0]
     return spark.read.schema(schema).parquet(f"{root}/messages/batch={batches[-1]}")

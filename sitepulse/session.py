@@ -7,9 +7,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
-import functools
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,6 +26,7 @@ def build_session(master: str | None = None, app_name: str = "sitepulse",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -65,29 +64,14 @@ def work_path(spark: SparkSession, job: str, source: str | None = None, *parts:
     return path
 
 
-@functools.lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """A short digest of this package's source.
-
-    Default locations of stream checkpoints and versioned tables include it,
-    so a changed job starts from fresh state instead of meeting a checkpoint
-    written by different code.  Callers who want a job to resume across code
-    changes pass explicit paths.
-    """
-    digest = hashlib.sha1()
-    root = os.path.dirname(os.path.abspath(__file__))
-    for folder, dirs, files in sorted(os.walk(root)):
-        dirs.sort()
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as f:
-                    digest.update(name.encode() + f.read())
-    return digest.hexdigest()[:12]
+#: Part of the default place of stream checkpoints and versioned tables.  Raise it when a
+#: release can't go on from the state that an earlier one left.
+STATE_VERSION = 1
 
 
 def state_path(spark: SparkSession, job: str, source: str) -> str:
     """Default folder for a job that keeps state between runs (checkpoints, versions)."""
-    return work_path(spark, job, f"{source}|{code_fingerprint()}")
+    return work_path(spark, job, f"{source}|state {STATE_VERSION}")
 
 
 _SCRATCH: list[str] = []

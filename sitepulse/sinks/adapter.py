@@ -2,22 +2,17 @@
 
 Things are split into buckets by a hash of their id alone, so a rerun puts
 every thing in the same bucket, and each bucket becomes one document.  A
-document is built by one task, so the number of buckets must grow with the
-fleet; with ``buckets=None`` it is chosen from the number of things so that
-no document holds more than ``max_things`` of them (one bucket, one document,
-for fleets within that bound), and an explicit bucket count that would
-exceed the bound is refused rather than written.
+document is written as lines of text, one for each thing in the order of their
+ids: the task that writes it sorts its lines, spilling to disk where needed,
+and never holds the document.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-MAX_THINGS_PER_DOCUMENT = 20_000
+from sitepulse.operators.joins import materialize
 
 
 def bucket_of(oid, buckets: int):
@@ -25,41 +20,29 @@ def bucket_of(oid, buckets: int):
     return F.pmod(F.xxhash64(oid), F.lit(buckets)).cast("int")
 
 
-def write_adapter_documents(things: DataFrame, path: str, adapter_id: str,
-                            buckets: int | None = None, size_bound: int | None = None,
-                            max_things: int = MAX_THINGS_PER_DOCUMENT) -> DataFrame:
-    """Write one adapter document per non-empty bucket; return (bucket, n_things).
-
-    ``size_bound`` is an upper bound on the number of things (for example
-    the row count of the export table, which Parquet answers from metadata);
-    without it the things are counted.
-    """
-    if buckets is None:
-        bound = size_bound if size_bound is not None else things.count()
-        buckets = max(1, math.ceil(bound / max_things))
-    elif size_bound is None or size_bound > buckets * max_things:
-        # a bucket is one task's document: refuse a split that could exceed the bound
-        n = things.count()
-        if n > buckets * max_things:
-            raise ValueError(f"{n} things do not fit {buckets} documents of at most {max_things}; "
-                             f"use at least {math.ceil(n / max_things)} buckets")
+def write_adapter_documents(things: DataFrame, path: str, adapter_id: str, buckets: int = 1) -> DataFrame:
+    """Write one adapter document per non-empty bucket; return (bucket, n_things)."""
     from sitepulse.operators.entities import document_things
     shaped = document_things(things)
-    tagged = shaped.withColumn("bucket", bucket_of(F.col("oid"), buckets))
-    # things are ordered by id inside a document, so a rerun writes identical documents
-    keyed = F.struct(F.col("oid").alias("k"), F.struct(*shaped.columns).alias("t"))
-    docs = tagged.groupBy("bucket").agg(
-        F.count("*").alias("n_things"),
-        F.transform(F.sort_array(F.collect_list(keyed)), lambda e: e["t"]).alias("things"))
-    body = F.to_json(F.struct(F.lit(adapter_id).alias("adapter-id"),
-                              F.col("things").alias("thing-descriptions")))
-    docs.select("bucket", body.alias("value")).write.mode("overwrite").partitionBy("bucket") \
-        .format("text").save(path)
-    return read_documents(things.sparkSession, path).select(
-        "bucket", F.json_array_length(F.get_json_object("value", "$['thing-descriptions']"))
-        .cast("bigint").alias("n_things"))
+    lines = shaped.select(bucket_of(F.col("oid"), buckets).alias("bucket"), F.lit(1).alias("part"), "oid",
+                          F.to_json(F.struct(*shaped.columns)).alias("value"))
+    lines = materialize(lines, "adapter-things")
+    counts = materialize(lines.groupBy("bucket").agg(F.count("*").alias("n_things"), F.min("oid").alias("first")),
+                         "adapter-counts")
+    # a comma stands before every thing but the first; there is one count for each document
+    comma = F.when(F.col("oid") == F.col("first"), F.lit("")).otherwise(F.lit(","))
+    body = (lines.join(F.broadcast(counts.select("bucket", "first")), "bucket")
+            .select("bucket", "part", "oid", F.concat(comma, "value").alias("value")))
+    head = F.concat(F.lit('{"adapter-id":'), F.get(F.split(F.to_json(F.array(F.lit(adapter_id))), r"^\[|\]$"), 1),
+                    F.lit(',"thing-descriptions":['))
+    ends = counts.select("bucket", F.inline(F.array(
+        F.struct(F.lit(0).alias("part"), F.lit("").alias("oid"), head.alias("value")),
+        F.struct(F.lit(2).alias("part"), F.lit("").alias("oid"), F.lit("]}").alias("value")))))
+    (body.unionByName(ends).repartition(buckets, "bucket").sortWithinPartitions("bucket", "part", "oid")
+     .select("bucket", "value").write.mode("overwrite").partitionBy("bucket").format("text").save(path))
+    return counts.select("bucket", "n_things")
 
 
 def read_documents(spark, path: str) -> DataFrame:
     """Written adapter documents: one row per bucket with the document text."""
-    return spark.read.format("text").load(path).select(F.col("bucket").cast("int"), "value")
+    return spark.read.text(path, wholetext=True).select(F.col("bucket").cast("int"), "value")

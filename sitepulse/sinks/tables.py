@@ -30,6 +30,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
      .partitionBy(*partition_by).format(format).save(path))
 
 
+def replace_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], format: str = "parquet") -> None:
+    """Replace the whole table, so that a partition that has no row any more goes, too.
+
+    Rows are dealt out by partition value; large values are split and small
+    ones share a task, so the number of files follows the data, not the tasks.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_by).format(format).save(path))
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType | None = None,
               format: str = "parquet") -> DataFrame:
     """Read a written table, under its schema when given."""

@@ -8,8 +8,6 @@ use the same schema, as Structured Streaming requires.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -43,6 +41,13 @@ def load_sensor_docs(spark: SparkSession, path: str, format: str = "parquet",
     return reader.options(**options).load(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark reads names one file."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hadoop) and files.getFileStatus(hadoop).isFile()
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       schema: StructType | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,7 +62,7 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        return (reader.option("pathGlobFilter", os.path.basename(path))
-                .parquet(os.path.dirname(path)))
+    if _is_file(spark, path):
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

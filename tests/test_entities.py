@@ -216,11 +216,23 @@ def test_export_files_lines_and_array(spark, scratch):
         assert lines.where(F.col("fetched_at").isNull()).count() == 0
 
 
-def test_adapter_documents_refuse_oversized_buckets(spark, scratch):
-    from sitepulse.sinks.adapter import write_adapter_documents
-    things = entity_jobs.thing_descriptions(spark, sf_dir("sf0.001"))
-    with pytest.raises(ValueError):
-        write_adapter_documents(things, f"{scratch}/x", "SmartBuilding-adapter", buckets=1, max_things=2)
+def test_one_adapter_document_holds_any_number_of_things(spark, scratch):
+    from sitepulse.sinks.adapter import read_documents, write_adapter_documents
+    one = entity_jobs.thing_descriptions(spark, sf_dir("sf0.001")).limit(1)
+    things = one.drop("oid").crossJoin(spark.range(25_000).select(F.format_string("urn:%06d", "id").alias("oid")))
+    counts = write_adapter_documents(things.select(*one.columns), f"{scratch}/large", "adapter", buckets=1)
+    assert [tuple(r) for r in counts.collect()] == [(0, 25_000)]
+    (document,) = read_documents(spark, f"{scratch}/large").collect()
+    oids = [t["oid"] for t in json.loads(document["value"])["thing-descriptions"]]
+    assert oids == [f"urn:{i:06d}" for i in range(25_000)]
+
+
+@pytest.mark.parametrize("doc, valid", [
+    ('{"id":"a"}', True), (' {"id":"a"} ', True), ('{"id":"a","x":{"y":1,"y":2}}', True),
+    ('{"id":"a"} trailing', False), ('{"id":"a"}{"id":"b"}', False), ('{"id":"a"}] x', False), ('{"id":"a"},{}', False)])
+def test_entity_lines_are_exactly_one_object(spark, doc, valid):
+    lines = spark.createDataFrame([(doc, None)], "doc string, fetched_at timestamp")
+    assert ent.valid_lines(lines).count() == valid
 
 
 def _python_attributes(docs):

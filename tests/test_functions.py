@@ -13,6 +13,17 @@ def one(spark, expr, value, ddl="x string"):
     return spark.createDataFrame([(value,)], ddl).select(expr.alias("r")).first()["r"]
 
 
+@pytest.mark.parametrize("number,expected", [
+    ("1", "integer"), ("1.0", "integer"), ("1e3", "integer"), ("1e30", "integer"), ("123456789012345678901234", "integer"),
+    ("0.99999999999999999999", "double"), ("1.5", "double"), ("1e-3", "double"), ("true", "boolean"), ('"1"', "string")])
+def test_number_types(spark, number, expected):
+    assert one(spark, value_type(F.parse_json("x")), number) == expected
+
+
+def test_event_time_ends_with_its_z(spark):
+    assert one(spark, parse_event_time("x"), "2024-01-01T00:00:01.5Z\n") is None
+
+
 @pytest.mark.parametrize("text,expected", [
     ("2024-01-01T00:00:01.5Z", dt.datetime(2024, 1, 1, 0, 0, 1, 500000)),
     ("2024-01-01T00:00:01.123Z", dt.datetime(2024, 1, 1, 0, 0, 1, 123000)),

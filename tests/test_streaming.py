@@ -157,6 +157,24 @@ def test_streams_over_empty_input(spark, tmp_path_factory, scratch):
     assert stream_jobs.stream_event_counts(spark, src, root=f"{scratch}/a").count() == 0
     assert stream_jobs.stream_latest_values(spark, src, root=f"{scratch}/b").count() == 0
     assert stream_jobs.stream_message_ingest(spark, src, root=f"{scratch}/c").count() == 0
+    assert stream_jobs.stream_window_rollup(spark, src, root=f"{scratch}/d").count() == 0
+    assert stream_jobs.stream_sensor_anomalies(spark, src, root=f"{scratch}/e").count() == 0
+
+
+def test_first_snapshot_has_every_device_before_any_update(spark, tmp_path_factory, scratch):
+    from sitepulse.sources.tables import read_table
+    src = str(tmp_path_factory.mktemp("quiet"))
+    os.makedirs(os.path.join(src, "property_updates.parquet"))
+    for name in ("registered_things", "entity_docs"):
+        read_table(spark, sf_dir("sf0.001"), name).write.parquet(os.path.join(src, f"{name}.parquet"))
+    sent = stream_jobs.publish_device_snapshots(spark, src, root=f"{scratch}/f")
+    devices = read_table(spark, src, "registered_things").select("oid").distinct().count()
+    assert sent.count() == devices == sent.where("ts is null").count()
+
+
+def test_single_file_table_streams_from_a_uri(spark, scratch):
+    counts = stream_jobs.stream_event_counts(spark, f"file://{sf_dir('sf0.001')}", root=f"{scratch}/uri")
+    assert counts.count() > 0
 
 
 def test_window_rollup_stream_equals_batch_when_in_order(spark, scratch):
