@@ -26,7 +26,7 @@ BUCKETS = 1 << 15
 TRUSTED_KEPT = 0.995
 FOLDS = 5
 #: Scores are counted in steps of this size when the threshold is set.
-SCORE_STEP = 0.01
+SCORE_STEP = 0.0005
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 8
 
