@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Words are runs of anything but ASCII white space; ``bytes.split()`` cuts at exactly these characters.
 ASCII_SPACE = b" \t\n\r\x0b\x0c"
@@ -17,6 +18,19 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+#: Most labelled rows that a model is fitted to.  Their ids and labels are sent to every task.
+LABELLED_ROWS = 1_000_000
+
+
+def bounded_labels(labels: DataFrame, id_col: str = "doc_id", most: int = LABELLED_ROWS) -> DataFrame:
+    """All labels up to about ``most`` rows, beyond that an even share of them by a hash of the id.
+
+    Their size is bounded, so joining them never moves the texts.
+    """
+    share = min(1.0, most / max(labels.count(), 1))
+    return F.broadcast(labels.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < int(share * (1 << 20))))
+
+
 def by_merge(small: DataFrame) -> DataFrame:
     """Have the other side of a join meet this one in a shuffle, whatever their sizes.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm import bpe, language, licenses, lines, neardup, neighbours, packing, quality, substrings, toxicity
-from sitepulse.llm.corpus import read_corpus
+from sitepulse.llm.corpus import bounded_labels, read_corpus
 
 
 def fold(modulus: int):
@@ -27,7 +27,7 @@ def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of all documents; documents labelled as good quality are the trusted ones."""
     docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
-    trusted = docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    trusted = docs.join(bounded_labels(labels.where("quality = 1").select("doc_id")), "doc_id", "left_semi")
     return quality.judge_quality(docs, trusted)
 
 
@@ -42,7 +42,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_corpus_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from four folds in five of the labelled ones."""
     docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
-    labelled = docs.where(fold(5) != 0).join(labels.select("doc_id", "toxic"), "doc_id")
+    labelled = docs.where(fold(5) != 0).join(bounded_labels(labels.select("doc_id", "toxic")), "doc_id")
     scored = toxicity.score_toxicity(toxicity.learn_toxicity(labelled), docs)
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
