@@ -26,7 +26,7 @@ readings AS (
   UNION ALL SELECT event_id, device_id, device_type, ts, 'nrj', nrj FROM flat WHERE isfinite(nrj)
 )"""
 
-STATS_CTE = READINGS_CTE + r""",
+SCORES_CTE = r""",
 stats AS (
   SELECT device_type, sensor, count(*) AS n, avg(value) AS mean, stddev_pop(value) AS stddev,
          min(value) AS min_value, max(value) AS max_value
@@ -42,6 +42,7 @@ marked AS (
          coalesce(zscore >= 2 OR zscore <= -2, false) AS is_anomaly
   FROM scored
 )"""
+STATS_CTE = READINGS_CTE + SCORES_CTE
 
 FLAT_EVENTS_SQL = "WITH " + FLAT_EVENTS_CTE + """
 SELECT event_id, device_id, device_type, event_type, "timestamp", ts, "temp", hum, lum, nrj, co2, fw

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("sensor_docs", "entity_docs", "registered_things", "property_updates",
-          "lookup_requests", "property_replies", "device_messages")
+          "lookup_requests", "property_replies", "device_messages", "device_inventory")
 
 
 def duck(data_dir: str):
