@@ -22,6 +22,8 @@ from sitepulse.session import scratch_path
 # Rows of a small side that may be broadcast.  Series statistics are a few
 # dozen bytes per row, so this keeps a broadcast under roughly 100 MB.
 BROADCAST_ROW_LIMIT = 1_000_000
+# Text that a small side may hold beside that, since one value can be long.
+BROADCAST_TEXT_BYTES = 100 << 20
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -30,15 +32,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def materialize_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """Write a small result to the shared work folder; return it read back and its row count.
+    """Write a small result to the shared work folder; return it read back and its row count."""
+    return _materialize_measured(df, name)[:2]
 
-    The count is observed while writing, so it costs no extra pass.
+
+def _materialize_measured(df: DataFrame, name: str) -> tuple[DataFrame, int, int]:
+    """Write a result; return it read back, its rows and the bytes of its text.
+
+    Both are observed while writing, so they cost no extra pass.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     seen = Observation(f"rows-{name}")
-    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path), int(seen.get["n"])
+    text = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)).cast("long") for c, kind in df.dtypes if kind == "string"]
+    df.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(sum(text, F.lit(0).cast("long"))).alias("text")).write.mode(
+        "overwrite").parquet(path)
+    return spark.read.parquet(path), int(seen.get["n"]), int(seen.get["text"] or 0)
 
 
 def join_small(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
@@ -47,16 +56,18 @@ def join_small(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     """Join ``large`` to a small aggregate on ``keys``, null keys matching null keys.
 
     The small side is materialised (unless the caller already did) and
-    broadcast only when its row count is within ``row_limit``; otherwise
-    Spark shuffles both sides on the keys.  A caller that materialised the
-    small side may pass its known row count as ``rows``.
+    broadcast only when its row count is within ``row_limit`` and its text
+    within ``BROADCAST_TEXT_BYTES``; otherwise Spark shuffles both sides on
+    the keys.  A caller that materialised the small side may pass its known
+    row count as ``rows``.
     """
     row_limit = BROADCAST_ROW_LIMIT if row_limit is None else row_limit
+    text = 0
     if materialized:
         rows = small.count() if rows is None else rows
     else:
-        small, rows = materialize_counted(small, name)
-    if rows <= row_limit:
+        small, rows, text = _materialize_measured(small, name)
+    if rows <= row_limit and text <= BROADCAST_TEXT_BYTES:
         small = F.broadcast(small)
     renamed = small.select(*[F.col(k).alias(f"__k_{k}") for k in keys],
                            *[c for c in small.columns if c not in keys])

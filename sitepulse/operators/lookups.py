@@ -9,11 +9,13 @@ a pair asked a million times is resolved once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitepulse.functions.json_values import attribute_time
+from sitepulse.functions.json_values import attribute_time, json_member
 from sitepulse.functions.keys import normalize_key
+from sitepulse.functions.times import parse_event_time, utc_date
+from sitepulse.operators.entities import RESERVED_KEYS, valid_lines
 from sitepulse.operators.joins import join_small
 
 OK = "ok"
@@ -26,57 +28,89 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.select("oid", "pid").distinct()
 
 
-def resolve(attributes: DataFrame, requests: DataFrame) -> DataFrame:
+def match_property(doc_map, pid) -> Column:
+    """The entry of an entity that answers a property name, null when none does."""
+    answers = F.filter(F.map_entries(doc_map), lambda e: ~e["key"].isin(*RESERVED_KEYS) & (
+        (e["key"] == pid) | (normalize_key(e["key"]) == F.lower(pid))))
+    return F.coalesce(F.get(F.filter(answers, lambda e: e["key"] == pid), F.lit(0)), F.get(answers, F.lit(0)))
+
+
+def with_answer(held: DataFrame) -> DataFrame:
+    """Replace the entity (``doc_map``, null when unknown) held against each ``pid`` by status and answer."""
+    entry = F.col("entry")
+    status = (F.when(F.col("doc_map").isNull(), F.lit(ENTITY_NOT_FOUND))
+              .when(entry.isNull(), F.lit(PROPERTY_NOT_FOUND)).otherwise(F.lit(OK)))
+    return (held.withColumn("entry", match_property(F.col("doc_map"), F.col("pid")))
+            .select(*[c for c in held.columns if c != "doc_map"], status.alias("status"),
+                    entry["key"].alias("matched_key"),
+                    F.to_json(json_member(entry["value"], "$.value")).alias("value_json"),
+                    F.when(entry.isNotNull(), attribute_time(entry["value"])).alias("timestamp")))
+
+
+def request_statuses(entities: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per distinct (oid, pid): status plus the answer when resolved."""
+    return with_answer(distinct_requests(requests).join(entities.select("oid", "doc_map"), "oid", "left")
+                       .select("oid", "pid", "doc_map"))
+
+
+def resolve(entities: DataFrame, requests: DataFrame) -> DataFrame:
     """The attribute answering each distinct resolvable (oid, pid).
 
     Columns: oid, pid, matched_key, value_json, timestamp.
     """
-    keys = attributes.select("oid", "pos", "key", "value_json",
-                             attribute_time("attr").alias("timestamp"),
-                             normalize_key(F.col("key")).alias("normalized"))
-    pairs = distinct_requests(requests)
-    cand = (pairs.join(keys, "oid")
-            .where((F.col("key") == F.col("pid")) | (F.col("normalized") == F.lower(F.col("pid")))))
-    rank = F.struct((F.col("key") != F.col("pid")).alias("loose"), F.col("pos"))
-    best = cand.groupBy("oid", "pid").agg(
-        F.min_by(F.struct("key", "value_json", "timestamp"), rank)
-        .alias("m"))
-    return best.select("oid", "pid", F.col("m.key").alias("matched_key"), "m.value_json", "m.timestamp")
-
-
-def unresolved(entities: DataFrame, resolved: DataFrame, requests: DataFrame) -> DataFrame:
-    """Distinct (oid, pid) requests without an answer, with the reason."""
-    pairs = distinct_requests(requests)
-    missing = pairs.join(resolved.select("oid", "pid"), ["oid", "pid"], "left_anti")
-    known = entities.select("oid", F.lit(True).alias("known"))
-    return (missing.join(known, "oid", "left")
-            .select("oid", "pid", F.when(F.col("known"), F.lit(PROPERTY_NOT_FOUND))
-                    .otherwise(F.lit(ENTITY_NOT_FOUND)).alias("status")))
+    return request_statuses(entities, requests).where(F.col("status") == OK).drop("status")
 
 
-def request_statuses(entities: DataFrame, attributes: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per distinct (oid, pid): status plus the answer when resolved."""
-    resolved = resolve(attributes, requests)
-    missing = unresolved(entities, resolved, requests)
-    return (resolved.withColumn("status", F.lit(OK))
-            .unionByName(missing, allowMissingColumns=True)
-            .select("oid", "pid", "status", "matched_key", "value_json", "timestamp"))
+def unresolved(entities: DataFrame, requests: DataFrame) -> DataFrame:
+    """Distinct (oid, pid) requests without an answer, with the reason."""
+    return request_statuses(entities, requests).where(F.col("status") != OK).select("oid", "pid", "status")
 
 
-def answer_requests(entities: DataFrame, attributes: DataFrame, requests: DataFrame) -> DataFrame:
+def answer_requests(entities: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request with its status and answer.
 
     The per-pair answers are joined back to the requests; the answers table
     is broadcast when its size allows, so a hot pair on the request side
     needs no shuffle.
     """
-    statuses = request_statuses(entities, attributes, requests)
+    statuses = request_statuses(entities, requests)
     answered = join_small(requests.select("request_id", "oid", "pid"), statuses, ["oid", "pid"],
                           how="left", name="lookup-answers")
     return answered.select("request_id", "oid", "pid", "status", "matched_key", "value_json",
                            "timestamp")
 
 
+def answers_at_request_time(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request answered from the latest export taken until then, with the ages of export and value.
+
+    Times of exports and requests are put in order within each day; a request
+    before the day's first export takes the last one of an earlier day.  Only
+    then is the export itself joined.
+    """
+    exports = (valid_lines(lines).groupBy("oid", "fetched_at")
+               .agg(F.max_by(F.struct("doc_map"), "fetched_at").alias("e")).select("oid", "fetched_at", "e.doc_map"))
+    asked = requests.select("request_id", "oid", "pid", "requested_at")
+    times = (asked.withColumn("at", F.col("requested_at"))
+             .unionByName(valid_lines(lines).select("oid", "fetched_at", F.col("fetched_at").alias("at")),
+                          allowMissingColumns=True)
+             .withColumn("day", utc_date("at")))
+    until = Window.partitionBy("oid", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("oid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (times.groupBy("oid", "day").agg(F.max("fetched_at").alias("latest"))
+            .select("oid", "day", F.max("latest").over(before).alias("earlier")))
+    found = (times.withColumn("same_day", F.max("fetched_at").over(until)).where(F.col("request_id").isNotNull())
+             .join(days, ["oid", "day"])
+             .select(*asked.columns, F.coalesce("same_day", "earlier").alias("fetched_at")))
+    answers = with_answer(found.join(exports, ["oid", "fetched_at"], "left").select(*found.columns, "doc_map"))
+
+    def age(since) -> Column:
+        return (F.unix_micros("requested_at") - F.unix_micros(since)) / 1e6
+
+    return answers.select("request_id", "oid", "pid", "requested_at", "status", "matched_key", "value_json", "timestamp",
+                          "fetched_at", age(F.col("fetched_at")).alias("export_age_seconds"),
+                          age(parse_event_time("timestamp")).alias("value_age_seconds"))
+
+
 def hit_rate_by_property(answers: DataFrame) -> DataFrame:
     """Per requested name: requests, answered and not found by reason."""
     return answers.groupBy("pid").agg(

@@ -130,35 +130,33 @@ def lookup_entities_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_property_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribute answering each distinct requested (entity, property name)."""
-    return lookups.resolve(_attributes(spark, data_dir), _requests(spark, data_dir))
+    return lookups.resolve(current(spark, data_dir), _requests(spark, data_dir))
 
 
 def unresolved_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests without an answer: unknown entity or unknown property."""
-    entities = current(spark, data_dir)
-    requests = _requests(spark, data_dir)
-    resolved = lookups.resolve(ent.entity_attributes(entities), requests)
-    return lookups.unresolved(entities, resolved, requests)
+    return lookups.unresolved(current(spark, data_dir), _requests(spark, data_dir))
 
 
 def answer_property_lookups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer a batch of property requests and write the answers as a table."""
     output = output or work_path(spark, "lookup_answers", data_dir)
-    entities = current(spark, data_dir)
-    answers = lookups.answer_requests(entities, ent.entity_attributes(entities),
-                                      _requests(spark, data_dir))
+    answers = lookups.answer_requests(current(spark, data_dir), _requests(spark, data_dir))
     write_table(answers, output)
     return read_back(spark, output, answers.schema)
 
 
 def lookup_hit_rate_by_property(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested property name: requests answered and not found, by reason."""
-    entities = current(spark, data_dir)
-    answers = lookups.answer_requests(entities, ent.entity_attributes(entities),
-                                      _requests(spark, data_dir))
+    answers = lookups.answer_requests(current(spark, data_dir), _requests(spark, data_dir))
     return lookups.hit_rate_by_property(answers)
 
 
+def lookup_answer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request answered from the export current at its time, with that answer's age."""
+    return lookups.answers_at_request_time(_lines(spark, data_dir), _requests(spark, data_dir))
+
+
 def normalize_attribute_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised form of every attribute key seen in any valid export line."""
     return lookups.normalized_keys(ent.entity_attributes(ent.valid_lines(_lines(spark, data_dir))))

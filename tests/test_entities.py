@@ -87,14 +87,13 @@ def test_descriptors_and_thing(spark):
 
 def test_lookup_rules(spark):
     cur = ent.current_entities(lines(spark))
-    attrs = ent.entity_attributes(cur)
     requests = spark.createDataFrame(
         [(1, "urn:a", "temperature"), (2, "urn:a", "relative humidity"), (3, "urn:a", "co level"),
          (4, "urn:a", "pressure"), (5, "urn:missing", "temperature"), (6, "urn:a", "temperature_1"),
          (7, "urn:a", " temperature"), (8, "URN:A", "mode"), (9, "urn:a", "id"), (10, "urn:a", "name"),
          (11, "urn:a", "temperature")],
         "request_id long, oid string, pid string").withColumn("requested_at", F.current_timestamp())
-    answers = {r["request_id"]: r for r in lookups.answer_requests(cur, attrs, requests).collect()}
+    answers = {r["request_id"]: r for r in lookups.answer_requests(cur, requests).collect()}
     assert answers[1]["matched_key"] == "temperature_2" and answers[1]["timestamp"] == "m2"
     assert answers[2]["matched_key"] == "relativeHumidity"
     assert answers[3]["matched_key"] == "CO2Level"

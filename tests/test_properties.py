@@ -52,10 +52,9 @@ def test_rollup_bounds_and_counts(spark, vals):
 def test_every_descriptor_resolves_to_itself(spark):
     data = sf_dir("sf0.01")
     pids = entity_jobs.attribute_descriptors(spark, data).select("oid", "pid")
-    from sitepulse.operators import entities as ent
     from sitepulse.operators import lookups
     cur = entity_jobs.current(spark, data)
-    resolved = lookups.resolve(ent.entity_attributes(cur), pids)
+    resolved = lookups.resolve(cur, pids)
     assert resolved.count() == pids.distinct().count()
     assert resolved.where(F.col("matched_key") != F.col("pid")).count() == 0
 
