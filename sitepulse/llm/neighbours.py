@@ -30,6 +30,8 @@ MOST_CENTROIDS = 256
 SAMPLE_QUERIES = 300
 #: Entries compared by one task at a time.  Larger cells are split.
 BLOCK_ROWS = 4096
+#: Queries that one task takes through the cells.  They are few bytes but much work.
+TASK_QUERIES = 256
 
 
 def unit_vectors(vectors: list[bytes]) -> np.ndarray:
@@ -180,8 +182,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, recall:
                 yield pa.RecordBatch.from_pydict({"query": [vector] * len(visits), "block": list(visits), "cells": list(visits.values())},
                                                  schema=pa.schema([("query", pa.binary()), ("block", pa.int64()), ("cells", pa.list_(pa.int64()))]))
 
-    asked = materialize(usable(queries).mapInArrow(_explode_ids, "query_id long, query binary").distinct(), "vector-queries")
-    probes = asked.select("query").distinct().mapInArrow(probe, "query binary, block long, cells array<long>")
+    asked, n_asked = materialize_counted(usable(queries).mapInArrow(_explode_ids, "query_id long, query binary").distinct(), "vector-queries")
+    probes = asked.select("query").distinct().repartition(1 + n_asked // TASK_QUERIES, "query").mapInArrow(probe, "query binary, block long, cells array<long>")
 
     def compare(entries: pd.DataFrame, probes: pd.DataFrame) -> pd.DataFrame:
         out = []
