@@ -9,7 +9,8 @@ are compared by 64-bit digests; neighbouring repeated passages join into the
 longest repeat.
 
 Digests are packed by task and dealt out by their own value, so that a task
-sees a bounded part of the corpus and never all copies of a document.
+sees a bounded part of the corpus.  Copies within a task are settled there, so
+a passage that a third of all documents share doesn't meet in one place.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,71 +64,139 @@ def run_digests(words: np.ndarray, length: int) -> np.ndarray:
     return total ^ total >> np.uint64(32)
 
 
-def _pack(found: Iterator[tuple[int, np.ndarray, np.ndarray]], shards: int, kept: type) -> Iterator[pa.RecordBatch]:
-    """One row for each shard: documents, digests for each, digests and tags, for (document, digests, tags)."""
+def _group_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each group of equal values begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
+
+
+def _spread(values: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """One value for each group, repeated for all its members."""
+    return np.repeat(values, np.diff(np.append(starts, length)))
+
+
+def _shared_anchors(docs: np.ndarray, tags: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Mask of the anchors (tag 1) that stand in another document, too."""
+    several = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
+    return _spread(several, starts, len(docs)) & (tags == 1)
+
+
+def _later_copies(docs: np.ndarray, tags: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Mask of the passages that a document with a smaller id has, too."""
+    return _spread(np.minimum.reduceat(docs, starts), starts, len(docs)) < docs
+
+
+def _anchor_witnesses(owner: np.ndarray, docs: np.ndarray, digests: np.ndarray, tags: np.ndarray, starts: np.ndarray):
+    """What other blocks must know of the runs in this one: at most two documents for each digest.
+
+    Anchors that two documents of the block share are settled, so only those of one document ask for an answer.
+    """
+    first, last = np.minimum.reduceat(owner, starts), np.maximum.reduceat(owner, starts)
+    several = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
+    asks = np.where(several, 0, np.maximum.reduceat(tags, starts)).astype(tags.dtype)
+    return (np.concatenate([first, last[several]]), np.concatenate([digests[starts], digests[starts][several]]),
+            np.concatenate([asks, asks[several]]))
+
+
+def _first_copies(owner: np.ndarray, docs: np.ndarray, digests: np.ndarray, tags: np.ndarray, starts: np.ndarray):
+    """The passages of each digest's first document in this block; all others are settled."""
+    open_ = ~_later_copies(docs, tags, starts)
+    return owner[open_], digests[open_], tags[open_]
+
+
+_PACKED_ROWS = "shard long, block long, docs binary, counts binary, digests binary, tags binary"
+
+
+def _pack(found: Iterator[tuple[int, np.ndarray, np.ndarray]], shards: int, kept: type, value: str,
+          pick: Callable, witnesses: Callable) -> Iterator[pa.RecordBatch]:
+    """Digests of many documents, packed into one row for each shard, for (document, digests, tags).
+
+    A block of documents is first searched by itself.  What ``pick`` finds
+    there goes on as a row without digests, and only ``witnesses`` of the
+    others meet those of other blocks.  So a passage that very many documents
+    share comes once or twice from each block, not once from each document.
+    """
+    first_block, number = TaskContext.get().partitionId() << 32, 0
     held, size = [], 0
 
     def flush() -> pa.RecordBatch:
-        docs = np.array([d for d, _, _ in held], np.int64)
-        owner = np.repeat(np.arange(len(held)), [len(g) for _, g, _ in held])
+        held.sort(key=lambda item: item[0])
+        ids = np.array([d for d, _, _ in held], np.int64)
         digests, tags = (np.concatenate([h[i] for h in held]) for i in (1, 2))
-        shard = (digests >> np.uint64(40)) % np.uint64(shards)
-        order = np.argsort(shard, kind="stable")
-        bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-        rows = {"shard": [], "docs": [], "counts": [], "digests": [], "tags": []}
-        for k in np.flatnonzero(np.diff(bounds)):
-            part = order[bounds[k]:bounds[k + 1]]
-            owners, counts = np.unique(owner[part], return_counts=True)
-            for name, value in zip(rows, (k, docs[owners].tobytes(), counts.astype(np.uint32).tobytes(),
-                                          digests[part].astype(kept).tobytes(), tags[part].tobytes())):
-                rows[name].append(value)
-        return pa.RecordBatch.from_pydict(rows, schema=pa.schema([("shard", pa.int64()), *((c, pa.binary()) for c in list(rows)[1:])]))
+        order = np.argsort(digests)
+        owner, digests, tags = np.repeat(np.arange(len(held)), [len(g) for _, g, _ in held])[order], digests[order], tags[order]
+        starts = _group_starts(digests)
+        settled = pick(ids[owner], tags, starts)
+        rows: dict[str, list] = {name.split()[0]: [] for name in _PACKED_ROWS.split(", ")}
+
+        def add(shard: int, owner: np.ndarray, digests: bytes, tags: bytes) -> None:
+            at = _group_starts(owner)
+            counts = np.diff(np.append(at, len(owner))).astype(np.uint32)
+            for name, cell in zip(rows, (shard, first_block + number, ids[owner[at]].tobytes(), counts.tobytes(), digests, tags)):
+                rows[name].append(cell)
+
+        if settled.any():
+            by_owner = np.flatnonzero(settled)[np.argsort(owner[settled])]
+            add(number % shards, owner[by_owner], b"", (digests.astype(kept) if value == "digests" else tags)[by_owner].tobytes())
+        owner, digests, tags = witnesses(owner, ids[owner], digests, tags, starts)
+        shard = (digests >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        order = np.argsort(shard << np.uint64(32) | owner.astype(np.uint64))
+        owner, digests, tags = owner[order], digests[order].astype(kept), tags[order]
+        bounds = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+        for k in np.flatnonzero(np.diff(bounds)).tolist():
+            part = slice(bounds[k], bounds[k + 1])
+            add(k, owner[part], digests[part].tobytes(), tags[part].tobytes())
+        return pa.RecordBatch.from_pydict(rows, schema=pa.schema(
+            [(name, pa.int64() if name in ("shard", "block") else pa.binary()) for name in rows]))
 
     for item in found:
         held.append(item)
         size += len(item[1])
         if size > PACKED:
             yield flush()
-            held, size = [], 0
+            held, size, number = [], 0, number + 1
     if held:
         yield flush()
 
 
-def _in_shards(packed: DataFrame, kept: type, tag: type, pick: Callable) -> DataFrame:
-    """Per document, the tags of the digests that ``pick`` chooses.
+def _search_shards(packed: DataFrame, kept: type, tag: type, value: str, pick: Callable) -> DataFrame:
+    """``doc`` and ``found``: per document, the digests or tags (``value``) that ``pick`` chooses.
 
-    ``pick`` gets the documents, tags and group starts of a shard's digests,
-    sorted by digest and document, and returns a mask.
+    Each shard answers every block with one row, and a block's answers are then told apart by document.
     """
+    answer = "block long, docs binary, counts binary, found binary"
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        docs = np.concatenate([np.repeat(np.frombuffer(d, np.int64), np.frombuffer(c, np.uint32)) for d, c in zip(rows["docs"], rows["counts"])])
-        digests = np.frombuffer(b"".join(rows["digests"]), kept)
-        tags = np.frombuffer(b"".join(rows["tags"]), tag)
-        order = np.argsort(digests, kind="stable")
-        starts = np.flatnonzero(np.append(True, np.diff(digests[order]) != 0)) if len(order) else np.zeros(0, int)
-        chosen = order[pick(docs[order], tags[order], starts, digests[order])]
-        chosen = chosen[np.argsort(docs[chosen], kind="stable")]
-        owners, first = np.unique(docs[chosen], return_index=True)
-        values = np.split(result_of(digests[chosen], tags[chosen]), first[1:]) if len(owners) else []
-        return pd.DataFrame({"doc": owners, "found": [v.tobytes() for v in values]})
-
-    result_of = (lambda digests, tags: digests) if tag is np.uint8 else (lambda digests, tags: tags)
-    return packed.groupBy("shard").applyInPandas(choose, "doc long, found binary")
-
-
-def _shared_anchors(docs: np.ndarray, tags: np.ndarray, starts: np.ndarray, digests: np.ndarray) -> np.ndarray:
-    """Anchors that stand in another document, too."""
-    size = np.diff(np.append(starts, len(docs)))
-    several = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts) if len(docs) else starts
-    return np.flatnonzero(np.repeat(several, size).astype(bool) & (tags == 1))
-
-
-def _later_copies(docs: np.ndarray, tags: np.ndarray, starts: np.ndarray, digests: np.ndarray) -> np.ndarray:
-    """Passages that a document with a smaller id has, too."""
-    if not len(docs):
-        return starts
-    return np.flatnonzero(np.repeat(np.minimum.reduceat(docs, starts), np.diff(np.append(starts, len(docs)))) < docs)
+        passed = rows[rows["digests"].str.len() == 0]
+        out = list(zip(passed["block"], passed["docs"], passed["counts"], passed["tags"]))
+        rows = rows[rows["digests"].str.len() > 0]
+        if len(rows):
+            docs = _documents(rows)
+            digests, tags = np.frombuffer(b"".join(rows["digests"]), kept), np.frombuffer(b"".join(rows["tags"]), tag)
+            order = np.argsort(digests)
+            chosen = np.sort(order[pick(docs[order], tags[order], _group_starts(digests[order]))])
+            values = (digests if value == "digests" else tags)[chosen]
+            ends = np.searchsorted(chosen, np.cumsum(rows["tags"].str.len() // np.dtype(tag).itemsize))
+            for block, start, end in zip(rows["block"], np.append(0, ends[:-1]), ends):
+                if end > start:
+                    at = _group_starts(own := docs[chosen[start:end]])
+                    counts = np.diff(np.append(at, len(own))).astype(np.uint32)
+                    out.append((block, own[at].tobytes(), counts.tobytes(), values[start:end].tobytes()))
+        return pd.DataFrame(out, columns=["block", "docs", "counts", "found"])
+
+    def by_document(rows: pd.DataFrame) -> pd.DataFrame:
+        docs = _documents(rows)
+        values = np.frombuffer(b"".join(rows["found"]), kept if value == "digests" else tag)
+        order = np.argsort(docs)
+        at = _group_starts(docs[order])
+        return pd.DataFrame({"doc": docs[order][at], "found": [v.tobytes() for v in np.split(values[order], at[1:])]})
+
+    answers = packed.groupBy("shard").applyInPandas(choose, answer)
+    return answers.groupBy("block").applyInPandas(by_document, "doc long, found binary")
+
+
+def _documents(rows: pd.DataFrame) -> np.ndarray:
+    """The document of each digest in packed rows."""
+    return np.repeat(np.frombuffer(b"".join(rows["docs"]), np.int64), np.frombuffer(b"".join(rows["counts"]), np.uint32))
 
 
 def _anchor_digests(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -164,10 +234,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = ((doc, *_anchor_digests(text.split())) for ids, block in row_blocks(batches) for doc, text in zip(ids, block))
-        yield from _pack((f for f in found if len(f[1])), shards, np.uint32)
+        yield from _pack((f for f in found if len(f[1])), shards, np.uint32, "digests", _shared_anchors, _anchor_witnesses)
 
-    packed = "shard long, docs binary, counts binary, digests binary, tags binary"
-    hits = _in_shards(texts.mapInArrow(anchors, packed), np.uint32, np.uint8, _shared_anchors)
+    hits = _search_shards(texts.mapInArrow(anchors, _PACKED_ROWS), np.uint32, np.uint8, "digests", _shared_anchors)
     hits = materialize(hits.groupBy("doc").agg(F.collect_list("found").alias("hits")), "shared-anchors")
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,9 +254,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                     if len(starts):
                         yield doc, runs[starts], starts.astype(np.uint32)
 
-        yield from _pack(around(), shards, np.uint64)
+        yield from _pack(around(), shards, np.uint64, "tags", _later_copies, _first_copies)
 
-    copies = _in_shards(texts.join(by_merge(hits), "doc").mapInArrow(passages, packed), np.uint64, np.uint32, _later_copies)
+    copies = _search_shards(texts.join(by_merge(hits), "doc").mapInArrow(passages, _PACKED_ROWS), np.uint64, np.uint32, "tags",
+                            _later_copies)
     copies = materialize(copies.groupBy(F.col("doc").alias("__doc")).agg(F.collect_list("found").alias("__found")), "later-copies")
 
     def clean(texts: pd.Series, found: pd.Series) -> pd.DataFrame:

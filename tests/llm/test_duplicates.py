@@ -103,3 +103,13 @@ def test_odd_rows_and_empty_tables(odd, empty):
         assert run(empty).count() == 0
     assert neardup.near_duplicates(odd).count() == odd.count()
     assert neardup.near_duplicates(empty).count() == 0
+
+
+def test_passage_that_all_documents_share_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SHARD_CHARS", 2000)
+    rng = random.Random(5)
+    shared = made_up(rng, 90)
+    rows = [(i, " ".join(made_up(rng, i % 7 * 10) + shared + [f"end{i}"])) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["n_removed"] for r in substrings.drop_repeated_passages(docs).collect()}
+    assert got == {i: 90 if i else 0 for i in range(60)}
