@@ -115,7 +115,7 @@ def _pack(found: Iterator[tuple[int, np.ndarray, np.ndarray]], shards: int, kept
     others meet those of other blocks.  So a passage that very many documents
     share comes once or twice from each block, not once from each document.
     """
-    first_block, number = TaskContext.get().partitionId() << 32, 0
+    partition, number = TaskContext.get().partitionId(), 0
     held, size = [], 0
 
     def flush() -> pa.RecordBatch:
@@ -131,12 +131,12 @@ def _pack(found: Iterator[tuple[int, np.ndarray, np.ndarray]], shards: int, kept
         def add(shard: int, owner: np.ndarray, digests: bytes, tags: bytes) -> None:
             at = _group_starts(owner)
             counts = np.diff(np.append(at, len(owner))).astype(np.uint32)
-            for name, cell in zip(rows, (shard, first_block + number, ids[owner[at]].tobytes(), counts.tobytes(), digests, tags)):
+            for name, cell in zip(rows, (shard, (partition << 32) + number, ids[owner[at]].tobytes(), counts.tobytes(), digests, tags)):
                 rows[name].append(cell)
 
         if settled.any():
             by_owner = np.flatnonzero(settled)[np.argsort(owner[settled])]
-            add(number % shards, owner[by_owner], b"", (digests.astype(kept) if value == "digests" else tags)[by_owner].tobytes())
+            add((partition + number) % shards, owner[by_owner], b"", (digests.astype(kept) if value == "digests" else tags)[by_owner].tobytes())
         owner, digests, tags = witnesses(owner, ids[owner], digests, tags, starts)
         shard = (digests >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
         order = np.argsort(shard << np.uint64(32) | owner.astype(np.uint64))
