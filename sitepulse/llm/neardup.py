@@ -7,8 +7,13 @@ favours texts that a few edits turn into each other.
 
 Texts with an equal sketch form a bucket.  Its members are not compared with
 each other but with the few that share most sketches with other texts.  Members
-that match none of them form smaller buckets, by one sketch more, until none
-is left.  Exact copies are one text from the start.
+that match none of them form smaller buckets, by one sketch more.  This links
+most copies cheaply, but not all: a bucket may still hold several groups.
+
+The texts of such buckets are then searched without gaps.  If the runs of all
+texts are put in one order, two similar texts share one of their first runs, a
+fifth of all.  With the rarest runs first, texts that merely have a long passage
+in common don't meet.  Exact copies are one text from the start.
 """
 
 from __future__ import annotations
@@ -31,6 +36,10 @@ SKETCHES = 16
 RUNS = 4
 #: Members of a bucket that the others are compared with.
 LEADERS = 3
+#: Characters of the texts in which common runs are counted.  It decides only how the runs are ordered, not what is found.
+COUNTED_CHARS = 1 << 25
+#: Pairs of texts that are compared first for two groups; if none is similar, 16 times as many follow, until all are done.
+FIRST_PAIRS = 4
 _SEEDS = np.random.default_rng(20).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -144,8 +153,100 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("doc", "leader", "one", "two").mapInArrow(compare, "doc long, leader long, same boolean")
 
 
-def find_links(texts: DataFrame, sketched: DataFrame) -> DataFrame:
-    """Pairs of similar texts (``doc``, ``leader``) that connect each group of near duplicates."""
+def _common_runs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Runs that stand in several of the texts, sorted, and in how many; of a sample if there are many texts."""
+    share = min(1.0, COUNTED_CHARS / max(texts.agg(F.sum(F.length("text"))).first()[0] or 0, 1))
+    sample = texts.where(F.pmod(F.xxhash64("doc"), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (block,) in row_blocks(batches):
+            runs, n = np.unique(np.concatenate([labelled_runs(run_digests(word_digests(t.split()), SHINGLE)) for t in block]), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"run": runs.view(np.int64), "n": n})
+
+    table = sample.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    runs = table["run"].to_numpy().view(np.uint64)
+    order = np.argsort(runs)
+    return runs[order], table["n"].to_numpy()[order]
+
+
+def first_runs(text: bytes, common: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The rarest runs of a text, of which any similar text has at least one among its own, and the number of all its runs."""
+    runs = labelled_runs(run_digests(word_digests(text.split()), SHINGLE))
+    n = np.zeros(len(runs), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, runs), len(common) - 1)
+        n = np.where(common[at] == runs, counts[at], 0)
+    least = int(np.ceil(SIMILARITY * len(runs) - 1e-9))
+    return runs[np.lexsort((runs, n))][:len(runs) - least + 1], len(runs)
+
+
+def _possible_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs from different groups that may be similar (``doc``, ``leader``) and how many first runs they ``share``.
+
+    ``texts`` has ``doc``, ``group`` and ``text``.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(_common_runs(texts))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, groups, block in row_blocks(batches):
+            found = [first_runs(t, *common.value) for t in block]
+            lengths = [len(r) for r, _ in found]
+            yield pa.RecordBatch.from_pydict({
+                "run": np.concatenate([r for r, _ in found]).view(np.int64), "doc": np.repeat(np.array(docs, np.int64), lengths),
+                "group": np.repeat(np.array(groups, np.int64), lengths), "size": np.repeat(np.array([n for _, n in found], np.int64), lengths),
+                "rest": np.concatenate([n - np.arange(len(r)) for r, n in found]).astype(np.int64)})
+
+    runs = materialize(texts.select("doc", "group", "text").mapInArrow(rarest, "run long, doc long, group long, size long, rest long"), "first-runs")
+    # of two texts from different groups, at least one is outside the largest group that has the run
+    largest = (runs.groupBy("run", "group").count().groupBy("run")
+               .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
+    runs = materialize(runs.join(by_merge(largest.select("run", "largest")), "run"), "shared-runs")
+    one = runs.where("group != largest").drop("largest")
+    two = runs.select("run", *[F.col(c).alias(f"{c}2") for c in ("doc", "group", "size", "rest")], (F.col("group") == F.col("largest")).alias("in_largest"))
+    # what both have from this run on must be enough
+    enough = F.least("rest", "rest2") >= F.ceil(SIMILARITY * (F.col("size") + F.col("size2")) / (1 + SIMILARITY) - 1e-9)
+    met = one.join(by_merge(two), "run").where((F.col("group") != F.col("group2")) & (F.col("in_largest") | (F.col("doc") < F.col("doc2"))) & enough)
+    return met.groupBy(F.least("doc", "doc2").alias("doc"), F.greatest("doc", "doc2").alias("leader")).agg(F.count("*").alias("share"))
+
+
+def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose texts are in different groups, with both groups (``low``, ``high``)."""
+    for c in ("doc", "leader"):
+        pairs = pairs.join(by_merge(groups.select(F.col("doc").alias(c), F.col("group").alias(f"{c}_group"))), c, "left")
+    one, two = (F.coalesce(f"{c}_group", c) for c in ("doc", "leader"))
+    return pairs.where(one != two).withColumns({"low": F.least(one, two), "high": F.greatest(one, two)}).drop("doc_group", "leader_group")
+
+
+def find_groups(texts: DataFrame, sketched: DataFrame) -> DataFrame:
+    """The group of each text that has near duplicates: ``doc``, ``group``."""
+    links, buckets, texts = find_links(texts, sketched)
+    groups = connect(links)
+    placed = buckets.join(by_merge(groups), "doc", "left").select("doc", "bucket", F.coalesce("group", "doc").alias("group"))
+    several = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("bucket")
+    unsettled, n = materialize_counted(placed.join(by_merge(several), "bucket", "left_semi").select("doc", "group").distinct(), "unsettled-texts")
+    if not n:
+        return groups
+    pairs = _with_groups(_possible_pairs(texts.join(by_merge(unsettled), "doc")), groups)
+    place = F.row_number().over(Window.partitionBy("low", "high").orderBy(F.col("share").desc(), "doc", "leader"))
+    pairs, left = materialize_counted(pairs.select("doc", "leader", place.alias("place")), "possible-pairs")
+    most = FIRST_PAIRS
+    while left:
+        checked = materialize(_verify(pairs.where(F.col("place") <= most).select("doc", "leader"), texts), "checked-pairs")
+        good = checked.where("same").select("doc", "leader")
+        if not good.isEmpty():
+            links = links.union(good)
+            groups = connect(links)
+        rest = _with_groups(pairs.where(F.col("place") > most), groups).select("doc", "leader", "place")
+        pairs, left = materialize_counted(rest, "possible-pairs")
+        most *= 16
+    return groups
+
+
+def find_links(texts: DataFrame, sketched: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pairs of similar texts (``doc``, ``leader``) that connect most near duplicates.
+
+    Also returns all buckets (``doc``, ``bucket``) and the texts in them.
+    """
     members = sketched.select("doc", F.posexplode("sketches").alias("number", "bucket"), "sketches")
     links = None
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -153,6 +254,7 @@ def find_links(texts: DataFrame, sketched: DataFrame) -> DataFrame:
     weight = members.groupBy("doc").agg(F.sum("size").alias("weight"))
     members = materialize(members.join(weight, "doc").select("doc", "number", "bucket", "sketches", "weight"), "sketch-members")
     texts = materialize(texts.join(by_merge(weight.select("doc")), "doc", "left_semi"), "sketch-texts")
+    buckets = members.select("doc", "bucket")
     for turn in range(1, SKETCHES + 1):
         order = Window.partitionBy("bucket").orderBy(F.col("weight").desc(), "doc")
         leaders = (members.select("bucket", "weight", "doc").withColumn("place", F.row_number().over(order))
@@ -173,7 +275,7 @@ def find_links(texts: DataFrame, sketched: DataFrame) -> DataFrame:
         members, left = materialize_counted(finer.join(several, "bucket", "left_semi"), "sketch-members")
         if not left:
             break
-    return links if links is not None else texts.select("doc", F.col("doc").alias("leader")).limit(0)
+    return links if links is not None else texts.select("doc", F.col("doc").alias("leader")).limit(0), buckets, texts
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -206,7 +308,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies = sketched.groupBy("digest").agg(F.min("doc").alias("first"))
     # joined by id as well, so that the copies of one text are spread over the tasks
     firsts = materialize(sketched.join(copies.withColumnRenamed("first", "doc"), ["digest", "doc"]).dropDuplicates(["doc"]), "first-copies")
-    groups = connect(find_links(worded.dropDuplicates(["doc"]), firsts.where("size(sketches) > 0").select("doc", "sketches")))
+    groups = find_groups(worded.dropDuplicates(["doc"]), firsts.where("size(sketches) > 0").select("doc", "sketches"))
     of_text = copies.join(groups, copies["first"] == groups["doc"], "left").select("digest", F.coalesce("group", "first").alias("group"))
     grouped = sketched.select("doc", "digest").join(of_text, "digest").select("doc", "group")
     alone = texts.where(~F.coalesce(has_word, F.lit(False))).select("doc", F.col("doc").alias("group"))

@@ -95,6 +95,16 @@ def test_near_duplicates_are_grouped(spark):
     assert got == expected
 
 
+def test_pairs_among_many_texts_with_a_long_common_passage(spark):
+    rng = random.Random(11)
+    common, rows = made_up(rng, 250), []
+    for pair in range(100):  # two texts of a pair are 0.82 alike, all others 0.71
+        both = made_up(rng, 20)
+        rows += [(2 * pair + k, " ".join(common + both + made_up(rng, 30))) for k in range(2)]
+    got = {r["doc_id"]: r["group_id"] for r in neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i // 2 * 2 for i in range(200)}
+
+
 def test_odd_rows_and_empty_tables(odd, empty):
     for run in (lines.drop_repeated_lines, substrings.drop_repeated_passages):
         result = run(odd)
