@@ -74,9 +74,10 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_corpus_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without passages of 50 words that an earlier document has."""
+    """All documents without passages of 50 words that an earlier document has; the digest is of the words joined by one space."""
     kept = substrings.drop_repeated_passages(read_corpus(spark, data_dir).select("doc_id", "text"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("text", r"[ \t\n\r\x0B\f]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

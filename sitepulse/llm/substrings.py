@@ -15,6 +15,7 @@ a passage that a third of all documents share doesn't meet in one place.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.corpus import by_merge, row_blocks
+from sitepulse.llm.corpus import ASCII_SPACE, by_merge, row_blocks
 from sitepulse.operators.joins import materialize
 
 PASSAGE = 50
@@ -34,6 +35,7 @@ SHARD_CHARS = 16 << 20
 #: Digests that a task gathers before it packs them into one row for each shard.
 PACKED = 1 << 21
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_WORD = re.compile(b"[^" + re.escape(ASCII_SPACE) + b"]+")
 
 
 def word_digests(words: list[bytes]) -> np.ndarray:
@@ -206,15 +208,22 @@ def _anchor_digests(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _without(text: str | None, found: np.ndarray | None) -> tuple[str, int, int]:
-    words = text.encode("utf-8", "replace").split() if text else []
+    if not text or found is None:
+        return text or "", len(text.encode("utf-8", "replace").split()) if text else 0, 0
+    whole = text.encode("utf-8", "replace")
+    words = [m.span() for m in _WORD.finditer(whole)]
     change = np.zeros(len(words) + 1, np.int64)
-    for starts in () if found is None else found:
+    for starts in found:
         starts = np.frombuffer(starts, np.uint32)
         np.add.at(change, starts, 1)
         np.add.at(change, starts + PASSAGE, -1)
     gone = np.cumsum(change[:-1]) > 0
-    kept = [w for w, g in zip(words, gone.tolist()) if not g] if gone.any() else words
-    return b" ".join(kept).decode("utf-8"), len(words), len(words) - len(kept)
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]]))).tolist()
+    kept, at = [], 0
+    for first, end in zip(edges[::2], edges[1::2]):
+        kept.append(whole[at:words[first][0]])
+        at = words[end - 1][1]
+    return b"".join([*kept, whole[at:]]).decode("utf-8"), len(words), int(gone.sum())
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -222,8 +231,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """``docs`` without the words of passages that a document with a smaller id has.
 
     A passage is 50 consecutive words of one document; words are cut at ASCII
-    white space and joined by one space in the result.  Passages are judged on
-    the texts as given.  All columns are kept, ``words_col`` and
+    white space.  A passage goes with the white space inside it; everything
+    else, line breaks and indentation included, stays as it is.  Passages are
+    judged on the texts as given.  All columns are kept, ``words_col`` and
     ``removed_col`` are added.  Null texts become empty.  Ids must be whole
     numbers; rows that share an id are never copies of each other, and rows
     without id keep their words.

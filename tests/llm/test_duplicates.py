@@ -65,6 +65,14 @@ def test_passages_against_brute_force(spark):
     assert got[50]["text"] == "" and got[None]["n_removed"] == 0
 
 
+def test_white_space_outside_removed_passages_stays(spark):
+    passage = "\n".join(made_up(random.Random(7), 60))
+    texts = [f"Title\n\n  {passage}\n", f"\tOther title\n\n{passage}\n\n  the end\n", " a\n\n  b  \n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in substrings.drop_repeated_passages(docs).collect()}
+    assert got == {0: texts[0], 1: "\tOther title\n\n\n\n  the end\n", 2: texts[2]}
+
+
 def test_aligned_runs_against_full_table():
     rng = np.random.default_rng(1)
     for _ in range(60):
