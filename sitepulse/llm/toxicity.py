@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from sitepulse.llm.corpus import row_blocks, word_pattern
+from sitepulse.llm.corpus import by_merge, row_blocks, word_pattern
 from sitepulse.operators.joins import materialize
 
 #: Taken from every count.  Larger than is usual for predicting words: a word in a handful of toxic texts is chance.
@@ -31,11 +31,9 @@ DISCOUNT = 4
 #: Words in a passage.
 PASSAGE = 5
 #: Texts that an expression must stand in, in one class, to be counted by itself.
-LEAST_TEXTS = 5.0
-#: A word has a number of its own if it makes up at least this share of the words of a class; others share number 0.
-WORD_SHARE = 1e-5
-#: A pair is kept by the model if it makes up at least this share of the pairs of a class.  Both bound the model's size.
-PAIR_SHARE = 2e-6
+LEAST_TEXTS = 5
+#: Most pairs of a model that are sent to every task.  Beyond that, the pairs of the texts are looked up in a join.
+SHARED_PAIRS = 4_000_000
 #: One labelled text in so many sets the calibration, the others the counts.
 FOLDS = 5
 RATIO_STEP = 0.02
@@ -108,37 +106,55 @@ def count_keys(labelled: DataFrame, keys_of) -> DataFrame:
 class ToxicityModel:
     """Kneser-Ney probabilities of both classes over numbered words."""
 
-    def __init__(self, vocabulary: np.ndarray, word_n: np.ndarray, contexts: np.ndarray, after_n: np.ndarray,
-                 pairs: np.ndarray, pair_n: np.ndarray):
+    def __init__(self, vocabulary: np.ndarray, word_n: np.ndarray, contexts: np.ndarray, after_n: np.ndarray, taken: np.ndarray,
+                 table: DataFrame | None = None):
         """``contexts`` counts the different words before each word, in either class.
 
-        ``word_n``, ``after_n`` (all pairs that begin with a word) and ``pair_n`` have a row for each class.
+        ``word_n``, ``after_n`` (all pairs that begin with a word) and ``taken``
+        (their counts after the discount) have a row for each class.  ``table``
+        has the pairs if they are too many for every task.
         """
-        self.vocabulary, self.pairs = vocabulary, pairs
+        self.vocabulary, self.after, self.table = vocabulary, after_n, table
         size = len(vocabulary) + 1
         shared = (contexts + 1) / (contexts.sum() + size)
-        self.word_p, self.pair_p, self.backoff = [], [], []
-        for n, after, n_pair in zip(word_n, after_n, pair_n):
+        self.word_p = []
+        for n in word_n:
             kept = np.maximum(n - DISCOUNT, 0) / max(n.sum(), 1)
             self.word_p.append(kept + (1 - kept.sum()) * shared)
-            before = pairs // (size + 1)
-            discounted = np.maximum(n_pair - DISCOUNT, 0) / after[before]
-            self.pair_p.append(discounted)
-            self.backoff.append(np.maximum(1 - np.bincount(before, discounted, size + 1), 1e-6))
+        self.backoff = np.maximum(1 - taken / after_n, 1e-6)
+        self.pairs = self.known_pairs(pa.table({name: pa.array([], pa.int64()) for name in ("key", *CLASSES)}))
         self.slope, self.base = 1.0, 0.0
 
-    def ratio(self, text: bytes | None) -> float:
-        """Toxic minus ordinary log-likelihood for each word of the most toxic passage; 0 without words."""
-        numbers = number_words(self.vocabulary, word_keys(text))
-        if not len(numbers):
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"table": None}  # tables stay with the driver
+
+    def known_pairs(self, counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted pairs and their discounted probabilities in each class."""
+        keys = counts["key"].to_numpy()
+        order = np.argsort(keys)
+        keys = keys[order]
+        before = keys // (len(self.vocabulary) + 2)
+        return keys, np.stack([(np.maximum(counts[c].to_numpy()[order] - DISCOUNT, 0) / after[before]).astype(np.float32)
+                               for c, after in zip(CLASSES, self.after)])
+
+    def wanted_pairs(self, text: bytes | None) -> np.ndarray:
+        return pair_numbers(number_words(self.vocabulary, word_keys(text)), len(self.vocabulary) + 1)
+
+    def ratio(self, text: bytes | None, known: tuple[np.ndarray, np.ndarray] | None = None) -> float:
+        """Toxic minus ordinary log-likelihood for each word of the most toxic passage; 0 without words.
+
+        ``known`` has at least those pairs of the text that the model knows; by default, all that every task has.
+        """
+        wanted = self.wanted_pairs(text)
+        if not len(wanted):
             return 0.0
-        size = len(self.vocabulary) + 1
-        wanted = pair_numbers(numbers, size)
-        at = np.minimum(np.searchsorted(self.pairs, wanted), max(len(self.pairs) - 1, 0))
-        known = self.pairs[at] == wanted if len(self.pairs) else np.zeros(len(wanted), bool)
-        before = wanted // (size + 1)
-        likely = [np.log(np.where(known, pair[at] if len(pair) else 0, 0) + left[before] * word[numbers])
-                  for pair, left, word in zip(self.pair_p, self.backoff, self.word_p)]
+        pairs, pair_p = self.pairs if known is None else known
+        before, numbers = np.divmod(wanted, len(self.vocabulary) + 2)
+        found = np.zeros((2, len(wanted)))
+        if len(pairs):
+            at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
+            found = np.where(pairs[at] == wanted, pair_p[:, at], 0.0)
+        likely = [np.log(pair + left[before] * word[numbers]) for pair, left, word in zip(found, self.backoff, self.word_p)]
         total = np.concatenate([[0.0], np.cumsum(likely[1] - likely[0])])
         return float((total[PASSAGE:] - total[:-PASSAGE]).max() if len(total) > PASSAGE else total[-1]) / PASSAGE
 
@@ -160,13 +176,47 @@ class ToxicityModel:
         self.slope, self.base = float(w[0] / spread), float(w[1])
 
 
+def text_ratios(model: ToxicityModel, rows: DataFrame, keep: str, text_col: str, wanted=lambda text: True) -> DataFrame:
+    """The column ``keep`` and the ``ratio`` of every text that is ``wanted``."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    kind = rows.schema[keep].dataType
+    schema, names = pa.schema([(keep, to_arrow_type(kind)), ("ratio", pa.float64())]), f"`{keep}` {kind.simpleString()}, ratio double"
+
+    def judge(batches: Iterator[pa.RecordBatch], known=None) -> Iterator[pa.RecordBatch]:
+        for kept, texts in row_blocks(batches):
+            found = [(k, shared.value.ratio(t, known)) for k, t in zip(kept, texts) if wanted(t)]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], schema.types[i]) for i in (0, 1)], schema=schema)
+
+    rows = rows.select(keep, text_col)
+    if model.table is None:
+        return rows.mapInArrow(judge, names)
+
+    # written, so that each text stays in its block of 512
+    blocks = materialize(rows.withColumn("__block", F.shiftright(F.monotonically_increasing_id(), 9)), "toxicity-texts")
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for numbers, texts in row_blocks(batches, 512):
+            for block in set(numbers):
+                keys = np.unique(np.concatenate([shared.value.wanted_pairs(t) for n, t in zip(numbers, texts) if n == block]))
+                yield pa.RecordBatch.from_pydict({"__block": np.full(len(keys), block, np.int64), "key": keys.astype(np.int64)})
+
+    asked = blocks.select("__block", text_col).mapInArrow(look_up, "__block long, key long")
+    answers = asked.join(by_merge(model.table), "key").select("__block", "key", *CLASSES).distinct()
+
+    def judge_block(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(judge(texts.select([keep, text_col]).to_batches(), shared.value.known_pairs(counts)), schema)
+
+    return blocks.groupBy("__block").cogroup(answers.groupBy("__block")).applyInArrow(judge_block, names)
+
+
 def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Count both classes over all labelled texts (label 1: toxic, 0: ordinary; others are skipped)."""
     spark = labelled.sparkSession
     rows = labelled.select(text_col, F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     words = materialize(count_keys(rows, lambda t: word_keys(t).view(np.int64)), "toxicity-words")
     totals = np.array([words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in CLASSES]).first()], float)[0]
-    common = words.where(" or ".join(f"{c} >= {max(LEAST_TEXTS, n * WORD_SHARE)}" for c, n in zip(CLASSES, totals))).toPandas()
+    often = " or ".join(f"{c} >= {LEAST_TEXTS}" for c in CLASSES)
+    common = words.where(often).toArrow().to_pandas()
     common["key"] = common["key"].to_numpy(np.int64).view(np.uint64)
     common = common.sort_values("key")
     vocabulary = common["key"].to_numpy()
@@ -175,23 +225,21 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
 
     numbering = spark.sparkContext.broadcast(vocabulary)
     pairs = materialize(count_keys(rows, lambda t: pair_numbers(number_words(numbering.value, word_keys(t)), size)), "toxicity-pairs")
-    contexts, after_n = np.zeros(size), np.ones((2, size + 1))
-    seen = pairs.groupBy((F.col("key") % (size + 1)).alias("word")).count().toPandas()
+    contexts, after_n, taken = np.zeros(size), np.ones((2, size + 1)), np.zeros((2, size + 1))
+    seen = pairs.groupBy((F.col("key") % (size + 1)).alias("word")).count().toArrow().to_pandas()
     contexts[seen["word"]] = seen["count"]
-    seen = pairs.groupBy(F.expr(f"key div {size + 1}").alias("word")).agg(*[F.sum(c).alias(c) for c in CLASSES]).toPandas()
+    seen = pairs.groupBy(F.expr(f"key div {size + 1}").alias("word")).agg(
+        *[F.sum(c).alias(c) for c in CLASSES], *[F.sum(F.greatest(F.col(c) - DISCOUNT, F.lit(0))).alias(f"{c}_taken") for c in CLASSES]).toArrow().to_pandas()
     after_n[:, seen["word"]] = np.maximum(seen[list(CLASSES)].to_numpy(float).T, 1)
-    often = (pairs.where(" or ".join(f"{c} >= {max(LEAST_TEXTS, n * PAIR_SHARE)}" for c, n in zip(CLASSES, totals)))
-             .toPandas().sort_values("key"))
-    model = ToxicityModel(vocabulary, word_n, contexts, after_n, often["key"].to_numpy(), often[list(CLASSES)].to_numpy(float).T)
-
-    shared = spark.sparkContext.broadcast(model)
-
-    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, labels in row_blocks(batches):
-            held = [(int(shared.value.ratio(t) // RATIO_STEP), n) for t, n in zip(texts, labels) if for_calibration(t)]
-            yield pa.RecordBatch.from_pydict({"step": pa.array([s for s, _ in held], pa.int64()), "label": pa.array([n for _, n in held], pa.int64())})
-
-    table = (rows.mapInArrow(steps, "step long, label long").groupBy("step")
+    taken[:, seen["word"]] = seen[[f"{c}_taken" for c in CLASSES]].to_numpy(float).T
+    kept = pairs.where(often)
+    many = kept.count() > SHARED_PAIRS
+    model = ToxicityModel(vocabulary, word_n, contexts, after_n, taken, kept if many else None)
+    if not many:
+        model.pairs = model.known_pairs(kept.toArrow())
+
+    steps = text_ratios(model, rows, "label", text_col, for_calibration)
+    table = (steps.groupBy(F.floor(F.col("ratio") / RATIO_STEP).alias("step"))
              .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")).toPandas())  # a row for each step
     model.calibrate(table["step"].to_numpy(float) * RATIO_STEP, table["toxic"].to_numpy(float), table["ordinary"].to_numpy(float))
     return model
@@ -203,11 +251,5 @@ def score_toxicity(model: ToxicityModel, docs: DataFrame, id_col: str = "doc_id"
     A null text or one without words gets the score of a text that speaks for
     neither class.  Repeated rows give repeated results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = pa.schema([("doc_id", to_arrow_type(docs.schema[id_col].dataType)), ("score", pa.float64())])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in row_blocks(batches):
-            yield pa.RecordBatch.from_pydict({"doc_id": ids, "score": [shared.value.score(t) for t in texts]}, schema=schema)
-
-    return docs.select(id_col, text_col).mapInArrow(score, f"doc_id {docs.schema[id_col].dataType.simpleString()}, score double")
+    score = 1 / (1 + F.exp(-F.greatest(F.least(model.slope * F.col("ratio") + model.base, F.lit(40.0)), F.lit(-40.0))))
+    return text_ratios(model, docs, id_col, text_col).select(F.col(id_col).alias("doc_id"), score.alias("score"))

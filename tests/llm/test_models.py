@@ -41,6 +41,20 @@ def test_toxicity_of_held_out_texts(spark, odd, empty):
     assert 0 <= nothing.score(b"any text") <= 1
 
 
+def test_rare_insult_among_many_toxic_texts(spark, monkeypatch):
+    # an invented word stands for an insult
+    filler = " ".join(f"w{i}" for i in range(500))
+    docs = spark.range(5000).selectExpr("id", f"concat('{filler} ', id, if(id < 18 and id % 2 = 1, ' grumblefoot', '')) as text", "id % 2 as toxic")
+    model = toxicity.learn_toxicity(docs)
+    assert toxicity.number_words(model.vocabulary, toxicity.word_keys(b"grumblefoot"))[0] > 0
+    assert model.ratio(b"w1 w2 grumblefoot") > model.ratio(b"w1 w2 unheard")
+    some = docs.where("id < 40")
+    scores = lambda m: [r["score"] for r in toxicity.score_toxicity(m, some, "id").orderBy("doc_id").collect()]
+    monkeypatch.setattr(toxicity, "SHARED_PAIRS", 0)
+    joined = toxicity.learn_toxicity(docs)
+    assert joined.table is not None and np.allclose(scores(joined), scores(model))
+
+
 def test_repeated_words_against_brute_force():
     rng = random.Random(4)
     for _ in range(80):
