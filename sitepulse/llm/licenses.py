@@ -50,6 +50,17 @@ class Match(NamedTuple):
     score: float
 
 
+def _all_places(pattern, words: str, low: int, high: int) -> list:
+    """All matches in a part of ``words``: the best one, then those before and after it."""
+    found, parts = [], [(low, high)]
+    while parts:
+        low, high = parts.pop()
+        if low < high and (m := pattern.search(words, low, high)):
+            found.append(m)
+            parts += [(low, m.start()), (m.end(), high)]
+    return sorted(found, key=lambda m: m.start())
+
+
 class NoticeSearch:
     """Exact phrases and fuzzy notices over lower-case words joined by spaces."""
 
@@ -96,7 +107,7 @@ class NoticeSearch:
         for k, spans in places.items():
             notice, label, _, pattern = self.notices[k]
             for low, high in spans:
-                for m in pattern.finditer(words, low, high):
+                for m in _all_places(pattern, words, low, high):
                     edits = sum(m.fuzzy_counts)
                     first = words.count(" ", 0, m.start() + (words[m.start()] == " ")) - 1
                     found.append(Match(label, first, first + m.group().strip().count(" "), edits, False, 1 - edits / len(notice)))

@@ -87,6 +87,13 @@ def test_license_notices(spark, odd, empty):
     assert licenses.scan_licenses(odd).count() == odd.count() and licenses.scan_licenses(empty).count() == 0
 
 
+def test_misspelt_notice_before_an_exact_copy():
+    # the spelling mistakes are deliberate
+    search = licenses.NoticeSearch({}, licenses.NOTICES).search
+    found = search(" released undr the mit licence released under the mit license released under teh mit license ")
+    assert [(m.label, m.first_word, m.errors > 0) for m in found] == [("mit", 0, True), ("mit", 5, False), ("mit", 10, True)]
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(20, 16))
