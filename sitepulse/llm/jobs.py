@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm import bpe, language, licenses, lines, neardup, neighbours, packing, quality, substrings, toxicity
+from sitepulse.llm import (bpe, clustering, language, licenses, lines, neardup, neighbours, packing, phrases, quality, substrings,
+                           token_counts, toxicity)
 from sitepulse.llm.corpus import bounded_labels, read_corpus
 
 
@@ -83,3 +84,22 @@ def drop_corpus_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of all documents."""
     return neardup.near_duplicates(read_corpus(spark, data_dir))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of all embeddings after five rounds, from starting vectors picked by a hash of their id."""
+    rows = read_corpus(spark, data_dir, "embeddings")
+    return clustering.cluster_vectors(rows, 40, 5, lambda i: F.sha2(F.concat(F.lit("2:"), i.cast("string")).cast("binary"), 256))
+
+
+def mine_corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return phrases.mine_collocations(read_corpus(spark, data_dir))
+
+
+def count_corpus_tokens(spark: SparkSession, data_dir: str, window: int = 1024) -> DataFrame:
+    """Bytes and tokens of all documents, and how many characters of each fit a window."""
+    counts = token_counts.count_prefix_tokens(read_corpus(spark, data_dir), packing.default_tokenizer())
+    tokens = token_counts.tokens_within_chars(F.col("prefix_tokens"), F.size("prefix_tokens"))
+    return counts.select("doc_id", "n_bytes", tokens.alias("n_tokens"), (tokens > window).alias("over_limit"),
+                         token_counts.chars_within_tokens(F.col("prefix_tokens"), window).alias("chars_in_limit"))

@@ -57,6 +57,15 @@ _OTHERS = [b for b in range(256) if b not in _PRINTABLE]
 _BYTES = {chr(b): b for b in _PRINTABLE} | {chr(256 + k): b for k, b in enumerate(_OTHERS)}
 
 
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], list[str]]:
+    """Merge ranks by byte string, and the strings of special tokens, of a byte-level BPE file of the ``tokenizers`` library."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    return {bytes(map(_BYTES.__getitem__, token)): i for token, i in tokenizer.get_vocab().items() if token not in special}, special
+
+
 @functools.lru_cache(maxsize=1)
 def tokenizer_encoder(path: str) -> ChunkEncoder:
     """Encoder for a byte-level BPE file of the ``tokenizers`` library, with the ids that library gives.
@@ -66,10 +75,7 @@ def tokenizer_encoder(path: str) -> ChunkEncoder:
     byte-level vocabularies have them.  One encoder is kept for each worker.  Special tokens in a text are plain text.
     """
     import tiktoken
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
-    ranks = {bytes(map(_BYTES.__getitem__, token)): i for token, i in tokenizer.get_vocab().items() if token not in special}
+    ranks, _ = read_vocabulary(path)
     encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return ChunkEncoder(lambda chunks: list(map(encoding.encode_ordinary, chunks)))
