@@ -29,7 +29,7 @@ from sitepulse.operators.joins import join_small, materialize, materialize_count
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _TRANSLATE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + PIECE_ENDS + b"\t", b"abcdefghijklmnopqrstuvwxyz" + b"." * 10 + b" ")
 #: Words that a task counts at a time.
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 #: Share of the documents that proposes phrases.
 SAMPLE_SHARE = 0.1
 #: Bits of a phrase filter: 16 for each phrase, within these bounds.  A fuller filter lets more phrases be counted.
@@ -88,34 +88,50 @@ def build_filter(phrases: DataFrame, rows: int) -> PhraseFilter:
 
 
 class _Words(dict):
-    """Numbers for the words of one language; each new word joins ``names``.  0 ends a piece."""
+    """Numbers for the words of one language in a block; 0 ends a piece."""
 
-    def __init__(self, names: list[bytes]):
+    def __init__(self, lang: int, names: list[bytes], of_word: list[int]):
         super().__init__({b".": 0})
-        self._names = names
+        self._lang, self._names, self._of_word = lang, names, of_word
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self._names)
         self._names.append(word)
+        self._of_word.append(self._lang)
         return number
 
 
-def _count_block(texts: dict[bytes, list[list[bytes]]], longest: int, known: PhraseFilter | None,
-                 counted: PhraseFilter | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases in a block of texts that ``known`` admits and ``counted`` did not.
+class Block:
+    """Texts as numbers of their words, until they are counted."""
+
+    def __init__(self):
+        self.size, self._names, self._of_word = 0, [b""], [0]
+        self._known: dict[bytes, _Words] = {}
+        self._runs: list[np.ndarray] = []
+
+    def add(self, lang: bytes, text: bytes) -> None:
+        words = text.translate(_TRANSLATE).replace(b".", b" . ").split()
+        words.append(b".")
+        if lang not in self._known:
+            self._known[lang] = _Words(len(self._known), self._names, self._of_word)
+        self._runs.append(np.fromiter(map(self._known[lang].__getitem__, words), np.int32, len(words)))
+        self.size += len(words)
+
+    def count(self, longest: int, known: PhraseFilter | None, counted: PhraseFilter | None) -> Iterator[pa.RecordBatch]:
+        """Counts of the phrases that ``known`` admits and ``counted`` did not.
+
+        A phrase is admitted when both its parts, without its last and without
+        its first word, are admitted and in the filter.  Without filters, all are.
+        """
+        ids, of_word = np.concatenate(self._runs).astype(np.int64), np.array(self._of_word)
+        names, keys = self._names, list(self._known)
+        hashes = np.array([0, *(_word_hash(keys[lang], word) for lang, word in zip(self._of_word[1:], names[1:]))], np.uint64)
+        yield from _count_grams(ids, names, hashes, of_word, keys, longest, known, counted)
 
-    ``texts`` holds the words of each text by language.  A phrase is admitted
-    when both its parts, without its last and without its first word, are
-    admitted and in the filter.  Without filters, all are.
-    """
-    names, runs, langs = [b""], [], [0]
-    for number, found in enumerate(texts.values()):
-        words = _Words(names)
-        runs += [np.fromiter(map(words.__getitem__, text), np.int64, len(text)) for text in found]
-        langs += [number] * (len(names) - len(langs))
-    ids, of_word, keys = np.concatenate(runs), np.array(langs), list(texts)
-    hashes = np.array([0, *(_word_hash(keys[lang], word) for lang, word in zip(langs[1:], names[1:]))], np.uint64)
 
+def _count_grams(ids: np.ndarray, names: list[bytes], hashes: np.ndarray, of_word: np.ndarray, keys: list[bytes], longest: int,
+                 known: PhraseFilter | None, counted: PhraseFilter | None) -> Iterator[pa.RecordBatch]:
+    """Counts by phrase for texts in a row, given each word's name, hash and language (a place in ``keys``)."""
     def rows(which, phrases, counts) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()).take(pa.array(which)), phrases, pa.array(counts)],
                                           ["lang", "phrase", "n"])
@@ -156,18 +172,15 @@ def count_phrases(texts: DataFrame, longest: int, known: PhraseFilter | None = N
     an earlier pass are left out.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = {}, 0
+        block = Block()
         for langs, found in row_blocks(batches):
             for lang, text in zip(langs, found):
-                words = text.translate(_TRANSLATE).replace(b".", b" . ").split()
-                words.append(b".")
-                held.setdefault(lang, []).append(words)
-                size += len(words)
-                if size >= BLOCK_WORDS:
-                    yield from _count_block(held, longest, known, counted)
-                    held, size = {}, 0
-        if held:
-            yield from _count_block(held, longest, known, counted)
+                block.add(lang, text)
+                if block.size >= BLOCK_WORDS:
+                    yield from block.count(longest, known, counted)
+                    block = Block()
+        if block.size:
+            yield from block.count(longest, known, counted)
 
     found = texts.select("lang", "text").mapInArrow(count, "lang binary, phrase binary, n long")
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).select(

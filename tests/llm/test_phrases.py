@@ -60,14 +60,13 @@ def test_a_border_failure_opens_further_passes(spark):
     assert found.count() == 1 + 5 + 4 + 3 + 2 + 1
 
 
-def test_blocks_add_up(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "BLOCK_WORDS", 50)
+def test_blocks_add_up(spark):
     texts = [(lang or "und", text) for lang, text in made_up(50, 4)]
-    docs = [([lang.encode()], [text.encode()]) for lang, text in texts]
     blocks = Counter()
-    for (lang,), (text,) in docs:
-        words = text.translate(phrases._TRANSLATE).replace(b".", b" . ").split() + [b"."]
-        for batch in phrases._count_block({lang: [words]}, 3, None, None):
+    for lang, text in texts:
+        block = phrases.Block()
+        block.add(lang.encode(), text.encode())
+        for batch in block.count(3, None, None):
             for row in batch.to_pylist():
                 blocks[row["lang"].decode(), row["phrase"].decode()] += row["n"]
     whole = phrases.count_phrases(spark.createDataFrame(texts, "lang string, text string"), 3)
