@@ -55,16 +55,16 @@ def numeric_measure_table(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return spark.createDataFrame(numeric_measures(payload), "column string, dtype string")
 
 
-def to_readings(events: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Unpivot flat events into one row per event and usable measure.
+def to_readings(events: DataFrame, measures: Sequence[str] = MEASURES, keep: Sequence[str] = ()) -> DataFrame:
+    """Unpivot flat events into one row per event and usable measure, with the columns to ``keep``.
 
     Null, NaN and infinite values are dropped; repeated events give repeated
     readings; a reading with a null ``ts`` is kept.
     """
-    ids = ["event_id", "device_id", "device_type", "ts"]
+    ids = ["event_id", "device_id", "device_type", "ts", *keep]
     long = events.select(*ids, *[F.col(m).cast("double").alias(m) for m in measures]).unpivot(
         ids, list(measures), "sensor", "value")
-    return long.where(is_finite("value")).select(*READING_COLUMNS)
+    return long.where(is_finite("value")).select(*READING_COLUMNS, *keep)
 
 
 def all_numeric_readings(docs: DataFrame) -> DataFrame:

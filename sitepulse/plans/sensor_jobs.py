@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sitepulse.operators import detection, events, profiling, quality, robust
 from sitepulse.operators.joins import materialize_counted
 from sitepulse.session import work_path
-from sitepulse.sinks.tables import replace_partitioned, read_back, write_table
+from sitepulse.sinks.tables import read_back, write_table
 from sitepulse.sources.tables import load_sensor_docs as _load, read_table, table_path
 
 DEFAULT_DEVICE_TYPES = ("humidity_sensor", "luminosity_sensor", "temperature_sensor", "counter")
@@ -169,28 +169,13 @@ def approx_series_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_quantiles(_readings(spark, data_dir))
 
 
-# ---------------------------------------------------------------- validation and ingestion
+# ---------------------------------------------------------------- validation
 
 def quarantine_sensor_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows that fail validation, with the first failed check."""
     return quality.quarantine(_docs(spark, data_dir))
 
 
-def ingest_sensor_docs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Daily ingestion into a clean event table partitioned by storage day.
-
-    Bad rows go to a quarantine table beside the clean one; repeated ids are
-    dropped.  Each run reads the whole store and replaces the whole table, so an
-    event whose newest copy moved to another day stands there alone.
-    """
-    output = output or work_path(spark, "ingest_sensor_docs", data_dir)
-    docs = _docs(spark, data_dir)
-    write_table(quality.quarantine(docs), f"{output}/quarantine")
-    clean = quality.clean_events(docs)
-    replace_partitioned(clean, f"{output}/events", ["day"])
-    return read_back(spark, f"{output}/events", clean.schema).select(*clean.columns)
-
-
 # ---------------------------------------------------------------- detection
 
 def series_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

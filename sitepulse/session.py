@@ -66,7 +66,7 @@ def work_path(spark: SparkSession, job: str, source: str | None = None, *parts:
 
 #: Part of the default place of stream checkpoints and versioned tables.  Raise it when a
 #: release can't go on from the state that an earlier one left.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def state_path(spark: SparkSession, job: str, source: str) -> str:

@@ -1,31 +1,24 @@
-"""Current-state tables kept by keyed upserts.
+"""Tables of which each write leaves a whole version, and the current-state table of entities.
 
-A table is a folder of versions ``v=<n>``; each upsert writes the merge of
-the newest committed version and the incoming rows as the next version.  A
-version counts only once Spark's commit marker (``_SUCCESS``) is in it, so a
-write stopped half way is ignored and simply redone by the rerun.  Merging
-keeps, per key, the row with the greatest ordering value, so merging the
-same rows twice, or older rows later, changes nothing.
+A version is a folder ``v=<n>``.  It counts only once Spark's commit marker
+(``_SUCCESS``) is in it, so a write stopped half way is ignored and simply
+redone by the rerun.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+from sitepulse.operators.entities import entity_type, valid_lines
+from sitepulse.sinks.files import file_system
+from sitepulse.sinks.parts import merge_latest
 
 
 def committed_versions(spark: SparkSession, root: str, prefix: str = "v=") -> list[int]:
     """Committed version numbers (folders ``<prefix><n>``) under ``root``, ascending."""
-    fs, path, jvm = _fs(spark, root)
+    fs, path, jvm = file_system(spark, root)
     if not fs.exists(path):
         return []
     versions = []
@@ -52,32 +45,7 @@ def read_current(spark: SparkSession, root: str, schema: StructType,
     return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
 
 
-def merge_latest(spark: SparkSession, root: str, rows: DataFrame, keys: Sequence[str],
-                 order: Sequence[str], version: int | None = None) -> DataFrame:
-    """Upsert ``rows`` into the table at ``root`` and return the new current version.
-
-    Per key the row with the greatest ``order`` tuple wins.  ``version`` pins
-    the version number (a stream passes its batch id, so a replayed batch
-    rewrites the same version from the same base); by default it is the next
-    one.
-    """
-    if version is None:
-        versions = committed_versions(spark, root)
-        version = (versions[-1] + 1) if versions else 0
-    base = read_current(spark, root, rows.schema, before=version)
-    merged = rows if base is None else base.unionByName(rows)
-    values = [c for c in rows.columns if c not in keys]
-    best = merged.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.struct(*order)).alias("__row"))
-    out = best.select(*keys, "__row.*").select(*rows.columns)
-    path = version_path(root, version)
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def upsert_entities(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Merge entity export lines into the current-state entity table."""
-    from sitepulse.operators.entities import entity_type, valid_lines
-    rows = valid_lines(lines).select(
-        "oid", entity_type(F.col("doc_map")).alias("entity_type"), "fetched_at", "doc")
+    rows = valid_lines(lines).select("oid", entity_type(F.col("doc_map")).alias("entity_type"), "fetched_at", "doc")
     return merge_latest(spark, target, rows, ["oid"], ["fetched_at"])

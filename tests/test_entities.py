@@ -409,18 +409,17 @@ def test_attribute_history_matches_python(spark, sample):
     assert got == want
 
 
-def test_versioned_table_ignores_uncommitted_version(spark, scratch):
+def test_a_write_that_stopped_half_way_is_ignored(spark, scratch):
     import os
 
-    from sitepulse.sinks.snapshots import committed_versions, read_current, upsert_entities
+    from sitepulse.sinks.parts import read_parts
+    from sitepulse.sinks.snapshots import upsert_entities
     root = f"{scratch}/snap"
     first = upsert_entities(spark, lines(spark), root)
-    # a version whose write stopped before commit: files but no _SUCCESS marker
-    os.makedirs(f"{root}/v=7")
-    with open(f"{root}/v=7/part-00000.parquet", "wb") as f:
+    # files, but no end marker
+    os.makedirs(f"{root}/v=7/part=1")
+    with open(f"{root}/v=7/part=1/part-00000.parquet", "wb") as f:
         f.write(b"not a finished file")
-    assert committed_versions(spark, root) == [0]
-    current = read_current(spark, root, first.schema)
-    assert sorted(map(tuple, current.collect())) == sorted(map(tuple, first.collect()))
+    assert sorted(map(tuple, read_parts(spark, root, first.schema).collect())) == sorted(map(tuple, first.collect()))
     again = upsert_entities(spark, lines(spark), root)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sitepulse.plans import daily_jobs
 from sitepulse.plans import sensor_jobs as J
 from sitepulse.plans import sensor_sql as S
 from sitepulse.sources.tables import load_sensor_docs
@@ -26,7 +27,7 @@ CASES = [
     ("late_event_report", J.late_event_report, S.LATE_EVENT_REPORT_SQL),
     ("duplicate_sensor_docs", J.duplicate_sensor_docs, S.DUPLICATE_DOCS_SQL),
     ("quarantine_sensor_docs", J.quarantine_sensor_docs, S.QUARANTINE_SQL),
-    ("ingest_sensor_docs", J.ingest_sensor_docs, S.CLEAN_EVENTS_SQL),
+    ("ingest_sensor_docs", daily_jobs.ingest_sensor_docs, S.CLEAN_EVENTS_SQL),
     ("series_statistics", J.series_statistics, S.SERIES_STATS_SQL),
     ("control_limits", J.control_limits, S.CONTROL_LIMITS_SQL),
     ("value_ranges", J.value_ranges, S.VALUE_RANGES_SQL),
@@ -107,8 +108,8 @@ def test_counts_sum_to_rows(spark):
 
 def test_ingest_rerun_is_idempotent(spark, scratch):
     data = sf_dir("odd")
-    first = J.ingest_sensor_docs(spark, data, output=scratch).count()
-    second = J.ingest_sensor_docs(spark, data, output=scratch)
+    first = daily_jobs.ingest_sensor_docs(spark, data, output=scratch).count()
+    second = daily_jobs.ingest_sensor_docs(spark, data, output=scratch)
     assert second.count() == first
     assert second.groupBy("event_id").count().where("count > 1").count() == 0
 
