@@ -22,15 +22,15 @@ def _merged(windows: DataFrame) -> DataFrame:
 
 
 def rollup_with_late_merge(readings: DataFrame, root: str, checkpoint: str, width: str = "30 seconds",
-                           lateness: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
+                           lateness: str = "1 minute", part_hours: int = 6, trigger: dict | None = None) -> StreamingQuery:
     """Per-device windows on a stream; readings that miss their window are merged into it.
 
     A window closes once the latest event time of earlier batches has passed
     its end by ``lateness``.  Open windows are one part of the table
-    ``root/windows``, closed ones lie in a part for each hour.  What comes for a
-    closed window is kept in ``root/late`` under its batch id and merged into that
-    window's hour, so a batch writes only the hours it changes.  A repeated
-    batch starts from the table as it was before it, so nothing counts twice.
+    ``root/windows``, closed ones lie in a part for every ``part_hours``.  What
+    comes for a closed window is kept in ``root/late`` under its batch id and merged
+    into the part of that window, so a batch writes only the hours it changes.  A
+    repeated batch starts from the table as it was before it, so nothing counts twice.
     """
     seconds, allowed = duration_seconds(width), duration_seconds(lateness)
     table = f"{root}/windows"
@@ -53,7 +53,7 @@ def rollup_with_late_merge(readings: DataFrame, root: str, checkpoint: str, widt
         new.where(late).write.mode("overwrite").parquet(batch_path(f"{root}/late", batch_id))
 
         current = _merged(waiting.unionByName(new.where(~late))).persist()
-        hour = F.date_format("ts", "yyyy-MM-dd-HH")
+        hour = F.date_format(window_start("ts", 3600 * part_hours), "yyyy-MM-dd-HH")
         done = current.where(closed_by(now)).unionByName(new.where(late))
         hours = [r[0] for r in done.select(hour).distinct().collect()]
         changed = _merged(read_parts(spark, table, WINDOWS, hours, before=batch_id).unionByName(done)).withColumn("part", hour)

@@ -200,3 +200,99 @@ def test_window_rollup_stream_equals_batch_when_in_order(spark, scratch):
     watermark = max(r[3] for r in rows) - dt.timedelta(minutes=1)
     closed = {k: v for k, v in want.items() if k[1] + dt.timedelta(seconds=30) <= watermark}
     assert got == closed
+
+
+def forget_last_commit(root):
+    """Have a stream repeat its last batch, as after a stop just before its end."""
+    commits = f"{root}/_checkpoint/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.rename(f"{commits}/{name}", f"{root}/forgotten{name}")
+
+
+def test_late_readings_reach_closed_windows(spark, split_dir, scratch):
+    """Any batches, a replay of the last one included, give the batch rollup."""
+    got = stream_jobs.stream_rollup_late_merge(spark, split_dir, root=scratch, max_files_per_trigger=1)
+    want = sensor_jobs.window_rollup(spark, sf_dir("odd"))
+
+    def rounded(df):
+        return sorted(((r["device_id"], r["sensor"], r["ts"], r["max_value"], r["min_value"], round(r["avg_value"], 6))
+                       for r in df.collect()), key=str)
+
+    assert rounded(got) == rounded(want)
+    late = spark.read.parquet(f"{scratch}/late")
+    assert late.where("batch = 0").isEmpty() and not late.where("batch > 0").isEmpty()
+    forget_last_commit(scratch)
+    again = stream_jobs.stream_rollup_late_merge(spark, split_dir, root=scratch, max_files_per_trigger=1)
+    assert rounded(again) == rounded(want)
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_fresh_statistics_match_sql(spark, sample, scratch):
+    from sitepulse.plans.daily_sql import FAULTS_AGAINST_EARLIER_DAYS_SQL
+    from tests.helpers import assert_same, duck
+    got = stream_jobs.stream_faults_fresh_statistics(spark, sf_dir(sample), root=scratch)
+    assert_same(got.toPandas(), duck(sf_dir(sample)).execute(FAULTS_AGAINST_EARLIER_DAYS_SQL).fetchdf())
+
+
+def test_new_statistics_apply_without_a_restart(spark, scratch):
+    from sitepulse.operators import history
+    from sitepulse.schemas import SENSOR_DOCS
+    from sitepulse.sinks.parts import write_parts
+    from sitepulse.streaming.operators import score_against_stored_days
+
+    def stats(day, mean):
+        row = [("t", "temp", day, 100, mean, 100.0, mean - 1, mean + 1, day)]
+        write_parts(spark.createDataFrame(row, history.DAILY_STATS + ", part string"), f"{scratch}/stats")
+
+    def send(name, day):
+        value = ("d", "t", "e", "2026-01-01T00:00:00.0Z", ((50.0, None, None, None, None, None),))
+        spark.createDataFrame([(name, day, value)], SENSOR_DOCS).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        query.processAllAvailable()
+
+    stats("2026-01-01", 50.0)
+    os.makedirs(f"{scratch}/in")
+    docs = spark.readStream.schema(SENSOR_DOCS).parquet(f"{scratch}/in")
+    query = score_against_stored_days(docs, f"{scratch}/stats", f"{scratch}/out", f"{scratch}/ckpt", {"processingTime": "0 seconds"})
+    try:
+        send("usual", "2026-01-02")
+        stats("2026-01-02", 10.0)
+        send("same day", "2026-01-02")  # its own day does not count
+        stats("2026-01-01", 10.0)  # corrected
+        send("unusual", "2026-01-03")
+    finally:
+        query.stop()
+    assert [r["event_id"] for r in spark.read.parquet(f"{scratch}/out").collect()] == ["unusual"]
+
+
+def _messages(spark, path):
+    return {(r["batch"], r["key"]): r["value"] for r in spark.read.parquet(path).collect()}
+
+
+def test_every_tick_sends_every_device(spark, split_dir, scratch):
+    """Live mode: ticks go on without updates, and a restart changes no sent message."""
+    import time
+    devices = spark.read.parquet(f"{split_dir}/registered_things.parquet").count()
+    original = stream_jobs._run
+
+    def run_for_five_ticks(query):
+        end = time.time() + 60
+        while query.isActive and time.time() < end and (query.lastProgress is None or query.lastProgress["batchId"] < 5):
+            time.sleep(0.2)
+        query.stop()
+
+    stream_jobs._run = run_for_five_ticks
+    try:
+        stream_jobs.send_live_snapshots(spark, split_dir, root=scratch, trigger={"processingTime": "1 second"})
+    finally:
+        stream_jobs._run = original
+    sent = _messages(spark, f"{scratch}/sent")
+    ticks = {batch for batch, _ in sent}
+    assert len(ticks) >= 5 and len(sent) == devices * len(ticks)  # all updates came with the first tick
+    forget_last_commit(scratch)
+    got = stream_jobs.send_live_snapshots(spark, split_dir, root=scratch)
+    again = _messages(spark, f"{scratch}/sent")
+    assert all(again[k] == v for k, v in sent.items())
+    published = stream_jobs.publish_device_snapshots(spark, split_dir, root=f"{scratch}/batch", max_files_per_trigger=1)
+    assert rows(got, ["key", "topic", "value"]) == rows(published, ["key", "topic", "value"])
