@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,16 +15,35 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json(text) -> Column:
-    """True when a text is exactly one JSON value, with nothing but white space around it.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def parse_json_text(text) -> Column:
+    """A text that is exactly one JSON value as a variant, else null.
+
+    The parser stops at the end of the first value, so the text is parsed as the
+    first of two list elements.  The second is a digest of the text, which the
+    text can't hold itself: it stands in its place only if nothing else does.
+    """
+    text = _col(text)
+    digest = F.hex(F.xxhash64(text))
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    return _once(both, lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == digest, F.try_variant_get(v, "$[0]", "variant")))
+
+
+def parse_json_object(text) -> Column:
+    """A text that is exactly one JSON object as a map of variants in the order of the text, else null.
 
-    The parser stops at the end of the first value, so the text is parsed
-    inside an array and inside an object: whatever follows the value breaks at
-    least one of them.
+    As in :func:`parse_json_text`, whatever else the text holds shows beside the
+    digest: as a further list element, a further member or a missing end.
     """
     text = _col(text)
-    return (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-            & F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull())
+    digest = F.hex(F.xxhash64(text))
+    framed = F.from_json(F.concat(F.lit('{"'), digest, F.lit('":['), text, F.lit('],"end":[]}')), "map<string,array<map<string,variant>>>")
+    return _once(framed, lambda m: F.when((F.size(m) == 2) & F.map_contains_key(m, F.lit("end")) & (F.size(m[digest]) == 1),
+                                          F.get(m[digest], 0)))
 
 
 def is_json_number(v) -> Column:

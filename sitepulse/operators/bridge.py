@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from sitepulse.functions.json_values import is_json, is_json_number
+from sitepulse.functions.json_values import is_json_number, parse_json_text
 from sitepulse.functions.messages import message_key, message_key_parts, payload_json, topic_event
 from sitepulse.functions.times import utc_text
 from sitepulse.operators.entities import coordinates
@@ -119,7 +119,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
     The list is cast straight to typed entries (value kept as a variant), so
     later steps read ``property`` and ``value`` without re-parsing.
     """
-    v = messages.withColumn("__v", F.try_parse_json(F.when(is_json("value"), F.col("value"))))
+    v = messages.withColumn("__v", parse_json_text("value"))
     return v.withColumn("__data", F.try_variant_get(F.col("__v"), "$.data", ENTRY_TYPE))
 
 

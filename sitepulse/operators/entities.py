@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.functions.json_values import (attribute_time, is_json, json_member, json_number, json_string,
+from sitepulse.functions.json_values import (attribute_time, json_member, json_number, json_string, parse_json_object,
                                              value_type)
 
 RESERVED_KEYS = ("id", "type", "createdAt")
@@ -35,8 +35,7 @@ def parse_entity_lines(lines: DataFrame) -> DataFrame:
 
     A line is valid when it is one JSON object with a text ``id`` and nothing after it.
     """
-    doc_map = F.from_json(F.when(is_json("doc"), F.col("doc")), "map<string,variant>")
-    return (lines.withColumn("doc_map", doc_map)
+    return (lines.withColumn("doc_map", parse_json_object("doc"))
             .withColumn("oid", json_string(F.col("doc_map")["id"])))
 
 

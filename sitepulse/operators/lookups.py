@@ -83,25 +83,26 @@ def answer_requests(entities: DataFrame, requests: DataFrame) -> DataFrame:
 def answers_at_request_time(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request answered from the latest export taken until then, with the ages of export and value.
 
-    Times of exports and requests are put in order within each day; a request
-    before the day's first export takes the last one of an earlier day.  Only
-    then is the export itself joined.
+    An entity's export times are kept as one list for each day, with the last
+    time before that day.  Requests look their time up in these lists, so they are
+    neither sorted nor gathered by entity.  What is asked many times of one
+    export is answered once.
     """
     exports = (valid_lines(lines).groupBy("oid", "fetched_at")
                .agg(F.max_by(F.struct("doc_map"), "fetched_at").alias("e")).select("oid", "fetched_at", "e.doc_map"))
-    asked = requests.select("request_id", "oid", "pid", "requested_at")
-    times = (asked.withColumn("at", F.col("requested_at"))
-             .unionByName(valid_lines(lines).select("oid", "fetched_at", F.col("fetched_at").alias("at")),
-                          allowMissingColumns=True)
-             .withColumn("day", utc_date("at")))
-    until = Window.partitionBy("oid", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.partitionBy("oid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (times.groupBy("oid", "day").agg(F.max("fetched_at").alias("latest"))
-            .select("oid", "day", F.max("latest").over(before).alias("earlier")))
-    found = (times.withColumn("same_day", F.max("fetched_at").over(until)).where(F.col("request_id").isNotNull())
-             .join(days, ["oid", "day"])
-             .select(*asked.columns, F.coalesce("same_day", "earlier").alias("fetched_at")))
-    answers = with_answer(found.join(exports, ["oid", "fetched_at"], "left").select(*found.columns, "doc_map"))
+    asked = requests.select("request_id", "oid", "pid", "requested_at", utc_date("requested_at").alias("day"))
+    taken = (valid_lines(lines).groupBy("oid", utc_date("fetched_at").alias("day"))
+             .agg(F.collect_set("fetched_at").alias("times"), F.max("fetched_at").alias("latest")))
+    days = taken.unionByName(asked.select("oid", "day").distinct(), allowMissingColumns=True).groupBy("oid", "day").agg(
+        F.any_value("times", ignoreNulls=True).alias("times"), F.max("latest").alias("latest"))
+    earlier = Window.partitionBy("oid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("oid", "day", "times", F.max("latest").over(earlier).alias("earlier"))
+    same_day = F.array_max(F.filter("times", lambda t: t <= F.col("requested_at")))
+    found = join_small(asked, days, ["oid", "day"], name="export-times").select(
+        "request_id", "oid", "pid", "requested_at", F.coalesce(same_day, "earlier").alias("fetched_at"))
+    distinct = found.select("oid", "pid", "fetched_at").distinct()
+    answers = with_answer(distinct.join(exports, ["oid", "fetched_at"], "left").select("oid", "pid", "fetched_at", "doc_map"))
+    answers = join_small(found, answers, ["oid", "pid", "fetched_at"], name="answers")
 
     def age(since) -> Column:
         return (F.unix_micros("requested_at") - F.unix_micros(since)) / 1e6

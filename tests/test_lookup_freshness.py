@@ -33,3 +33,24 @@ def test_answers_follow_exports(spark):
     assert [r["value_json"] for r in got] == [None, "1", "1", "2"]
     assert [r["export_age_seconds"] for r in got] == [None, 0.0, 172799.5, 50400.0]
     assert got[0]["status"] == "entity_not_found" and got[1]["value_age_seconds"] == 36000.0
+
+
+def test_requests_for_one_entity_are_never_gathered(spark, monkeypatch):
+    """Made-up requests, nearly all for one property: only lists of export times are put in order."""
+    from sitepulse.operators import joins
+    doc = '{"id":"%s","temp":{"type":"Property","value":%d}}'
+    lines = spark.range(48).selectExpr("if(id % 2 = 0, 'hot', 'cold') AS oid", "id").selectExpr(
+        "format_string('" + doc + "', oid, id) AS doc", "timestamp'2026-03-01' + make_interval(0, 0, 0, 0, cast(id AS int)) AS fetched_at")
+    requests = spark.range(20_000).selectExpr(
+        "id AS request_id", "if(id % 50 = 0, 'cold', 'hot') AS oid", "'temp' AS pid",
+        "timestamp'2026-03-01' + make_interval(0, 0, 0, 0, 0, cast(id % 4000 AS int)) AS requested_at")
+    got = lookups.answers_at_request_time(lines, requests)
+    assert "Window" not in got._jdf.queryExecution().executedPlan().toString()  # lists and answers were written before
+    small = {tuple(r) for r in got.collect()}
+    assert len(small) == 20_000
+    for r in got.sample(0.01, seed=1).collect():
+        hour = r["request_id"] % 4000 // 60
+        held = [h for h in range(48) if h <= hour and h % 2 == (r["oid"] == "cold")]
+        assert r["value_json"] == (str(held[-1]) if held else None)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)  # too many to send to every task
+    assert {tuple(r) for r in lookups.answers_at_request_time(lines, requests).collect()} == small
