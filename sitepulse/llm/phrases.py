@@ -4,9 +4,10 @@ A sample of the texts proposes phrases that may be frequent.  One pass over all
 texts then counts these phrases and their negative border, exactly: the border
 is every other phrase whose two parts, without its first and without its last
 word, were proposed.  A frequent phrase outside both would contain a frequent
-phrase of the border.  So where the border holds frequent phrases, these are
-proposed as well, and a further pass counts what they open up, until a pass
-finds nothing new.  The sample decides how many passes there are, never the counts.
+phrase of the border.  So where the border holds frequent phrases, one more pass
+counts what they open up.  It follows each opened phrase to full length at once,
+rare continuations included, so nothing frequent is left to find after it.  The
+sample decides whether this pass is needed and how much it counts, never the counts.
 """
 
 from __future__ import annotations
@@ -121,7 +122,8 @@ class Block:
         """Counts of the phrases that ``known`` admits and ``counted`` did not.
 
         A phrase is admitted when both its parts, without its last and without
-        its first word, are admitted and in the filter.  Without filters, all are.
+        its first word, are admitted and in a filter or new in this pass.
+        Without filters, all are.
         """
         ids, of_word = np.concatenate(self._runs).astype(np.int64), np.array(self._of_word)
         names, keys = self._names, list(self._known)
@@ -152,7 +154,9 @@ def _count_grams(ids: np.ndarray, names: list[bytes], hashes: np.ndarray, of_wor
         inside = np.zeros(len(ids) + 1, bool)
         inside[at] = True if known is None else known.has(key[at])
         if counted is not None:
-            old[at] &= counted.has(key[at])
+            before = counted.has(key[at])
+            inside[at] |= before | ~old[at]  # what is new in this pass is followed whether frequent or not
+            old[at] &= before
         at = np.flatnonzero(inside[:-1] & inside[1:])
         word = ids[at + length]
         code, pairs = pd.factorize(gram[at] * len(names) + word)
@@ -193,15 +197,13 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int, share: float =
     enough = max(2, math.ceil(expected - 2 * math.sqrt(expected)))  # so low that few frequent phrases miss it
     often = lambda found, n: found.where((F.col("n") >= n) | (F.col("phrase") == ""))
     proposed, rows = materialize_counted(often(count_phrases(texts.sample(share, seed=1), longest), enough), "proposed-phrases")
-    frequent, counted = None, None
-    while True:
-        known = build_filter(proposed, rows)
-        found = materialize(often(count_phrases(texts, longest, known, counted), least), "frequent-phrases")
-        frequent = found if frequent is None else frequent.unionByName(found)
-        opened, new = materialize_counted(_missing(found, known, longest), "border-failures")
-        if not new:
-            return frequent
-        proposed, rows, counted = proposed.unionByName(opened), rows + new, known
+    known = build_filter(proposed, rows)
+    frequent = materialize(often(count_phrases(texts, longest, known), least), "frequent-phrases")
+    opened, new = materialize_counted(_missing(frequent, known, longest), "border-failures")
+    if not new:
+        return frequent
+    wider = build_filter(proposed.unionByName(opened), rows + new)
+    return frequent.unionByName(materialize(often(count_phrases(texts, longest, wider, known), least), "opened-phrases"))
 
 
 def _missing(found: DataFrame, known: PhraseFilter, longest: int) -> DataFrame:

@@ -51,10 +51,10 @@ def test_collocations_are_those_of_brute_force(spark, share):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 8, 5, 40)
 
 
-def test_a_border_failure_opens_further_passes(spark):
+def test_a_border_failure_is_followed_to_full_length(spark):
     rows = [("en", "one two three four five.")] * 30
     docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
-    # the sample is empty, so each pass finds phrases of one more word
+    # the sample is empty, so the border is all single words
     found = phrases.frequent_phrases(docs, least=30, longest=5, share=1e-9)
     assert {r["phrase"]: r["n"] for r in found.collect()}["one two three four five"] == 30
     assert found.count() == 1 + 5 + 4 + 3 + 2 + 1
