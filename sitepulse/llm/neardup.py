@@ -36,8 +36,10 @@ SKETCHES = 16
 RUNS = 4
 #: Members of a bucket that the others are compared with.
 LEADERS = 3
-#: Characters of the texts in which common runs are counted.  It decides only how the runs are ordered, not what is found.
-COUNTED_CHARS = 1 << 25
+#: Most runs that count as common, which every task holds.  They are the most frequent ones; the rest count as equally rare.
+COMMON_RUNS = 1 << 22
+#: Texts of which more than one in this many are copies are joined apart from the others.
+HOT_SHARE = 1000
 #: Pairs of texts that are compared first for two groups; if none is similar, 16 times as many follow, until all are done.
 FIRST_PAIRS = 4
 _SEEDS = np.random.default_rng(20).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -154,16 +156,18 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _common_runs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Runs that stand in several of the texts, sorted, and in how many; of a sample if there are many texts."""
-    share = min(1.0, COUNTED_CHARS / max(texts.agg(F.sum(F.length("text"))).first()[0] or 0, 1))
-    sample = texts.where(F.pmod(F.xxhash64("doc"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    """The most frequent runs of the texts, sorted, and how often they occur; at most ``COMMON_RUNS``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (block,) in row_blocks(batches):
             runs, n = np.unique(np.concatenate([labelled_runs(run_digests(word_digests(t.split()), SHINGLE)) for t in block]), return_counts=True)
             yield pa.RecordBatch.from_pydict({"run": runs.view(np.int64), "n": n})
 
-    table = sample.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    counted = texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where("n > 1")
+    counted = materialize(counted, "run-counts")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    # no more than this many runs can occur so often
+    table = counted.where(F.col("n") * COMMON_RUNS >= total).toArrow()
     runs = table["run"].to_numpy().view(np.uint64)
     order = np.argsort(runs)
     return runs[order], table["n"].to_numpy()[order]
@@ -280,6 +284,10 @@ def find_links(texts: DataFrame, sketched: DataFrame) -> tuple[DataFrame, DataFr
 
 def connect(links: DataFrame) -> DataFrame:
     """The smallest id that each linked text is connected to: ``doc``, ``group``."""
+    # a text needs one link only, if its other partners are linked to that one
+    first = links.groupBy("doc").agg(F.min("leader").alias("first"))
+    others = links.join(by_merge(first), "doc").where("leader != first").select("leader", "first")
+    links = first.union(others).toDF("doc", "leader").distinct()
     both = materialize(links.union(links.select("leader", "doc")).toDF("doc", "other").distinct(), "links")
     groups = materialize(both.groupBy("doc").agg(F.least("doc", F.min("other")).alias("group")), "groups")
     while True:
@@ -304,12 +312,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     has_word = F.col("text").rlike(r"[^ \t\n\r\x0B\f]")
     worded = texts.where(has_word)
-    sketched = materialize(sketch_texts(worded), "sketches")
-    copies = sketched.groupBy("digest").agg(F.min("doc").alias("first"))
+    sketched, n_texts = materialize_counted(sketch_texts(worded), "sketches")
+    copies = sketched.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
     # joined by id as well, so that the copies of one text are spread over the tasks
-    firsts = materialize(sketched.join(copies.withColumnRenamed("first", "doc"), ["digest", "doc"]).dropDuplicates(["doc"]), "first-copies")
+    firsts = materialize(sketched.join(copies.select("digest", F.col("first").alias("doc")), ["digest", "doc"]).dropDuplicates(["doc"]), "first-copies")
     groups = find_groups(worded.dropDuplicates(["doc"]), firsts.where("size(sketches) > 0").select("doc", "sketches"))
-    of_text = copies.join(groups, copies["first"] == groups["doc"], "left").select("digest", F.coalesce("group", "first").alias("group"))
-    grouped = sketched.select("doc", "digest").join(of_text, "digest").select("doc", "group")
+    of_text = materialize(copies.join(groups, copies["first"] == groups["doc"], "left").select(
+        "digest", "copies", F.coalesce("group", "first").alias("group")), "text-groups")
+    # the few texts with very many copies go to every task, so that their copies stay where they are
+    hot = F.col("copies") * HOT_SHARE > n_texts
+    many = F.broadcast(of_text.where(hot).select("digest", F.col("group").alias("hot_group")))
+    placed = sketched.select("doc", "digest").join(many, "digest", "left")
+    rest = placed.where("hot_group IS NULL").join(by_merge(of_text.where(~hot)), "digest").select("doc", "group")
+    grouped = placed.where("hot_group IS NOT NULL").select("doc", F.col("hot_group").alias("group")).union(rest)
     alone = texts.where(~F.coalesce(has_word, F.lit(False))).select("doc", F.col("doc").alias("group"))
     return grouped.union(alone).toDF("doc_id", "group_id")
