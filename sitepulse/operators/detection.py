@@ -115,7 +115,7 @@ def fault_report(marked: DataFrame, stats: DataFrame, upper: float = UPPER, lowe
 
 def faulty_series(stats: DataFrame, upper: float = UPPER, lower: float = LOWER,
                   by: Sequence[str] = SERIES) -> DataFrame:
-    """Series with at least one flagged reading, with their limits, from statistics alone.
+    """Series with at least one flagged reading, with mean, deviation and limits, from statistics alone.
 
     A series holds a spike exactly when its maximum scores at or above
     ``upper`` and a dip when its minimum scores at or below ``lower``; the
@@ -125,20 +125,22 @@ def faulty_series(stats: DataFrame, upper: float = UPPER, lower: float = LOWER,
     z_max = zscore(F.col("max_value"), F.col("mean"), F.col("stddev"))
     z_min = zscore(F.col("min_value"), F.col("mean"), F.col("stddev"))
     return (stats.where((z_max >= upper) | (z_min <= lower))
-            .select(*by, (F.col("stddev") * upper + F.col("mean")).alias("upper_limit"),
+            .select(*by, "mean", "stddev", (F.col("stddev") * upper + F.col("mean")).alias("upper_limit"),
                     (F.col("stddev") * lower + F.col("mean")).alias("lower_limit")))
 
 
-def fault_timeline(marked: DataFrame, stats: DataFrame, upper: float = UPPER, lower: float = LOWER,
-                   by: Sequence[str] = SERIES, stats_materialized: bool = False) -> DataFrame:
-    """Every reading of each faulty series with its limits, in chart order.
+def fault_timeline(readings: DataFrame, stats: DataFrame, upper: float = UPPER, lower: float = LOWER,
+                   by: Sequence[str] = SERIES, stats_materialized: bool = False,
+                   stats_rows: int | None = None) -> DataFrame:
+    """Every reading of each faulty series, scored and with its limits, in chart order.
 
     Order: device type (nulls first), sensor, ts (nulls last), event id.  The
     global sort is a range-partitioned sort, so no single task holds a series.
     """
-    limits = faulty_series(stats, upper, lower, by)
-    rows = join_small(marked, limits, list(by), how="inner", name="faulty-series",
-                      materialized=stats_materialized)
+    faulty = join_small(readings, faulty_series(stats, upper, lower, by), list(by), how="inner", name="faulty-series",
+                        materialized=stats_materialized, rows=stats_rows)
+    scored = faulty.withColumn("zscore", zscore(F.col("value"), F.col("mean"), F.col("stddev")))
+    rows = mark_spikes(scored, upper, lower)
     return (rows.select("device_type", "sensor", "ts", "event_id", "device_id", "value",
                         "zscore", "is_anomaly", "direction", "spike", "upper_limit",
                         "lower_limit")

@@ -96,7 +96,7 @@ def isolate_faults(marked: DataFrame, locations: DataFrame) -> DataFrame:
     placed = join_small(hours, spaces, ["entity_id"], how="left", name="device-spaces")
     # devices without a space have no peers and are dealt out by their own id
     alone = F.when(F.col("space_id").isNull(), F.coalesce("device_id", F.lit("")))
-    room = Window.partitionBy("space_id", alone, "sensor", "hour")
+    room = Window.partitionBy("space_id", alone, F.col("device_id").isNull(), "sensor", "hour")
     peers = placed.select(
         "*", (F.count("*").over(room) - 1).alias("n_peers"),
         *[(F.count_if(F.col(d) > 0).over(room) - 1).alias(f"{d}_peers") for d in ("spike", "dip")])

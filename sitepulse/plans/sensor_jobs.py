@@ -231,7 +231,7 @@ def fault_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of each faulty series, with flags and limits, in chart order."""
     readings = _readings(spark, data_dir)
     stats, rows = _stats(readings)
-    return detection.fault_timeline(_marked(readings, stats, rows), stats, stats_materialized=True)
+    return detection.fault_timeline(readings, stats, stats_materialized=True, stats_rows=rows)
 
 
 def device_level_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

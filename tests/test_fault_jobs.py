@@ -52,3 +52,12 @@ def test_coverage_without_events(spark):
     things = spark.createDataFrame([("urn:ngsi-ld:Device:a",)], "oid string")
     inventory = spark.createDataFrame([], "oid string, device_type string")
     assert incidents.reporting_coverage(none, things, inventory).count() == 0
+
+
+def test_devices_without_an_id_or_with_an_empty_one_are_no_peers(spark):
+    """Made-up readings: a null and an empty id stand for different devices without a space."""
+    from sitepulse.operators.incidents import isolate_faults
+    marked = spark.createDataFrame([(None, "temp", "2026-03-01 10:00:00", "spike"), ("", "temp", "2026-03-01 10:00:00", "spike")],
+                                   "device_id string, sensor string, t string, direction string")
+    found = isolate_faults(marked.selectExpr("*", "cast(t AS timestamp) AS ts"), spark.createDataFrame([], "oid string, contained_in string"))
+    assert [(r["n_peers"], r["verdict"]) for r in found.collect()] == [(0, "unknown")] * 2
