@@ -32,6 +32,8 @@ SAMPLE_QUERIES = 300
 BLOCK_ROWS = 4096
 #: Queries that one task takes through the cells.  They are few bytes but much work.
 TASK_QUERIES = 256
+#: Queries that a block of entries meets at a time.
+BATCH_QUERIES = 100_000
 
 
 def unit_vectors(vectors: list[bytes]) -> np.ndarray:
@@ -125,9 +127,9 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, recall:
 
     ``queries`` are some of ``rows``.  ``score`` is the cosine in double
     precision; ties go to the smaller id, and a query is not its own neighbour.
-    Rows without id, and vectors that are null, zero, of another length than
-    the first one sampled or with null or non-finite components take no part.
-    Repeated rows count once.
+    Rows without id, and vectors that are null, zero or with null or non-finite
+    components take no part.  Vectors are compared with those of their own
+    length; each length has its own index.  Repeated rows count once.
     """
     def usable(df: DataFrame) -> DataFrame:
         vector = F.col(vector_col).cast("array<float>")
@@ -135,16 +137,22 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, recall:
         return (df.where(F.col(id_col).isNotNull() & finite & F.exists(vector, lambda x: x != 0))
                 .select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector")))
 
-    spark = rows.sparkSession
-    schema = "query_id long, rank int, vec_id long, score double"
     merged = (usable(rows).mapInArrow(_collapse(k + 1), "vector binary, ids array<long>").groupBy("vector")
               .agg(F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))), 1, k + 1).alias("ids")))
     entries, n = materialize_counted(merged, "vector-entries")
-    if not n:
-        return spark.createDataFrame([], schema)
+    asked, n_asked = materialize_counted(usable(queries).mapInArrow(_explode_ids, "query_id long, query binary").distinct(), "vector-queries")
+    found = rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for length, count in entries.groupBy(F.length("vector")).count().collect() if n else ():
+        found = found.union(_search(entries.where(F.length("vector") == length), count, asked.where(F.length("query") == length),
+                                    n_asked, k, recall))
+    return found
+
+
+def _search(entries: DataFrame, n: int, asked: DataFrame, n_asked: int, k: int, recall: float) -> DataFrame:
+    """The neighbours of the queries ``asked`` among ``n`` different vectors, all of one length."""
+    spark = entries.sparkSession
     sample = [bytes(r[0]) for r in entries.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(SAMPLE_ROWS).collect()]
-    length = len(sample[0])
-    sample_rows = unit_vectors([v for v in sample if len(v) == length])
+    sample_rows = unit_vectors(sample)
     index = MultiIndex(sample_rows, min(MOST_CENTROIDS, max(1, int(n ** 0.5 / 2)), len(sample_rows)))
     index.measure_share(sample_rows, k, recall)
     shared = spark.sparkContext.broadcast(index)
@@ -152,8 +160,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, recall:
     def place(vectors: pd.Series) -> pd.Series:
         return pd.Series(shared.value.cells(unit_vectors(list(vectors))) if len(vectors) else [], dtype="int64")
 
-    placed = materialize(entries.where(F.length("vector") == length).withColumn("cell", F.pandas_udf(place, "long")("vector")),
-                         "vector-cells")
+    placed = materialize(entries.withColumn("cell", F.pandas_udf(place, "long")("vector")), "vector-cells")
     found = placed.groupBy("cell").count().toPandas()  # at most one row for each pair of centroids
     index.sizes[:] = 0
     index.sizes[found["cell"]] = found["count"]
@@ -173,7 +180,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, recall:
         index, first, count = sized.value
         enough = index.sizes.sum() * index.share
         for batch in batches:
-            vectors = [v for v in batch.column(0).to_pylist() if len(v) == length]
+            vectors = batch.column(0).to_pylist()
             for vector, one, two in zip(vectors, *index.halves(unit_vectors(vectors))) if vectors else ():
                 visits: dict[int, list[int]] = {}
                 for cell in index.visit(one, two, enough):
@@ -182,9 +189,13 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, recall:
                 yield pa.RecordBatch.from_pydict({"query": [vector] * len(visits), "block": list(visits), "cells": list(visits.values())},
                                                  schema=pa.schema([("query", pa.binary()), ("block", pa.int64()), ("cells", pa.list_(pa.int64()))]))
 
-    asked, n_asked = materialize_counted(usable(queries).mapInArrow(_explode_ids, "query_id long, query binary").distinct(), "vector-queries")
     probes = asked.select("query").distinct().repartition(1 + n_asked // TASK_QUERIES, "query").mapInArrow(probe, "query binary, block long, cells array<long>")
 
+    # a block meets its queries in batches, so that no task holds them all
+    batches = 1 + n_asked // BATCH_QUERIES
+    blocked = blocked.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+    probes = probes.withColumn("batch", F.pmod(F.xxhash64("query"), F.lit(batches)).cast("int"))
+
     def compare(entries: pd.DataFrame, probes: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(entries) and len(probes):
@@ -200,7 +211,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, recall:
                 out += [(query, int(i), float(-s)) for s, i in best]
         return pd.DataFrame(out, columns=["query", "vec_id", "score"])
 
-    near = blocked.groupBy("block").cogroup(probes.groupBy("block")).applyInPandas(compare, "query binary, vec_id long, score double")
+    near = blocked.groupBy("block", "batch").cogroup(probes.groupBy("block", "batch")).applyInPandas(compare, "query binary, vec_id long, score double")
     order = [F.col("score").desc(), F.col("vec_id")]
     best = near.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(*order))).where(F.col("rank") <= k + 1)
     own = asked.join(materialize(best.drop("rank"), "vector-neighbours"), "query").where("vec_id != query_id")

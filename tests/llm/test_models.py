@@ -115,3 +115,16 @@ def test_neighbours_against_brute_force(spark):
             assert found["vec_id"].tolist() == best
     assert hits / 150 >= 0.9 and got["query_id"].nunique() == 30
     assert neighbours.nearest_neighbours(table.where("vec_id >= 2000"), table).count() == 0
+
+
+def test_vectors_of_other_lengths_have_neighbours_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BATCH_QUERIES", 7)  # so that queries come in several batches
+    rng = np.random.default_rng(7)
+    rows = {i: rng.normal(size=7 if i % 10 == 3 else 1 if i == 5 else 8).astype(np.float32) for i in range(40)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in rows.items()], "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(table, table, recall=1.0).toPandas()
+    for query, vector in rows.items():
+        scores = {i: v.astype(float) @ vector / np.linalg.norm(v.astype(float)) / np.linalg.norm(vector.astype(float))
+                  for i, v in rows.items() if i != query and len(v) == len(vector)}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:5]
+        assert got[got["query_id"] == query].sort_values("rank")["vec_id"].tolist() == best
