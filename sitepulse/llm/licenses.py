@@ -13,6 +13,7 @@ import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
@@ -33,8 +34,15 @@ NOTICES = {
     "gnu affero general public license": "agpl",
     "subject to the terms of the mozilla public license": "mpl",
     "licensed under a creative commons attribution": "cc-by",
+    "licensed under a creative commons attribution sharealike": "cc-by-sa",
+    "licensed under a creative commons attribution noncommercial": "cc-by-nc",
+    "licensed under a creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "licensed under a creative commons attribution noderivatives": "cc-by-nd",
+    "licensed under a creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
+#: Names that a notice must hold as they are, since a few edits would turn one license into another.
+NAMES = frozenset(["affero", "apache", "gnu", "lesser", "mit", "mozilla"])
 #: One error is allowed for so many characters of a notice.
 CHARS_PER_ERROR = 12
 
@@ -61,6 +69,16 @@ def _all_places(pattern, words: str, low: int, high: int) -> list:
     return sorted(found, key=lambda m: m.start())
 
 
+def _outermost(matches: list[Match]) -> list[Match]:
+    """Matches that no longer one holds: the full name of a license, not its beginning."""
+    kept, last = [], -1
+    for m in sorted(matches, key=lambda m: (m.first_word, -m.last_word, m.errors)):
+        if m.last_word > last:
+            kept.append(m)
+            last = m.last_word
+    return kept
+
+
 class NoticeSearch:
     """Exact phrases and fuzzy notices over lower-case words joined by spaces."""
 
@@ -86,11 +104,12 @@ class NoticeSearch:
 
     def search(self, words: str) -> list[Match]:
         """All places in ``words``, which has a space at either end."""
-        found = []
+        found, notices = [], []
+        spaces = functools.cache(lambda: np.flatnonzero(np.frombuffer(words.encode("utf-32-le"), "<u4") == 32))
         for phrase, label in self.phrases:
             at = words.find(phrase)
             while at >= 0:
-                first = words.count(" ", 0, at)
+                first = int(np.searchsorted(spaces(), at))
                 found.append(Match(label, first, first + phrase.count(" ") - 2, 0, True, 1.0))
                 at = words.find(phrase, at + 1)
         places: dict[int, list[tuple[int, int]]] = {}
@@ -108,10 +127,12 @@ class NoticeSearch:
             notice, label, _, pattern = self.notices[k]
             for low, high in spans:
                 for m in _all_places(pattern, words, low, high):
+                    if not NAMES.intersection(notice.split()) <= set(m.group().split()):
+                        continue
                     edits = sum(m.fuzzy_counts)
-                    first = words.count(" ", 0, m.start() + (words[m.start()] == " ")) - 1
-                    found.append(Match(label, first, first + m.group().strip().count(" "), edits, False, 1 - edits / len(notice)))
-        return found
+                    first = int(np.searchsorted(spaces(), m.start() + (words[m.start()] == " "))) - 1
+                    notices.append(Match(label, first, first + m.group().strip().count(" "), edits, False, 1 - edits / len(notice)))
+        return found + _outermost(notices)
 
 
 @functools.lru_cache(maxsize=4)

@@ -94,6 +94,14 @@ def test_misspelt_notice_before_an_exact_copy():
     assert [(m.label, m.first_word, m.errors > 0) for m in found] == [("mit", 0, True), ("mit", 5, False), ("mit", 10, True)]
 
 
+def test_similar_licenses_are_told_apart():
+    search = licenses.NoticeSearch({}, licenses.NOTICES).search
+    assert search(" released under the mpl license ") == []
+    for name, label in {"4 0": "cc-by", "sharealike 4 0": "cc-by-sa", "noncommercial 4 0": "cc-by-nc", "noncomercial sharealike 4 0": "cc-by-nc-sa",
+                        "noncommercial noderivatives 4 0": "cc-by-nc-nd"}.items():
+        assert [m.label for m in search(f" this is licensed under a creative commons attribution {name} license ")] == [label]
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(20, 16))
