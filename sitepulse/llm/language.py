@@ -144,6 +144,8 @@ def predict_language(model: LanguageFilter, docs: DataFrame, text: Column) -> Co
     """Column of struct ``lang``, ``score`` for a text column of ``docs``.
 
     A null text or one without a letter is ``und`` with score 0.
+    Languages that contain equally much of a text are told apart by their name, the
+    first one wins; so a short text without any known n-gram has a language with score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -28,8 +28,12 @@ LEAST_CHARS = 40
 LEAST_DOCS = 5
 #: Repeated lines for each shard, which one task turns into a filter.
 SHARD_LINES = 200_000
-#: All filters together are sent to the tasks only up to this size; beyond it every reference is joined.
+#: All filters together are sent to every task only up to this size; beyond it references are sent to their filter.
 FILTER_BYTES = 64 << 20
+#: References that meet one copy of a filter in a task.
+FILTER_ROWS = 2_000_000
+#: Changes after which the references are written anew as one table.
+CHANGES_KEPT = 16
 
 
 class CuckooFilter:
@@ -87,6 +91,7 @@ class LineIndex:
     shards: int
     n_repeated: int
     least_docs: int
+    changes: int = 0
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -140,10 +145,12 @@ def change_index(index: LineIndex, added: DataFrame | None = None, removed: Data
     """The index after documents were added or removed (``removed``: a frame with their ids).
 
     Adding documents and removing them again gives back the former counts.
+    Only the new references are written: those of removed documents are left
+    out when the table is read, until it is written anew after some changes.
     """
     references, touched = index.references, []
     if removed is not None:
-        gone = removed.select(F.col(id_col).alias("doc_id")).distinct()
+        gone = materialize(removed.select(F.col(id_col).alias("doc_id")).distinct(), "line-removals")
         touched.append(references.join(gone, "doc_id", "left_semi").select("key"))
         references = references.join(gone, "doc_id", "left_anti").select("key", "doc_id")
     if added is not None:
@@ -153,11 +160,13 @@ def change_index(index: LineIndex, added: DataFrame | None = None, removed: Data
     if not touched:
         return index
     keys = materialize((touched[0] if len(touched) == 1 else touched[0].union(touched[1])).distinct(), "line-changes")
-    references = materialize(references, "line-references")
+    changes = index.changes + 1
+    if changes % CHANGES_KEPT == 0:
+        references = materialize(references, "line-references")
     before = index.counts.join(keys, "key", "left_semi")
     after = _sharded(_repeated(references.join(keys, "key", "left_semi"), index.least_docs), index.shards)
     counts, n = materialize_counted(index.counts.join(keys, "key", "left_anti").unionByName(after), "line-counts")
-    changes = (after.join(before, "key", "left_anti").select("shard", "key", F.lit(True).alias("enters"))
+    crossed = (after.join(before, "key", "left_anti").select("shard", "key", F.lit(True).alias("enters"))
                .union(before.join(after, "key", "left_anti").select("shard", "key", F.lit(False))))
 
     def change(marks: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
@@ -168,20 +177,47 @@ def change_index(index: LineIndex, added: DataFrame | None = None, removed: Data
         shard = (marks if len(marks) else lines)["shard"].iloc[:1]
         return pd.DataFrame({"shard": shard, "marks": [table.table.tobytes() if fits else b""]})
 
-    filters = materialize(index.filters.groupBy("shard").cogroup(changes.groupBy("shard"))
+    filters = materialize(index.filters.groupBy("shard").cogroup(crossed.groupBy("shard"))
                           .applyInPandas(change, "shard int, marks binary"), "line-filters")
     overfull = filters.where("length(marks) = 0").select("shard")
     rebuilt = counts.join(overfull, "shard", "left_semi").select("shard", "key").groupBy("shard").applyInPandas(
         _build_filter, "shard int, marks binary")
     filters = materialize(filters.where("length(marks) > 0").unionByName(rebuilt), "line-filters")
-    return replace(index, references=references, counts=counts, filters=filters, n_repeated=n)
+    return replace(index, references=references, counts=counts, filters=filters, n_repeated=n, changes=changes)
+
+
+def _possible_by_shard(index: LineIndex) -> DataFrame:
+    """References that pass the filters, each sent to the filter of its shard.
+
+    A shard with many references, such as that of a line which a third of all
+    documents hold, is dealt over several tasks with a copy of the filter each.
+    """
+    references = _sharded(index.references, index.shards)
+    copies = materialize(references.groupBy("shard").agg((F.count("*") / FILTER_ROWS).cast("long").alias("copies")), "line-shards")
+    dealt = join_small(references, copies, ["shard"], materialized=True, rows=index.shards).select(
+        "shard", F.pmod(F.xxhash64("doc_id"), F.col("copies") + 1).alias("copy"), "key", "doc_id")
+    filters = index.filters.join(copies, "shard").select("shard", F.explode(F.sequence(F.lit(0).cast("long"), "copies")).alias("copy"), "marks")
+
+    def passing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, table = None, None
+        for rows in batches:
+            for own, part in rows.groupby("shard", sort=False):
+                if part["marks"].iloc[0] is not None:
+                    shard, table = own, CuckooFilter(data=part["marks"].iloc[0])
+                part = part[part["marks"].isna()]
+                if own == shard and len(part):
+                    yield part[table.contains(list(part["key"]))][["key", "doc_id"]]
+
+    both = dealt.unionByName(filters, allowMissingColumns=True).repartition("shard", "copy")
+    return both.sortWithinPartitions("shard", "copy", F.col("marks").isNull()).mapInPandas(
+        passing, dealt.select("key", "doc_id").schema)
 
 
 def _possible(index: LineIndex) -> DataFrame:
     """References that pass the filters."""
     size = index.filters.agg(F.sum(F.length("marks"))).first()[0] or 0
     if size > FILTER_BYTES:
-        return index.references
+        return _possible_by_shard(index)
     marks = index.references.sparkSession.sparkContext.broadcast({r["shard"]: bytes(r["marks"]) for r in index.filters.collect()})
 
     @F.pandas_udf("boolean")

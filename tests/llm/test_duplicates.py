@@ -32,6 +32,18 @@ def test_line_index_is_reversible(spark):
     assert marks.contains([k for k, _, _ in state(first)]).all() and np.count_nonzero(marks.table) == 1
 
 
+def test_references_sent_to_their_filter(spark, monkeypatch):
+    for name, value in {"FILTER_BYTES": 0, "SHARD_LINES": 4, "FILTER_ROWS": 10}.items():
+        monkeypatch.setattr(lines, name, value)
+    rows = [(i, "\n".join(f"{LONG} {k}" for k in range(30) if i % 6 < 5 or k < 3)) for i in range(12)]
+    docs = spark.createDataFrame(rows + [(None, LONG)], "doc_id long, text string")
+    index = lines.build_index(docs)
+    assert index.shards > 5 and {r["key"] for r in lines._possible(index).collect()} == {r["key"] for r in index.counts.collect()}
+    got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(docs, index).collect()}
+    assert got == {**{i: "" for i in range(10)}, 10: "\n".join(f"{LONG} {k}" for k in range(3, 30)), 11: "\n".join(f"{LONG} {k}" for k in range(3)),
+                   None: LONG}
+
+
 def test_cuckoo_filter():
     keys = [random.Random(i).randbytes(16) for i in range(3000)]
     table = lines.CuckooFilter(2000)
