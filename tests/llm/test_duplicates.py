@@ -143,3 +143,25 @@ def test_passage_that_all_documents_share_over_many_shards(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     got = {r["doc_id"]: r["n_removed"] for r in substrings.drop_repeated_passages(docs).collect()}
     assert got == {i: 90 if i else 0 for i in range(60)}
+
+
+def pairs_with_a_common_passage(pairs):
+    rng = random.Random(12)
+    common, rows = made_up(rng, 250), []
+    for pair in range(pairs):  # two texts of a pair are 0.82 alike, all others 0.71
+        both = made_up(rng, 20)
+        rows += [(2 * pair + k, " ".join(common + both + made_up(rng, 30))) for k in range(2)]
+    return rows
+
+
+def test_groups_are_formed_from_few_tables(spark, monkeypatch):
+    connect, tables = neardup.connect, []
+
+    def watched(links):
+        tables.append(links._jdf.queryExecution().analyzed().toString().count("Relation"))
+        return connect(links)
+
+    monkeypatch.setattr(neardup, "connect", watched)
+    docs = spark.createDataFrame(pairs_with_a_common_passage(60), "doc_id long, text string")
+    assert neardup.near_duplicates(docs).where("group_id = doc_id - doc_id % 2").count() == 120
+    assert tables and max(tables) <= 2  # the groups so far and the new links
