@@ -165,3 +165,12 @@ def test_groups_are_formed_from_few_tables(spark, monkeypatch):
     docs = spark.createDataFrame(pairs_with_a_common_passage(60), "doc_id long, text string")
     assert neardup.near_duplicates(docs).where("group_id = doc_id - doc_id % 2").count() == 120
     assert tables and max(tables) <= 2  # the groups so far and the new links
+
+
+def test_runs_of_texts_stay_out_of_the_driver(spark, monkeypatch):
+    def refused(self):
+        raise AssertionError("a table was sent to the driver")
+
+    docs = spark.createDataFrame(pairs_with_a_common_passage(60), "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "toArrow", refused)
+    assert neardup.near_duplicates(docs).where("group_id = doc_id - doc_id % 2").count() == 120
