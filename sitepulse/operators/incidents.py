@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions.times import duration_seconds, utc_date, window_start
-from sitepulse.operators.joins import join_small, materialize
+from sitepulse.operators.joins import join_small, materialize, spread
 
 ENTITY_PREFIX = "urn:ngsi-ld:Device:"
 HOUR = 3600
@@ -54,6 +54,7 @@ def stuck_sensors(readings: DataFrame) -> DataFrame:
              .agg(F.min("value").alias("low"), F.max("value").alias("high"))
              .select("device_id", "sensor", "ts", utc_date("ts").alias("day"),
                      F.when(F.col("low") == F.col("high"), F.col("low")).alias("held")))
+    times = spread(times, "device_id", "sensor", "day")
     day = Window.partitionBy("device_id", "sensor", "day")
     changed = F.coalesce(F.col("held") != F.lag("held").over(day.orderBy("ts")), F.lit(True))
     stretches = (times.withColumn("changed", changed.cast("int"))

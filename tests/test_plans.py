@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from sitepulse.plans import bridge_jobs, entity_jobs, sensor_jobs
+from sitepulse.plans import bridge_jobs, entity_jobs, fault_jobs, sensor_jobs
 from tests.conftest import sf_dir
 
 
@@ -57,6 +57,12 @@ def test_rollups_shuffle_readings_once(spark):
     assert text.count("Scan parquet") == 1
 
 
+@pytest.mark.parametrize("job", [fault_jobs.stuck_sensors], ids=lambda j: j.__name__)
+def test_readings_are_spread_over_all_partitions(spark, job):
+    # partitions of a given number are not merged into a few large tasks
+    assert plan(job(spark, sf_dir("sf0.001"))).count("REPARTITION_BY_NUM") == 1
+
+
 def test_release_scratch_removes_only_own_folders(spark, scratch):
     import os
 
