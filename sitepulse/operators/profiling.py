@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions.times import duration_seconds, parse_event_time, utc_date, window_start
+from sitepulse.operators.joins import spread
 
 # Rollup widths the analysis offers, as (text, seconds).
 ROLLUP_WIDTHS = ("30 seconds", "1 minute", "5 minutes", "1 hour")
@@ -57,8 +58,8 @@ def multi_width_rollups(readings: DataFrame, widths: Sequence[str] = ROLLUP_WIDT
     """
     pairs = [(text, duration_seconds(text)) for text in widths]
     base = reduce(gcd, [sec for _, sec in pairs])
-    partial = (readings.where(F.col("ts").isNotNull())
-               .groupBy("device_id", "sensor", window_start("ts", base).alias("start"))
+    placed = readings.where(F.col("ts").isNotNull()).select("device_id", "sensor", "value", window_start("ts", base).alias("start"))
+    partial = (spread(placed, "device_id", "sensor", "start").groupBy("device_id", "sensor", "start")
                .agg(F.max("value").alias("mx"), F.min("value").alias("mn"),
                     F.sum("value").alias("total"), F.count("value").alias("cnt")))
     grid = F.array(*[F.struct(F.lit(text).alias("width"), F.lit(sec).alias("seconds"))

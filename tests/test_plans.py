@@ -57,7 +57,7 @@ def test_rollups_shuffle_readings_once(spark):
     assert text.count("Scan parquet") == 1
 
 
-@pytest.mark.parametrize("job", [fault_jobs.stuck_sensors], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [fault_jobs.stuck_sensors, sensor_jobs.multi_width_rollups], ids=lambda j: j.__name__)
 def test_readings_are_spread_over_all_partitions(spark, job):
     # partitions of a given number are not merged into a few large tasks
     assert plan(job(spark, sf_dir("sf0.001"))).count("REPARTITION_BY_NUM") == 1
