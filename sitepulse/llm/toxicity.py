@@ -34,6 +34,8 @@ PASSAGE = 5
 LEAST_TEXTS = 5
 #: Most pairs of a model that are sent to every task.  Beyond that, the pairs of the texts are looked up in a join.
 SHARED_PAIRS = 4_000_000
+#: Texts are judged together until they hold so many words; longer ones are looked up in parts.
+WORDS_AT_ONCE = 1 << 16
 #: One labelled text in so many sets the calibration, the others the counts.
 FOLDS = 5
 RATIO_STEP = 0.02
@@ -56,11 +58,17 @@ def for_calibration(text: bytes | None) -> bool:
 
 
 def number_words(vocabulary: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Numbers from 1 for words of the sorted vocabulary, 0 for all others."""
-    if not len(vocabulary):
-        return np.zeros(len(keys), np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, keys), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == keys, at + 1, 0)
+    """Numbers from 1 for words of the sorted vocabulary, 0 for all others.
+
+    The keys are looked up in order, as jumping about in a large vocabulary takes several times as long.
+    """
+    numbers = np.zeros(len(keys), np.int64)
+    if len(vocabulary):
+        order = np.argsort(keys)
+        keys = keys[order]
+        at = np.minimum(np.searchsorted(vocabulary, keys), len(vocabulary) - 1)
+        numbers[order] = np.where(vocabulary[at] == keys, at + 1, 0)
+    return numbers
 
 
 def pair_numbers(numbers: np.ndarray, size: int) -> np.ndarray:
@@ -68,6 +76,11 @@ def pair_numbers(numbers: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate([[size], numbers[:-1]]) * (size + 1) + numbers
 
 
+def in_parts(function, keys: np.ndarray) -> np.ndarray:
+    """A function of all keys, applied to a limited number at a time, so that a long text takes little memory."""
+    return np.concatenate([function(part) for part in np.array_split(keys, max(len(keys) // WORDS_AT_ONCE, 1))])
+
+
 def count_keys(labelled: DataFrame, keys_of) -> DataFrame:
     """In how many texts of each class each key occurs: ``key``, ``ordinary``, ``toxic``.
 
@@ -140,23 +153,47 @@ class ToxicityModel:
     def wanted_pairs(self, text: bytes | None) -> np.ndarray:
         return pair_numbers(number_words(self.vocabulary, word_keys(text)), len(self.vocabulary) + 1)
 
-    def ratio(self, text: bytes | None, known: tuple[np.ndarray, np.ndarray] | None = None) -> float:
-        """Toxic minus ordinary log-likelihood for each word of the most toxic passage; 0 without words.
+    def ratios(self, texts: list[bytes | None], known: tuple[np.ndarray, np.ndarray] | None = None) -> list[float]:
+        """For each text, toxic minus ordinary log-likelihood for each word of its most toxic passage; 0 without words.
 
-        ``known`` has at least those pairs of the text that the model knows; by default, all that every task has.
+        ``known`` has at least those pairs of the texts that the model knows; by default, all that every task has.
         """
-        wanted = self.wanted_pairs(text)
-        if not len(wanted):
-            return 0.0
-        pairs, pair_p = self.pairs if known is None else known
+        found: list[float] = []
+        held: list[np.ndarray] = []
+        size = 0
+        for text in texts:
+            held.append(word_keys(text))
+            size += len(held[-1])
+            if size >= WORDS_AT_ONCE:
+                found += self._judge(held, known)
+                held, size = [], 0
+        return found + self._judge(held, known)
+
+    def _judge(self, keys: list[np.ndarray], known: tuple[np.ndarray, np.ndarray] | None) -> list[float]:
+        """The ratios of texts that are given by the keys of their words."""
+        if not keys:
+            return []
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        numbers = in_parts(lambda part: number_words(self.vocabulary, part), np.concatenate(keys))
+        wanted = np.concatenate([pair_numbers(n, len(self.vocabulary) + 1) if len(n) else n for n in np.split(numbers, ends)])
+        steps = in_parts(lambda part: self._steps(part, *(self.pairs if known is None else known)), wanted)
+        ratios = []
+        for text in np.split(steps, ends):
+            total = np.concatenate([[0.0], np.cumsum(text)])
+            ratios.append(float((total[PASSAGE:] - total[:-PASSAGE]).max() if len(total) > PASSAGE else total[-1]) / PASSAGE)
+        return ratios
+
+    def _steps(self, wanted: np.ndarray, pairs: np.ndarray, pair_p: np.ndarray) -> np.ndarray:
+        """Toxic minus ordinary log-likelihood of the second word of each wanted pair."""
         before, numbers = np.divmod(wanted, len(self.vocabulary) + 2)
+        at = number_words(pairs, wanted)
         found = np.zeros((2, len(wanted)))
-        if len(pairs):
-            at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
-            found = np.where(pairs[at] == wanted, pair_p[:, at], 0.0)
+        found[:, at > 0] = pair_p[:, at[at > 0] - 1]
         likely = [np.log(pair + left[before] * word[numbers]) for pair, left, word in zip(found, self.backoff, self.word_p)]
-        total = np.concatenate([[0.0], np.cumsum(likely[1] - likely[0])])
-        return float((total[PASSAGE:] - total[:-PASSAGE]).max() if len(total) > PASSAGE else total[-1]) / PASSAGE
+        return likely[1] - likely[0]
+
+    def ratio(self, text: bytes | None) -> float:
+        return self.ratios([text])[0]
 
     def score(self, text: bytes | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.ratio(text) + self.base, -40, 40))))
@@ -184,8 +221,9 @@ def text_ratios(model: ToxicityModel, rows: DataFrame, keep: str, text_col: str,
 
     def judge(batches: Iterator[pa.RecordBatch], known=None) -> Iterator[pa.RecordBatch]:
         for kept, texts in row_blocks(batches):
-            found = [(k, shared.value.ratio(t, known)) for k, t in zip(kept, texts) if wanted(t)]
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], schema.types[i]) for i in (0, 1)], schema=schema)
+            chosen = [(k, t) for k, t in zip(kept, texts) if wanted(t)]
+            found = [k for k, _ in chosen], shared.value.ratios([t for _, t in chosen], known)
+            yield pa.RecordBatch.from_arrays([pa.array(f, kind) for f, kind in zip(found, schema.types)], schema=schema)
 
     rows = rows.select(keep, text_col)
     if model.table is None:

@@ -55,6 +55,35 @@ def test_rare_insult_among_many_toxic_texts(spark, monkeypatch):
     assert joined.table is not None and np.allclose(scores(joined), scores(model))
 
 
+def test_toxicity_of_texts_judged_together(spark, monkeypatch):
+    # invented words stand for insults
+    rng = random.Random(6)
+    text = lambda i, n: " ".join(rng.choice(["ka", "lo", "mi", "tu", "snarkwit" if i % 2 else "sol"]) for _ in range(n))
+    model = toxicity.learn_toxicity(spark.createDataFrame([(text(i, 30), i % 2) for i in range(200)], "text string, toxic int"))
+    texts = [None, b"", b"!?", b"ka", b"unheard", *[text(i, i).encode() for i in range(40)]]
+    texts += texts
+
+    def alone(words):
+        numbers = [toxicity.number_words(model.vocabulary, toxicity.word_keys(w))[0] for w in words]
+        size, pairs, steps = len(model.vocabulary) + 1, model.pairs[0].tolist(), []
+        for before, word in zip([size, *numbers], numbers):
+            pair = before * (size + 1) + word
+            known = model.pairs[1][:, pairs.index(pair)] if pair in pairs else (0, 0)
+            ordinary, toxic = (np.log(known[c] + model.backoff[c][before] * model.word_p[c][word]) for c in (0, 1))
+            steps.append(toxic - ordinary)
+        return max(sum(steps[i:i + 5]) for i in range(max(len(steps) - 4, 1))) / 5
+
+    expected = [alone((t or b"").replace(b"!?", b"").split()) for t in texts]
+    assert len(set(expected)) > 30 and np.allclose(model.ratios(texts), expected) and model.ratios([]) == []
+    looked_up = []
+    number_words = toxicity.number_words
+    monkeypatch.setattr(toxicity, "number_words", lambda table, keys: looked_up.append(len(keys)) or number_words(table, keys))
+    together = model.ratios(texts)
+    assert len(looked_up) == 2  # words and pairs, each once for all texts
+    monkeypatch.setattr(toxicity, "WORDS_AT_ONCE", 7)
+    assert model.ratios(texts) == together == [model.ratio(t) for t in texts]
+
+
 def test_repeated_words_against_brute_force():
     rng = random.Random(4)
     for _ in range(80):
