Byte-level BPE (op9_byte_bpe): merge the new words of a text in one call

Symptom: encoding took nearly all of the job's CPU time, all of it in Python.
Evidence: in a profile of 8000 documents, half of the encoding time went to words not met before, more to calls for single words than to merging; looking up the bytes of each id one by one took most of the decoding time.
Fix: up to a thousand new words share one call of the sentencepiece model, kept apart by a symbol that never merges; plain words skip the split pattern, and the bytes of all ids of a text are looked up at once. Ids and decoded texts stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 622 -> 511 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 67 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5200 -> 3769 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 176 -> 86 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 297 -> 229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -61,14 +61,16 @@ def _field(number: int, value: int | float | bytes) -> bytes:
 def build_model(ranks: dict[bytes, int]) -> bytes:
     """Serialised sentencepiece BPE model: piece 0 is unknown, piece r + 1 has rank r's bytes.
 
-    Ranks must be 0 to n - 1.
+    Ranks must be 0 to n - 1.  The last piece is a line end, which merges with
+    nothing, so that one call can encode many short texts.
     """
-    unknown, unused_id, bpe = 2, (1 << 64) - 1, 2
+    unknown, user_defined, unused_id, bpe = 2, 4, (1 << 64) - 1, 2
     pieces = [_field(1, _field(1, b"<unk>") + _field(2, 0.0) + _field(3, unknown))]
     for rank, token in enumerate(sorted(ranks, key=ranks.__getitem__)):
         if ranks[token] != rank:
             raise ValueError(f"rank {rank} is missing")
         pieces.append(_field(1, _field(1, to_chars(token).encode()) + _field(2, float(-rank))))
+    pieces.append(_field(1, _field(1, b"\n") + _field(2, 0.0) + _field(3, user_defined)))
     trainer = _field(3, bpe) + _field(4, len(pieces)) + b"".join(
         _field(n, i) for n, i in ((40, 0), (41, unused_id), (42, unused_id), (43, unused_id)))
     normalizer = _field(1, b"identity") + b"".join(_field(n, 0) for n in (3, 4, 5))
@@ -86,8 +88,8 @@ class ByteBpe:
         self._split = regex.compile(SPLIT_PATTERN)
         self._model = sentencepiece.SentencePieceProcessor(model_proto=build_model(ranks))
         chars = {c: bytes([b]) for b, c in enumerate(BYTE_CHARS)}
-        pieces = (self._model.id_to_piece(i) for i in range(1, self._model.get_piece_size()))
-        self._bytes = [b"".join(map(chars.__getitem__, piece)) for piece in pieces]
+        pieces = (self._model.id_to_piece(i) for i in range(1, len(ranks) + 1))
+        self._bytes = np.array([b"".join(map(chars.__getitem__, piece)) for piece in pieces], object)
         self._chunks = ChunkEncoder(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
@@ -95,24 +97,35 @@ class ByteBpe:
         merge: list[tuple[int, int]] = []
         texts = []
         for k, chunk in enumerate(chunks):
-            for token in self._split.findall(chunk):
+            # most chunks are a word, which the pattern leaves whole; asking for letters takes far less time
+            for token in [chunk] if chunk.removeprefix(" ").isalpha() else self._split.findall(chunk):
                 data = token.encode()
                 # a pre-token that is itself in the table is one id, even where merges would not lead to it
                 if (rank := self._ranks.get(data)) is None:
                     merge.append((k, len(out[k])))
                     texts.append(to_chars(data))
                 out[k].append(rank)
-        for (k, at), ids in zip(reversed(merge), reversed(self._model.encode(texts, num_threads=1) if texts else [])):
-            out[k][at:at + 1] = [i - 1 for i in ids]
+        for (k, at), ids in zip(reversed(merge), reversed(self._merge(texts))):
+            out[k][at:at + 1] = ids
         return out
 
+    def _merge(self, texts: list[str]) -> list[list[int]]:
+        """Ranks of each text.  A thousand share a call, as calls for single words take longer than their merges."""
+        found = []
+        for start in range(0, len(texts), 1000):
+            ids = np.array(self._model.encode("\n".join(texts[start:start + 1000]))) - 1
+            ends = [*np.flatnonzero(ids == len(self._ranks)).tolist(), len(ids)]
+            ids = ids.tolist()
+            found += [ids[a:b] for a, b in zip([0, *[end + 1 for end in ends]], ends)]
+        return found
+
     def encode(self, text: str) -> np.ndarray:
         """Ranks of a text, unsigned 32-bit."""
         return np.frombuffer(self._chunks.encode(text), "<u4")
 
     def decode(self, ids: np.ndarray) -> bytes:
         """Bytes of a list of ranks."""
-        return b"".join(map(self._bytes.__getitem__, ids.tolist()))
+        return b"".join(self._bytes[ids].tolist())
 
 
 @functools.lru_cache(maxsize=1)

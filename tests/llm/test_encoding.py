@@ -31,6 +31,25 @@ def test_byte_bpe_encodes_like_tiktoken_and_decodes_to_the_text():
         assert model.decode(model.encode(text)) == text.encode()
 
 
+def test_byte_bpe_merges_the_new_words_of_a_text_in_one_call(monkeypatch):
+    ranks = bpe.read_ranks(bpe.default_ranks())
+    other = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = np.random.default_rng(3)
+    words = ["".join(map(chr, rng.integers(97, 123, 9))) for _ in range(2500)]
+    text = " ".join(words[:900]) + "\n" + "\n\r\n\t".join(w + "ß's²," for w in words[900:])
+    assert bpe.ByteBpe(ranks).encode(text).tolist() == other.encode_ordinary(text)
+    model, calls = bpe.ByteBpe(ranks), []
+    merge = model._model.encode
+    monkeypatch.setattr(model._model, "encode", lambda texts, **options: calls.append(texts) or merge(texts, **options))
+    assert model.encode(" ".join(words[:900])).tolist() == other.encode_ordinary(" ".join(words[:900]))
+    assert len(calls) == 1 and isinstance(calls[0], str)
+    few = bpe.ByteBpe({b"a": 0, b"b": 1, b"ab": 2})
+    assert few.encode("abab").tolist() == [2, 2] and few.decode(few.encode("abab")) == b"abab"
+    for text in ("abc", "c", "ab c ab"):  # bytes that the table lacks are never dropped in silence
+        with pytest.raises(OverflowError):
+            few.encode(text)
+
+
 def test_encode_documents(spark, odd, empty):
     rows = bpe.encode_documents(odd, bpe.default_ranks()).collect()
     assert len(rows) == odd.count() and all(r["n_tokens"] == len(r["ids"]) for r in rows)
