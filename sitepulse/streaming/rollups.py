Rollup with late readings (stream_rollup_late_merge): merge each batch once

Symptom: each batch grouped its windows three times and went over them again to find which were closed.
Evidence: over 0.08 GB the job shuffled 268 MB, with 12 exchanges and 7 scans of cached windows in its plans.
Fix: one small query finds the newest reading and the hours with closed windows; open, closed and late windows are then merged in a single grouping, and the first batch, which has nothing to merge with, skips it. Late readings are still set aside.
Effect: at 1 GB of input CPU 685 -> 502 s, shuffle 2.87 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 2.93 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2457 -> 1620 s, shuffle 16.93 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 35.12 -> 18.56 GB, longest task 16 -> 27 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 637 -> 555 s, shuffle 2.87 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 2.93 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -32,11 +32,12 @@ def rollup_with_late_merge(readings: DataFrame, root: str, checkpoint: str, widt
     into the part of that window, so a batch writes only the hours it changes.  A
     repeated batch starts from the table as it was before it, so nothing counts twice.
     """
-    seconds, allowed = duration_seconds(width), duration_seconds(lateness)
+    seconds = duration_seconds(width)
+    closing = (seconds + duration_seconds(lateness)) * 1_000_000
     table = f"{root}/windows"
 
     def closed_by(micros: int | None):
-        return F.coalesce(F.unix_micros("ts") + (seconds + allowed) * 1_000_000 <= F.lit(micros).cast("long"), F.lit(False))
+        return F.coalesce(F.unix_micros("ts") + closing <= F.lit(micros).cast("long"), F.lit(False))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -46,20 +47,21 @@ def rollup_with_late_merge(readings: DataFrame, root: str, checkpoint: str, widt
                     F.count("value").alias("n"), F.max("ts").alias("latest"))
                .withColumnRenamed("start", "ts").persist())
         waiting = read_parts(spark, table, WINDOWS, [OPEN], before=batch_id)
-        latest = F.unix_micros(F.max("latest"))
-        before = waiting.agg(latest).first()[0]  # the window with the latest reading is always open
-        now = waiting.unionByName(new).agg(latest).first()[0]
-        late = closed_by(before)
-        new.where(late).write.mode("overwrite").parquet(batch_path(f"{root}/late", batch_id))
-
-        current = _merged(waiting.unionByName(new.where(~late))).persist()
+        # a part has a closed window if its first one is closed; the window with the latest reading is always open
         hour = F.date_format(window_start("ts", 3600 * part_hours), "yyyy-MM-dd-HH")
-        done = current.where(closed_by(now)).unionByName(new.where(late))
-        hours = [r[0] for r in done.select(hour).distinct().collect()]
-        changed = _merged(read_parts(spark, table, WINDOWS, hours, before=batch_id).unionByName(done)).withColumn("part", hour)
-        still_open = current.where(~closed_by(now)).withColumn("part", F.lit(OPEN))
-        write_parts(changed.unionByName(still_open), table, [OPEN], version=batch_id)
-        current.unpersist()
+        seen = waiting.select("ts", "latest", F.col("latest").alias("known")).unionByName(new.select("ts", "latest"), allowMissingColumns=True)
+        spans = seen.groupBy(hour.alias("hour")).agg(
+            F.unix_micros(F.min("ts")).alias("first"), F.unix_micros(F.max("latest")).alias("latest"),
+            F.unix_micros(F.max("known")).alias("known")).collect()
+        before = max((s["known"] for s in spans if s["known"] is not None), default=None)
+        now = max((s["latest"] for s in spans), default=None)
+        hours = [s["hour"] for s in spans if s["first"] + closing <= now]
+        new.where(closed_by(before)).write.mode("overwrite").parquet(batch_path(f"{root}/late", batch_id))
+
+        # without open windows the table is still empty, and there is nothing to merge with
+        stored = read_parts(spark, table, WINDOWS, [OPEN, *hours], before=batch_id)
+        windows = new if before is None else _merged(stored.unionByName(new))
+        write_parts(windows.withColumn("part", F.when(closed_by(now), hour).otherwise(OPEN)), table, [OPEN], version=batch_id)
         new.unpersist()
 
     writer = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

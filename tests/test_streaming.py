@@ -228,6 +228,37 @@ def test_late_readings_reach_closed_windows(spark, split_dir, scratch):
     assert rounded(again) == rounded(want)
 
 
+def test_late_merge_groups_stored_and_new_windows_once(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    from sitepulse.streaming import rollups
+
+    def at(hour, minute, second=0):
+        return dt.datetime(2026, 1, 1, hour, minute, second)
+
+    batches = [
+        [("a", "temp", at(1, 0), 1.0), ("a", "temp", at(1, 0), 1.0), (None, "temp", at(1, 0, 5), 2.0), ("a", "temp", None, 9.0)],
+        [("a", "temp", None, 9.0)],
+        [("a", "temp", at(8, 0), 4.0), ("a", "temp", at(1, 0, 10), 7.0)],
+        [("a", "temp", at(1, 0, 20), 3.0), (None, "temp", at(1, 0, 6), 4.0), ("b", "temp", at(2, 0), 5.0), ("a", "temp", at(8, 0, 1), 6.0)],
+    ]
+    schema = "device_id string, sensor string, ts timestamp, value double"
+    for i, readings in enumerate(batches):
+        spark.createDataFrame(readings, schema).coalesce(1).write.parquet(f"{scratch}/in/p{i}")
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+              .parquet(f"{scratch}/in"))
+    merged, merges = rollups._merged, []
+    monkeypatch.setattr(rollups, "_merged", lambda windows: merges.append(1) or merged(windows))
+    rollups.rollup_with_late_merge(stream, scratch, f"{scratch}/_checkpoint").awaitTermination()
+
+    got = sorted((tuple(r) for r in rollups.read_rollup(spark, scratch).collect()), key=str)
+    assert got == sorted([("a", "temp", at(1, 0), 7.0, 1.0, 3.0), (None, "temp", at(1, 0), 4.0, 2.0, 3.0),
+                          ("b", "temp", at(2, 0), 5.0, 5.0, 5.0), ("a", "temp", at(8, 0), 6.0, 4.0, 5.0)], key=str)
+    late = spark.read.parquet(f"{scratch}/late")
+    assert sorted(r["n"] for r in late.where("batch = 3").collect()) == [1, 1, 1] and late.count() == 3
+    assert len(merges) == 3  # none for the first batch, one for each later one
+
+
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 def test_fresh_statistics_match_sql(spark, sample, scratch):
     from sitepulse.plans.daily_sql import FAULTS_AGAINST_EARLIER_DAYS_SQL
